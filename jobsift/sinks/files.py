@@ -56,3 +56,13 @@ def write_single_csv(df: DataFrame, path: str, schema: str | None = None) -> Dat
 def write_single_text(df: DataFrame, path: str) -> None:
     """Write the single string column of ``df`` as lines of one text file."""
     df.coalesce(1).write.mode("errorifexists").text(path)
+
+
+def write_counts(spark: SparkSession, name: str, counts: dict[str, int]) -> dict[str, int]:
+    """Record the counts a step reports next to its snapshots and log them."""
+    import logging
+
+    spark.createDataFrame([counts]).coalesce(1).write.mode("errorifexists").json(
+        new_location(spark, f"reports/{name}"))
+    logging.getLogger("jobsift").info("%s: %s", name, counts)
+    return counts
