@@ -49,16 +49,35 @@ def city(location: Column | str) -> Column:
              .otherwise(last))
 
 
+def mode_text(location: Column | str, description: Column | str) -> Column:
+    """The text work modes are read from: lower(location + " " + description)."""
+    return F.lower(F.concat_ws(" ", F.coalesce(col_(location), F.lit("")),
+                               F.coalesce(col_(description), F.lit(""))))
+
+
+def level_text(title: Column | str) -> Column:
+    return F.lower(F.coalesce(col_(title), F.lit("")))
+
+
+def mode_of(text: Column | str, groups=MODE_GROUPS) -> Column:
+    """Work mode of a :func:`mode_text` column."""
+    return first_match(col_(text), groups, "unspecified")
+
+
+def level_of(text: Column | str, groups=LEVEL_GROUPS) -> Column:
+    """Seniority level of a :func:`level_text` column."""
+    return first_match(col_(text), groups, "unspecified")
+
+
 def work_mode(location: Column | str, description: Column | str,
               groups=MODE_GROUPS) -> Column:
-    text = F.lower(F.concat_ws(" ", F.coalesce(col_(location), F.lit("")),
-                               F.coalesce(col_(description), F.lit(""))))
-    return first_match(text, groups, "unspecified")
+    """Single-expression form of the work mode; on tables stage
+    :func:`mode_text` in its own column and use :func:`mode_of`."""
+    return mode_of(mode_text(location, description), groups)
 
 
 def level(title: Column | str, groups=LEVEL_GROUPS) -> Column:
-    text = F.lower(F.coalesce(col_(title), F.lit("")))
-    return first_match(text, groups, "unspecified")
+    return level_of(level_text(title), groups)
 
 
 def mode_label(mode: Column | str) -> Column:

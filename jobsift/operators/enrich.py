@@ -24,12 +24,16 @@ def with_city(df: DataFrame, column: str = "location") -> DataFrame:
     return df.withColumn("city", labels.city(column))
 
 
-def with_work_mode(df: DataFrame, groups=labels.MODE_GROUPS) -> DataFrame:
-    return df.withColumn("mode", labels.work_mode("location", "description", groups))
+def with_work_mode(df: DataFrame, groups=labels.MODE_GROUPS, out: str = "mode") -> DataFrame:
+    """Adds the work mode; the lower-cased text is staged in its own column
+    so each stem test reads it instead of lower-casing the description again."""
+    staged = df.withColumn("_mode_t", labels.mode_text("location", "description"))
+    return staged.withColumn(out, labels.mode_of("_mode_t", groups)).drop("_mode_t")
 
 
 def with_level(df: DataFrame, groups=labels.LEVEL_GROUPS) -> DataFrame:
-    return df.withColumn("level", labels.level("title", groups))
+    staged = df.withColumn("_level_t", labels.level_text("title"))
+    return staged.withColumn("level", labels.level_of("_level_t", groups)).drop("_level_t")
 
 
 def with_timestamps(df: DataFrame) -> DataFrame:
@@ -75,10 +79,13 @@ def suspicious(description, location, title) -> F.Column:
     location or title; or more digits than letters while naming a currency
     or pay term, or ending with the location.
     """
-    def n(c):
-        return text.norm(c)
+    return suspicious_normalised(description, text.norm(description), text.norm(location),
+                                 text.norm(title))
 
-    d, loc, ttl = n(description), n(location), n(title)
+
+def suspicious_normalised(description, d, loc, ttl) -> F.Column:
+    """:func:`suspicious` over already normalised description ``d``,
+    location ``loc`` and title ``ttl``."""
     digits = F.regexp_count(d, F.lit(r"\p{Nd}"))
     letters = F.regexp_count(d, F.lit(r"\p{L}"))
     money = text.contains_any(d, SALARY_LINE_TOKENS) | ((loc != "") & d.endswith(loc))
@@ -88,6 +95,12 @@ def suspicious(description, location, title) -> F.Column:
             | ((digits > letters) & money))
 
 
-def with_suspicious(df: DataFrame) -> DataFrame:
-    return df.withColumn("suspicious", suspicious(F.col("description"), F.col("location"),
-                                                  F.col("title")))
+def with_suspicious(df: DataFrame, description: str = "description", location: str = "location",
+                    title: str = "title", out: str = "suspicious") -> DataFrame:
+    """Adds the suspicious-description flag.  The three texts are normalised
+    once in their own projection; the tests then read those columns."""
+    staged = df.withColumns({"_sus_d": text.norm(description), "_sus_l": text.norm(location),
+                             "_sus_t": text.norm(title)})
+    flag = suspicious_normalised(F.col(description), F.col("_sus_d"), F.col("_sus_l"),
+                                 F.col("_sus_t"))
+    return staged.withColumn(out, flag).drop("_sus_d", "_sus_l", "_sus_t")

@@ -50,24 +50,25 @@ def upsert_queue(queue: DataFrame, entries: DataFrame, now) -> DataFrame:
           for c in QUEUE[7:]])
 
 
-def prefilter_reason(ruleset: rules.RuleSet) -> Column:
-    """Drop reason of a pending row judged by its URL alone (null = kept)."""
+def with_prefilter_reason(queue: DataFrame, ruleset: rules.RuleSet) -> DataFrame:
+    """Adds ``_reason``: the drop reason of a pending row judged by its URL
+    alone (null = kept, and for every row that is not pending)."""
     none = F.lit(None).cast("string")
-    reason = rules.classify_columns(ruleset, url="url", title=none, company=none,
-                                    location=none, description=none)["reason"]
-    return F.when(F.col("status") == "pending", reason)
+    judged = rules.with_drop_reason(queue, ruleset, "_url_reason", url="url", title=none,
+                                    company=none, location=none, description=none)
+    return judged.withColumn("_reason", F.when(F.col("status") == "pending",
+                                               F.col("_url_reason"))).drop("_url_reason")
 
 
 def prefilter(queue: DataFrame, ruleset: rules.RuleSet) -> DataFrame:
     """Apply the drop rules to pending rows with the URL as the only text."""
-    return _mark_filtered(queue, prefilter_reason(ruleset))
+    return _mark_filtered(with_prefilter_reason(queue, ruleset))
 
 
 def prefilter_changes(queue: DataFrame, ruleset: rules.RuleSet) -> DataFrame:
     """``(old_status, new_status, filter_reason, n)`` of the URL pre-filter, in
     one pass: the step is row-wise, so no before/after join is needed."""
-    after = queue.select(F.col("status").alias("_old"), *QUEUE).transform(
-        lambda q: q.withColumn("_reason", prefilter_reason(ruleset)))
+    after = with_prefilter_reason(queue.select(F.col("status").alias("_old"), *QUEUE), ruleset)
     dropped = F.col("_reason").isNotNull()
     return (after.groupBy(
         F.col("_old").alias("old_status"),
@@ -76,8 +77,8 @@ def prefilter_changes(queue: DataFrame, ruleset: rules.RuleSet) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _mark_filtered(queue: DataFrame, reason: Column) -> DataFrame:
-    q = queue.withColumn("_reason", reason)
+def _mark_filtered(q: DataFrame) -> DataFrame:
+    """Rows with a ``_reason`` become ``filtered`` with that reason."""
     dropped = F.col("_reason").isNotNull()
     return q.withColumns({
         "status": F.when(dropped, F.lit("filtered")).otherwise(F.col("status")),
@@ -98,9 +99,10 @@ def refilter(queue: DataFrame, offers: DataFrame, ruleset: rules.RuleSet,
     details = offers.select("url", *[F.col(c).alias(f"o_{c}") for c in
                                      ("title", "company", "location", "description")])
     joined = todo.join(details, "url", "left")
-    reason = rules.classify_columns(ruleset, url="url", title="o_title", company="o_company",
-                                    location="o_location", description="o_description")["reason"]
-    return _mark_filtered(joined, reason).unionByName(rest)
+    judged = rules.with_drop_reason(joined, ruleset, "_reason", url="url", title="o_title",
+                                    company="o_company", location="o_location",
+                                    description="o_description")
+    return _mark_filtered(judged).unionByName(rest)
 
 
 def reset(queue: DataFrame) -> DataFrame:

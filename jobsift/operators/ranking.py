@@ -68,7 +68,7 @@ def scoring_candidates(offers: DataFrame, ruleset: rules.RuleSet, limit: int = 2
     if pool:
         stage = stage.limit(pool)
     stage = enrich.with_timestamps(rules.with_priority(
-        stage.where(rules.eligible(ruleset)), ruleset))
+        rules.location_eligible(stage, ruleset), ruleset))
     priority = [F.col("topic_match").desc(), F.col("city_rank").asc(),
                 F.col("posted_epoch").desc(), F.col("lastmod_epoch").desc(),
                 epoch_micros("fetched_at").desc(), epoch_micros("created_at").desc()]
@@ -79,7 +79,7 @@ def scoring_candidates(offers: DataFrame, ruleset: rules.RuleSet, limit: int = 2
 
 
 def candidate_count(offers: DataFrame, ruleset: rules.RuleSet) -> DataFrame:
-    return (unscored_unskipped(offers).where(rules.eligible(ruleset))
+    return (rules.location_eligible(unscored_unskipped(offers), ruleset)
             .agg(F.count(F.lit(1)).alias("n")))
 
 

@@ -21,12 +21,16 @@ MODES = ["remote", "hybrid", "onsite", "unspecified"]
 def market_facts(offers: DataFrame) -> DataFrame:
     """Narrow per-offer projection that all market reports share."""
     sal = salary.salary_columns("salary")
-    return offers.select(
+    staged = offers.select(
         "url", "company", "stack",
         sal["salary_avg"].alias("salary_avg"), sal["unit"].alias("unit"),
         labels.city("location").alias("city"),
-        labels.work_mode("location", "description").alias("mode"),
-        labels.level("title").alias("level"))
+        labels.mode_text("location", "description").alias("_mode_t"),
+        labels.level_text("title").alias("_level_t"))
+    # Each stem test reads the staged lower-cased texts.
+    return staged.select("url", "company", "stack", "salary_avg", "unit", "city",
+                         labels.mode_of("_mode_t").alias("mode"),
+                         labels.level_of("_level_t").alias("level"))
 
 
 def _ranked(counts: DataFrame, key: str, k: int | None, order=None) -> DataFrame:

@@ -69,13 +69,19 @@ class RuleSet:
         return cls(drop_rules=drop_rules, lists=ordered, positions=positions)
 
 
-def classify_columns(rules: RuleSet, url="url", title="title", company="company",
-                     location="location", description="description") -> dict[str, Column]:
-    """``drop`` and ``reason`` of the first firing rule (null reason = kept)."""
+def _normalised_texts(url="url", title="title", company="company", location="location",
+                      description="description") -> dict[str, Column]:
+    """Normalised title (the URL when the title is empty), description and the
+    combined text the rules read."""
     t_raw = text.col_(title)
     t = F.when(text.is_empty(t_raw), text.norm(url)).otherwise(text.norm(t_raw))
     d = text.norm(description)
     c = text.norm(F.concat_ws(" ", t, text.norm(company), text.norm(location), d))
+    return {"_rule_t": t, "_rule_d": d, "_rule_c": c}
+
+
+def _reason_over(rules: RuleSet, t: Column, d: Column, c: Column) -> Column:
+    """First firing drop reason over already normalised texts (null = kept)."""
     reason = None
     for name, words in rules.drop_rules:
         fired = (text.contains_any(t, words) | text.contains_any(d, words)
@@ -87,14 +93,30 @@ def classify_columns(rules: RuleSet, url="url", title="title", company="company"
                & ~text.contains_any(c, rules.words("allowed_cities")))
     reason = (F.when(outside, F.lit(OUTSIDE_AREA_REASON)) if reason is None
               else reason.when(outside, F.lit(OUTSIDE_AREA_REASON)))
-    reason = reason.otherwise(F.lit(None).cast("string"))
-    return {"drop": reason.isNotNull(), "reason": reason}
+    return reason.otherwise(F.lit(None).cast("string"))
+
+
+def with_drop_reason(df: DataFrame, rules: RuleSet, out: str = "reason", url="url",
+                     title="title", company="company", location="location",
+                     description="description") -> DataFrame:
+    """Add ``out``: the first firing drop reason (null = kept).
+
+    The texts are normalised once in their own projection and every keyword
+    test reads those columns; Catalyst keeps the projections apart because
+    the normalised texts are costly and read many times, so each text is
+    lower-cased and collapsed once per row, not once per keyword.
+    """
+    norm = _normalised_texts(url, title, company, location, description)
+    staged = df.withColumns({k: norm[k] for k in ("_rule_t", "_rule_d")})
+    staged = staged.withColumn("_rule_c", text.norm(F.concat_ws(
+        " ", F.col("_rule_t"), text.norm(company), text.norm(location), F.col("_rule_d"))))
+    reason = _reason_over(rules, F.col("_rule_t"), F.col("_rule_d"), F.col("_rule_c"))
+    return staged.withColumn(out, reason).drop("_rule_t", "_rule_d", "_rule_c")
 
 
 def classify(df: DataFrame, rules: RuleSet) -> DataFrame:
     """Adds ``drop`` and ``reason``; rows and other columns are unchanged."""
-    cols = classify_columns(rules)
-    return df.withColumn("reason", cols["reason"]).withColumn("drop", F.col("reason").isNotNull())
+    return with_drop_reason(df, rules).withColumn("drop", F.col("reason").isNotNull())
 
 
 def tag_text() -> Column:
@@ -114,33 +136,35 @@ def tag_keywords(df: DataFrame, rules: RuleSet) -> DataFrame:
               .select("url", "f.list_name", "f.hit"))
 
 
-def eligible(rules: RuleSet) -> Column:
-    """Location or description allows remote or hybrid work or names an allowed city."""
-    t = F.concat_ws(" ", text.norm("location"), text.norm("description"))
+def with_eligible(df: DataFrame, rules: RuleSet, out: str = "eligible") -> DataFrame:
+    """Add ``out``: location or description allows remote or hybrid work or
+    names an allowed city.  The text is normalised once, in its own
+    projection, and every keyword test reads that column."""
+    staged = df.withColumn("_elig_t", F.concat_ws(" ", text.norm("location"),
+                                                  text.norm("description")))
     words = rules.words("remote_words") + rules.words("hybrid_words") + rules.words("allowed_cities")
-    return text.contains_any(t, words)
+    return staged.withColumn(out, text.contains_any(F.col("_elig_t"), words)).drop("_elig_t")
 
 
 def location_eligible(df: DataFrame, rules: RuleSet) -> DataFrame:
-    return df.where(eligible(rules))
+    return with_eligible(df, rules, "_eligible").where("_eligible").drop("_eligible")
 
 
-def priority_columns(rules: RuleSet) -> dict[str, Column]:
-    """``topic_match`` and ``city_rank`` (smallest matching rank, else 6)."""
+def with_priority(df: DataFrame, rules: RuleSet) -> DataFrame:
+    """Add ``topic_match`` and ``city_rank`` (smallest matching rank, else 6)."""
     stack_text = text.norm(F.array_join(F.coalesce(F.col("stack"), F.array().cast("array<string>")), " "))
-    topic_text = F.concat_ws(" ", text.norm("title"), text.norm("description"), stack_text)
-    loc = text.norm("location")
+    staged = df.withColumns({
+        "_topic_t": F.concat_ws(" ", text.norm("title"), text.norm("description"), stack_text),
+        "_loc_t": text.norm("location")})
+    loc = F.col("_loc_t")
     rank = F.lit(NO_CITY_RANK)
     # Positions are the ranks; check from the largest so the smallest wins.
     ranked = sorted(rules.ranked("city_rank"), reverse=True)
     for pos, word in ranked:
         rank = F.when(loc.contains(F.lit(word)), F.lit(pos)).otherwise(rank)
-    return {"topic_match": text.contains_any(topic_text, rules.words("topic_words")),
-            "city_rank": rank.cast("int")}
-
-
-def with_priority(df: DataFrame, rules: RuleSet) -> DataFrame:
-    return df.withColumns(priority_columns(rules))
+    return staged.withColumns({
+        "topic_match": text.contains_any(F.col("_topic_t"), rules.words("topic_words")),
+        "city_rank": rank.cast("int")}).drop("_topic_t", "_loc_t")
 
 
 # Description of at most this many ASCII whitespace characters counts as missing.
@@ -154,6 +178,5 @@ def incomplete_scored(offers: DataFrame, limit: int | None = 20) -> DataFrame:
     for c in ("title", "company", "location", "salary", "description"):
         missing = missing | text.is_empty(c)
     missing = missing | F.col("description").rlike(BLANK_DESCRIPTION)
-    out = (offers.where(F.col("matching_score.score").isNotNull() & missing)
-                 .orderBy("url"))
-    return out.limit(limit) if limit else out
+    out = offers.where(F.col("matching_score.score").isNotNull() & missing)
+    return out.orderBy("url").limit(limit) if limit else out

@@ -63,7 +63,7 @@ def test_rule_golden_cases(spark, ruleset):
     df = _offers(spark, [{"url": f"https://x.example/{i}", "title": t, "location": loc}
                          for i, (t, loc, *_ ) in enumerate(RULE_CASES)])
     out = rules.with_priority(rules.classify(df, ruleset), ruleset)
-    out = out.withColumn("eligible", rules.eligible(ruleset))
+    out = rules.with_eligible(out, ruleset)
     got = {r.url: r for r in out.collect()}
     for i, (_, _, reason, elig, rank) in enumerate(RULE_CASES):
         r = got[f"https://x.example/{i}"]
