@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 FETCH_FAILED = "http_fetch_failed"
 LOW_SCORE_PREFIX = "low_extraction_score"
@@ -23,10 +24,24 @@ def dedupe(attempts: DataFrame) -> DataFrame:
             .select(*attempts.columns))
 
 
+RUN_STATS_SCHEMA = T.StructType([
+    T.StructField("run_id", T.StringType()), T.StructField("processed", T.LongType()),
+    T.StructField("success", T.LongType()), T.StructField("fail", T.LongType()),
+    T.StructField("error", T.LongType()),
+    T.StructField("avg_extraction_score", T.DoubleType()),
+    T.StructField("avg_elapsed_s", T.DoubleType()),
+    T.StructField("first_at", T.TimestampType()), T.StructField("last_at", T.TimestampType())])
+
+
 def run_stats(attempts: DataFrame) -> DataFrame:
     """Attempts, outcomes, mean extraction score and time, first and last
-    attempt per run (a null run id is its own group)."""
-    return dedupe(attempts).groupBy("run_id").agg(
+    attempt per run (a null run id is its own group); copies count once."""
+    return run_stats_of(dedupe(attempts))
+
+
+def run_stats_of(attempts: DataFrame) -> DataFrame:
+    """:func:`run_stats` of attempts that hold no copies (batch or stream)."""
+    return attempts.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("processed"),
         F.count_if(F.col("outcome") == "success").alias("success"),
         F.count_if(F.col("outcome") == "fail").alias("fail"),

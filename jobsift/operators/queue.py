@@ -159,10 +159,16 @@ def latest_attempts(attempts: DataFrame) -> DataFrame:
             .agg(F.max_by(rec, F.struct("attempted_at", "attempt_id")).alias("a")))
 
 
-def apply_outcomes(queue: DataFrame, attempts: DataFrame) -> DataFrame:
-    """Write each URL's latest outcome into the queue status columns."""
+def apply_outcomes(queue: DataFrame, attempts: DataFrame, only_newer: bool = False) -> DataFrame:
+    """Write each URL's latest outcome into the queue status columns.
+
+    With ``only_newer`` an attempt older than the row's ``processing_at`` is
+    ignored, so outcomes can be applied in any order (streamed batches)."""
     j = queue.join(latest_attempts(attempts), "url", "left")
     has = F.col("a").isNotNull()
+    if only_newer:
+        has = has & (F.col("processing_at").isNull()
+                     | (F.col("a.attempted_at") >= F.col("processing_at")))
     st = F.col("a.status")
     at = F.col("a.attempted_at")
     return j.withColumns({

@@ -118,10 +118,7 @@ def drain_queue(queue: DataFrame, offers: DataFrame, archive: DataFrame, ruleset
 
 def drain_attempts(log: RunLog) -> DataFrame:
     """The attempt log of a drain: the union of its rounds' parts."""
-    parts = [rec.tables["attempts"] for rec in log.records() if "attempts" in rec.tables]
-    if not parts:
-        return log.spark.createDataFrame([], schemas.ATTEMPTS)
-    return log.spark.read.schema(schemas.ATTEMPTS).parquet(*parts)
+    return log.union_of("attempts", schemas.ATTEMPTS)
 
 
 def queue_drain(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -78,6 +78,13 @@ class RunLog:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
+    def union_of(self, table: str, schema) -> DataFrame:
+        """All committed parts of an appended ``table`` (such as attempts)."""
+        parts = [rec.tables[table] for rec in self.records() if table in rec.tables]
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*parts)
+
     def read_table(self, record, table: str) -> DataFrame:
         """Read ``table`` as named by a commit record, with the stored schema
         when it is one of the package's tables."""
