@@ -86,13 +86,21 @@ def suspicious(description, location, title) -> F.Column:
 def suspicious_normalised(description, d, loc, ttl) -> F.Column:
     """:func:`suspicious` over already normalised description ``d``,
     location ``loc`` and title ``ttl``."""
-    digits = F.regexp_count(d, F.lit(r"\p{Nd}"))
-    letters = F.regexp_count(d, F.lit(r"\p{L}"))
+    digits = count_matching_chars(d, r"\p{Nd}")
+    letters = count_matching_chars(d, r"\p{L}")
     money = text.contains_any(d, SALARY_LINE_TOKENS) | ((loc != "") & d.endswith(loc))
+    # The cheap token test comes first so the character counts run only on
+    # descriptions that name money.
     return (text.is_empty(description)
             | (F.char_length(d) < MIN_DESCRIPTION_CHARS)
             | (d == loc) | (d == ttl)
-            | ((digits > letters) & money))
+            | (money & (digits > letters)))
+
+
+def count_matching_chars(c: F.Column, char_class: str) -> F.Column:
+    """Characters of ``c`` in ``char_class``: the length lost by deleting
+    them (one pass, one new string), instead of materialising every match."""
+    return F.char_length(c) - F.char_length(F.regexp_replace(c, f"{char_class}+", ""))
 
 
 def with_suspicious(df: DataFrame, description: str = "description", location: str = "location",

@@ -61,12 +61,14 @@ def attempt_id(*cols: str) -> Column:
 
 def harvest_outcomes(fetched: DataFrame, ruleset: rules.RuleSet, run_id: str,
                      attempted_at: Column, min_fields: int = 3,
-                     id_columns: tuple[str, ...] = ("run_id", "url")) -> DataFrame:
+                     id_columns: tuple[str, ...] = ("run_id", "url"),
+                     spread_input: bool = True) -> DataFrame:
     """One outcome row per fetch (columns ``OUTCOME_COLUMNS``).
 
     ``attempted_at`` is the instant logged for each attempt (a literal for a
     claimed batch, the fetch time for streamed pages).  ``id_columns`` name
-    the columns hashed into ``attempt_id``.
+    the columns hashed into ``attempt_id``.  ``spread_input=False`` parses
+    the fetches where they lie (input already split for parsing).
     """
     for c in ("lastmod", "lastmod_raw"):
         if c not in fetched.columns:
@@ -80,7 +82,8 @@ def harvest_outcomes(fetched: DataFrame, ruleset: rules.RuleSet, run_id: str,
     keep = ["attempt_id", "run_id", "attempted_at", "fetched_at", "elapsed_s",
             "lastmod", "lastmod_raw"]
 
-    parsed = extract.resolve(extract.dom_pass(base.where(has_html), keep=keep),
+    parsed = extract.resolve(extract.dom_pass(base.where(has_html), keep=keep,
+                                              spread_input=spread_input),
                              min_fields, keep=keep)
     parsed = parsed.withColumn("_fetched", F.lit(True))
     unparsed = base.where(~has_html).select(
@@ -122,7 +125,7 @@ def attempts_of(outcomes: DataFrame) -> DataFrame:
 def latest_extractions(outcomes: DataFrame) -> DataFrame:
     """Per url the stored extraction of the latest fetch (``max_by`` on
     ``(fetched_at, attempt_id)``, partially aggregated before the shuffle)."""
-    rec = F.struct(*OFFER_FIELDS, "lastmod", "lastmod_raw", "fetched_at")
+    rec = F.struct(*OFFER_FIELDS, "lastmod", "lastmod_raw", "fetched_at", "attempted_at")
     return (outcomes.where(F.col("stored"))
             .groupBy("url")
             .agg(F.max_by(rec, F.struct("fetched_at", "attempt_id")).alias("e"))
@@ -136,13 +139,17 @@ def upsert_offers(offers: DataFrame, extracted: DataFrame, now,
     A matched offer has its extracted fields and ``fetched_at`` overwritten,
     nulls included; ``lastmod``/``lastmod_raw`` change only when the harvest
     supplied either; ``created_at``, the match score and the skip flags stay.
-    A new offer gets ``created_at = now``.  With ``only_newer`` an extraction
+    A new offer gets ``created_at = now`` (with ``now=None``, the time of
+    the attempt that extracted it).  With ``only_newer`` an extraction
     older than the stored ``fetched_at`` is ignored, which makes the merge
     independent of the order in which fetches arrive.  One full outer
     equi-join on the unique key.
     """
+    if "attempted_at" not in extracted.columns:
+        extracted = extracted.withColumn("attempted_at", F.lit(None).cast("timestamp"))
     e = extracted.select("url", *[F.col(c).alias(f"e_{c}") for c in
-                                  OFFER_FIELDS + ["lastmod", "lastmod_raw", "fetched_at"]],
+                                  OFFER_FIELDS + ["lastmod", "lastmod_raw", "fetched_at",
+                                                  "attempted_at"]],
                          F.lit(True).alias("_new"))
     o = offers.select(*schemas.OFFER_COLUMNS, F.lit(True).alias("_old"))
     j = o.join(e, "url", "full")
@@ -157,7 +164,7 @@ def upsert_offers(offers: DataFrame, extracted: DataFrame, now,
     def over(c: str) -> Column:
         return F.when(take, F.col(f"e_{c}")).otherwise(F.col(c)).alias(c)
 
-    now = F.lit(now).cast("timestamp")
+    now = F.col("e_attempted_at") if now is None else F.lit(now).cast("timestamp")
     cols = []
     for c in schemas.OFFER_COLUMNS:
         if c == "url":

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift import schemas
-from jobsift.operators import extract, harvest
+from jobsift.operators import extract, harvest, ranking
 from jobsift.operators import queue as q
 from jobsift.operators import rules as r
 from jobsift.plans.queue import BATCH_SIZE, NOW
@@ -27,6 +27,9 @@ from jobsift.sources.tables import read_table
 
 RUN_ID = "harvest-2027-01-01"
 MIN_FIELDS = 3
+# Smallest drain round: each round is one Spark job with fixed scheduling
+# cost, so tiny rounds would cost more than the work they commit.
+MIN_DRAIN_BATCH = 5000
 
 
 def page_archive_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,56 +72,98 @@ def harvest_batch(spark: SparkSession, tables_dir: str, n: int = BATCH_SIZE) ->
     return log.read(paths["attempts"], schemas.ATTEMPTS)
 
 
+def plan_rounds(queue: DataFrame, archive: DataFrame, size: int) -> DataFrame:
+    """Pending URLs with the drain round that claims them and their fetch.
+
+    A harvest never returns a URL to ``pending`` and a drain adds none, so
+    the URLs round ``k`` claims are fixed in advance: the ``k``-th run of
+    ``size`` URLs in claim order (``added_at``, nulls last, then url).  The
+    claim order is numbered by a distributed rank (range-partitioned sort and
+    per-partition offsets), not by one window partition.  Each URL carries
+    its archived page (null: a failed fetch), so a round reads only its own
+    rows.
+    """
+    pending = queue.where(F.col("status") == "pending").select("url", "added_at", "lastmod",
+                                                               "lastmod_raw")
+    order = [F.col("added_at").asc_nulls_last(), F.col("url").asc()]
+    ranked = ranking.global_rank(pending, order, "claim_rank")
+    rounds = ranked.select("url", "lastmod", "lastmod_raw",
+                           F.ceil(F.col("claim_rank") / F.lit(size)).cast("int").alias("round"))
+    return harvest.fetch_from_archive(rounds, archive)
+
+
 def drain_queue(queue: DataFrame, offers: DataFrame, archive: DataFrame, ruleset: r.RuleSet,
                 log: RunLog, now: dt.datetime = NOW, batch_size: int | None = None,
-                max_rounds: int = 8, min_batch: int = BATCH_SIZE,
+                max_rounds: int = 8, min_batch: int = MIN_DRAIN_BATCH,
                 stop_after: int | None = None, run_name: str = "drain") -> DataFrame:
-    """Claim and harvest batches until no pending URL is left.
-
-    Every round rewrites the queue and the offers, so the batch size is
-    chosen to bound the number of rounds (``max_rounds``, at least
-    ``min_batch`` URLs per round) unless given.  The archive and the batch
-    size are fixed in the first commit record; a restart with the same
-    ``log`` resumes after the last committed round and claims exactly what
-    an uninterrupted run would have claimed.  ``stop_after`` ends the call
-    after that many rounds of this call (an orderly stop).  Round ``k`` runs
-    at ``now + k`` seconds.  Returns the final queue.
+    """Claim and harvest batches until no pending URL is left; returns the
+    queue after the rounds committed so far (the final queue once all are).
+
+    Batches are ``batch_size`` URLs (default: enough for ``max_rounds``
+    rounds, at least ``min_batch``).  Step 0 of ``log`` stores the round of
+    every pending URL with its fetch (:func:`plan_rounds`, partitioned by
+    round).  Round ``k`` runs at ``now + k`` seconds as run
+    ``{run_name}-{k}``: it reads only its own partition, harvests it and
+    commits its outcomes.  The queue and offers are rewritten once, after the
+    last round, from all outcomes, so the drain costs one pass over the
+    tables however many rounds it has.  ``queue`` and ``offers`` are
+    snapshots that are never overwritten; a restart passes the same ones
+    with the same ``log`` and skips committed rounds.  ``stop_after`` ends
+    the call after that many rounds (an orderly stop).
     """
-    last = log.last()
-    if last is None:
+    if log.last() is None:
         pending = queue.where(F.col("status") == "pending").count()
         size = batch_size or max(min_batch, math.ceil(pending / max_rounds))
-        arch_path, archive = log.write(archive, "archive", 0)
-        q_path, queue = log.write(queue, "queue", 0)
-        o_path, offers = log.write(offers, "offers", 0)
-        log.commit(0, {"archive": arch_path, "queue": q_path, "offers": o_path},
-                   {"batch_size": size, "pending": pending})
-        step = 0
-    else:
-        first = log.records()[0]
-        size = int(first.params["batch_size"])
-        archive = log.read(first.tables["archive"])
-        queue = log.read_table(last, "queue")
-        offers = log.read_table(last, "offers")
-        step = last.step
-    done_here = 0
-    while stop_after is None or done_here < stop_after:
-        if queue.where(F.col("status") == "pending").isEmpty():
+        rounds = math.ceil(pending / size)
+        plan_path = log.path("plan", 0)
+        # Hashing on (round, url) splits every round over the shuffle width,
+        # so a round's parse runs on that many tasks without another shuffle.
+        plan = plan_rounds(queue, archive, size)
+        (plan.repartition(extract.parse_width(plan.sparkSession), "round", "url")
+         .write.partitionBy("round").parquet(plan_path))
+        log.commit(0, {"plan": plan_path}, {"batch_size": size, "rounds": rounds})
+    first = log.records()[0]
+    rounds = int(first.params["rounds"])
+    plan = log.spark.read.parquet(first.tables["plan"])
+    done = log.committed_steps()
+    ran = 0
+    for k in range(1, rounds + 1):
+        if k in done:
+            continue
+        if stop_after is not None and ran >= stop_after:
             break
-        step += 1
-        at = now + dt.timedelta(seconds=step)
-        paths = run_batch(queue, offers, archive, ruleset, size, at,
-                          f"{run_name}-{step:05d}", log, step)
-        log.commit(step, paths, {"batch_size": size})
-        queue = log.read_table(log.last(), "queue")
-        offers = log.read_table(log.last(), "offers")
-        done_here += 1
-    return queue
+        at = now + dt.timedelta(seconds=k)
+        outcomes = harvest.harvest_outcomes(plan.where(F.col("round") == k).drop("round"),
+                                            ruleset, f"{run_name}-{k:05d}", F.lit(at),
+                                            MIN_FIELDS, spread_input=False)
+        out_path, _ = log.write(outcomes, "outcomes", k)
+        log.commit(k, {"outcomes": out_path})
+        ran += 1
+    return _drained_tables(log, queue, offers, rounds)
+
+
+def _drained_tables(log: RunLog, queue: DataFrame, offers: DataFrame, rounds: int) -> DataFrame:
+    """The queue after the committed rounds; once every round is committed,
+    the final queue and offers are written (once) as step ``rounds + 1``."""
+    last = log.last()
+    if last.step == rounds + 1 and "queue" in last.tables:
+        return log.read_table(last, "queue")
+    outcomes = log.union_of("outcomes", None)
+    if outcomes is None:
+        return queue
+    queue_now = q.apply_outcomes(queue, harvest.attempts_of(outcomes))
+    if len(log.committed_steps()) < rounds + 1:
+        return queue_now
+    offers_final = harvest.upsert_offers(offers, harvest.latest_extractions(outcomes), None)
+    q_path, queue_final = log.write(queue_now, "queue", rounds + 1)
+    o_path, _ = log.write(offers_final, "offers", rounds + 1)
+    log.commit(rounds + 1, {"queue": q_path, "offers": o_path})
+    return queue_final
 
 
 def drain_attempts(log: RunLog) -> DataFrame:
-    """The attempt log of a drain: the union of its rounds' parts."""
-    return log.union_of("attempts", schemas.ATTEMPTS)
+    """The attempt log of a drain: the attempts of its committed rounds."""
+    return harvest.attempts_of(log.union_of("outcomes", None))
 
 
 def queue_drain(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,8 +22,9 @@ def usable_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every candidate field of every URL's latest usable page."""
-    return extract.dom_pass(usable_pages(spark, tables_dir))
+    """Every candidate field of every URL's latest usable page (already
+    spread over the shuffle partitions by the per-URL aggregation)."""
+    return extract.dom_pass(usable_pages(spark, tables_dir), spread_input=False)
 
 
 def route_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,11 +79,13 @@ class RunLog:
         return reader.parquet(path)
 
     def union_of(self, table: str, schema) -> DataFrame:
-        """All committed parts of an appended ``table`` (such as attempts)."""
+        """All committed parts of an appended ``table`` (such as attempts);
+        with no part, an empty frame of ``schema`` (or None without one)."""
         parts = [rec.tables[table] for rec in self.records() if table in rec.tables]
         if not parts:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*parts)
+            return None if schema is None else self.spark.createDataFrame([], schema)
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(*parts)
 
     def read_table(self, record, table: str) -> DataFrame:
         """Read ``table`` as named by a commit record, with the stored schema
