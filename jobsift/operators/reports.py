@@ -118,25 +118,30 @@ def salary_unit_share(offers: DataFrame) -> DataFrame:
 def salary_histogram(offers: DataFrame, bins: int = 20, below: float = 1000.0) -> DataFrame:
     """Equal-width bins of non-zero salary midpoints under ``below``.
 
-    The bounds are scalar subqueries (one small aggregate job each, inlined
-    as literals), so no cross join or global window is needed.  A single
-    distinct value widens to +-0.5; the maximum falls into the last bin.
+    The bounds are one aggregate job whose single row (two numbers) comes
+    back to the driver and enters the counting job as literals, so the
+    offers are scanned twice in all, with no cross join or global window.
+    A single distinct value widens to +-0.5; the maximum falls into the last
+    bin.  No qualifying value gives no bins.
     """
     vals = (market_facts(offers)
             .where(F.col("salary_avg").isNotNull() & (F.col("salary_avg") != 0)
                    & (F.col("salary_avg") < below))
             .select(F.col("salary_avg").alias("v")))
-    # One struct-valued scalar subquery; Spark evaluates it once and reuses it.
-    bounds = vals.agg(F.struct(F.min("v").alias("mn"), F.max("v").alias("mx"))).scalar()
-    mn, mx = bounds.getField("mn"), bounds.getField("mx")
-    lo = F.when(mn == mx, mn - 0.5).otherwise(mn)
-    hi = F.when(mn == mx, mx + 0.5).otherwise(mx)
+    found = vals.agg(F.min("v").alias("mn"), F.max("v").alias("mx")).first()
+    if found.mn is None:
+        lo_v = hi_v = None
+    elif found.mn == found.mx:
+        lo_v, hi_v = found.mn - 0.5, found.mx + 0.5
+    else:
+        lo_v, hi_v = found.mn, found.mx
+    lo, hi = F.lit(lo_v).cast("double"), F.lit(hi_v).cast("double")
     width = (hi - lo) / bins
     b = F.least(F.floor((F.col("v") - lo) / width).cast("int") + 1, F.lit(bins))
     counts = vals.select(b.alias("bin")).groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
     spark = offers.sparkSession
-    grid = (spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
-            .where(mn.isNotNull()))
+    grid = spark.range(1, bins + 1 if found.mn is not None else 1).select(
+        F.col("id").cast("int").alias("bin"))
     # Both sides hold at most ``bins`` rows.
     return (grid.join(F.broadcast(counts), "bin", "left")
                 .select("bin",

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift import schemas
-from jobsift.operators import extract, harvest, ranking
+from jobsift.operators import extract, harvest, ranking, spreading
 from jobsift.operators import queue as q
 from jobsift.operators import rules as r
 from jobsift.plans.queue import BATCH_SIZE, NOW
@@ -119,7 +119,7 @@ def drain_queue(queue: DataFrame, offers: DataFrame, archive: DataFrame, ruleset
         # Hashing on (round, url) splits every round over the shuffle width,
         # so a round's parse runs on that many tasks without another shuffle.
         plan = plan_rounds(queue, archive, size)
-        (plan.repartition(extract.parse_width(plan.sparkSession), "round", "url")
+        (plan.repartition(spreading.parse_width(plan.sparkSession), "round", "url")
          .write.partitionBy("round").parquet(plan_path))
         log.commit(0, {"plan": plan_path}, {"batch_size": size, "rounds": rounds})
     first = log.records()[0]

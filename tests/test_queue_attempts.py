@@ -196,3 +196,22 @@ def test_failure_streak_example(spark):
     got = {r.attempt_id: (r.streak, r.tripped) for r in attempt_ops.failure_streaks(df).collect()}
     assert [got[i][0] for i in range(10)] == [1, 2, 3, 4, 0, 1, 2, 3, 4, 5]
     assert [i for i in range(10) if got[i][1]] == [9] and 99 not in got
+
+
+def test_failure_streaks_across_chunks(spark):
+    """Streaks computed with tiny time chunks equal a sequential count."""
+    t = dt.datetime(2026, 1, 1)
+    seq = ("f" * 7 + "s" + "f" * 3 + "ss" + "f" * 9 + "s" + "f" * 2)
+    rows = [(i, "r1" if i % 5 else None, f"u{i}", "h", t + dt.timedelta(seconds=i), "fail",
+             "error", None, "http_fetch_failed" if c == "f" else None, None, None)
+            for i, c in enumerate(seq)]
+    df = spark.createDataFrame(rows, schemas.ATTEMPTS)
+    want, runs = {}, {}
+    for i, c in enumerate(seq):
+        key = "r1" if i % 5 else None
+        runs[key] = runs.get(key, 0) + 1 if c == "f" else 0
+        want[i] = runs[key]
+    for chunk in (1_000_000, 3_000_000, 60_000_000):
+        got = {r.attempt_id: r.streak
+               for r in attempt_ops.failure_streaks(df, chunk_micros=chunk).collect()}
+        assert got == want, chunk
