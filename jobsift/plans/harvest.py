@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from jobsift import schemas
 from jobsift.operators import extract, harvest, ranking, spreading
+from jobsift.operators import fetch as fetch_ops
 from jobsift.operators import queue as q
 from jobsift.operators import rules as r
 from jobsift.plans.queue import BATCH_SIZE, NOW
@@ -37,17 +38,36 @@ def page_archive_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.latest_pages(read_table(spark, tables_dir, "job_pages"))
 
 
-def run_batch(queue: DataFrame, offers: DataFrame, archive: DataFrame, ruleset: r.RuleSet,
+def archive_fetch(archive: DataFrame):
+    """Fetch step that looks batch URLs up in the page archive."""
+    def fetch(batch: DataFrame, log: RunLog, step: int) -> DataFrame:
+        return harvest.fetch_from_archive(batch, archive)
+    return fetch
+
+
+def live_fetch(fetcher_factory, min_interval_s: float = 0.0, slots_per_host: int = 1):
+    """Fetch step that requests batch URLs with an injected fetcher.  The
+    fetched pages are written once (they also archive the HTML) and read
+    back, so no later evaluation repeats a request."""
+    def fetch(batch: DataFrame, log: RunLog, step: int) -> DataFrame:
+        pages = fetch_ops.fetch_pages(batch.select("url"), fetcher_factory,
+                                      min_interval_s=min_interval_s,
+                                      slots_per_host=slots_per_host)
+        _, pages = log.write(pages, "fetched", step)
+        return batch.join(pages, "url", "left")
+    return fetch
+
+
+def run_batch(queue: DataFrame, offers: DataFrame, fetch, ruleset: r.RuleSet,
               n: int, now: dt.datetime, run_id: str, log: RunLog, step: int) -> dict[str, str]:
-    """Claim ``n`` pending URLs, fetch them from the archive, harvest them and
-    write the step's outcomes, queue and offers; returns the snapshot paths.
+    """Claim ``n`` pending URLs, fetch them, harvest them and write the
+    step's outcomes, attempts, queue and offers; returns the snapshot paths.
 
     The outcomes are written first: the DOM pass runs once and the three
     tables derive from that file, not from a re-parse.
     """
     batch, claimed_queue = q.claim(queue, n, now)
-    fetched = harvest.fetch_from_archive(
-        batch.select("url", "lastmod", "lastmod_raw"), archive)
+    fetched = fetch(batch.select("url", "lastmod", "lastmod_raw"), log, step)
     outcomes = harvest.harvest_outcomes(fetched, ruleset, run_id, F.lit(now), MIN_FIELDS)
     out_path, outcomes = log.write(outcomes, "outcomes", step)
     attempts = harvest.attempts_of(outcomes)
@@ -59,15 +79,19 @@ def run_batch(queue: DataFrame, offers: DataFrame, archive: DataFrame, ruleset:
     return {"outcomes": out_path, "attempts": att_path, "offers": off_path, "queue": q_path}
 
 
-def harvest_batch(spark: SparkSession, tables_dir: str, n: int = BATCH_SIZE) -> DataFrame:
+def harvest_batch(spark: SparkSession, tables_dir: str, n: int = BATCH_SIZE,
+                  fetcher_factory=None, min_interval_s: float = 0.0) -> DataFrame:
     """Harvest the next claimed batch: fetch, extract, gate, classify, log the
-    attempts, store offers and update the queue.  Returns the batch's attempt
-    rows; the queue and offer snapshots are named in the run's commit record."""
+    attempts, store offers and update the queue.  Pages come from the page
+    archive, or from ``fetcher_factory`` (see :mod:`jobsift.operators.fetch`)
+    when one is given.  Returns the batch's attempt rows; the queue and offer
+    snapshots are named in the run's commit record."""
     log = RunLog.fresh(spark, "harvest_batch")
+    fetch = (live_fetch(fetcher_factory, min_interval_s) if fetcher_factory
+             else archive_fetch(page_archive_table(spark, tables_dir)))
     paths = run_batch(read_table(spark, tables_dir, "job_queue"),
-                      read_table(spark, tables_dir, "job_offers"),
-                      page_archive_table(spark, tables_dir), load_rules(spark, tables_dir),
-                      n, NOW, RUN_ID, log, step=0)
+                      read_table(spark, tables_dir, "job_offers"), fetch,
+                      load_rules(spark, tables_dir), n, NOW, RUN_ID, log, step=0)
     log.commit(0, paths)
     return log.read(paths["attempts"], schemas.ATTEMPTS)
 

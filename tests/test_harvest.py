@@ -200,3 +200,42 @@ def test_harvest_batch_on_tables(spark, folder):
     assert attempts.count() == min(pending, jobs.BATCH_SIZE)
     assert attempts.select("attempt_id").distinct().count() == attempts.count()
     assert attempts.where("outcome = 'success' and status not in ('done', 'filtered')").count() == 0
+
+
+def fake_site(pages):
+    """An in-process stand-in for job sites (made up for the test): a page per
+    known URL, 404 for others, an error for one URL, an empty 200 for one.
+    Built inside a function so Python workers receive it by value."""
+
+    def get(url):
+        if url.endswith("/boom"):
+            raise TimeoutError("made-up timeout")
+        if url.endswith("/empty"):
+            return 200, ""
+        return (200, pages[url]) if url in pages else (404, "not found")
+
+    return lambda: get
+
+
+def test_live_fetch_statuses_and_pacing(spark):
+    from jobsift.operators import fetch
+
+    good = {JJ + "ok": _page("Data Engineer", "Acme", "1 PLN", "Gdańsk", LONG)}
+    urls = [JJ + "ok", JJ + "missing", JJ + "boom", JJ + "empty"]
+    batch = spark.createDataFrame([(u,) for u in urls], "url string")
+    got = {r.url: r for r in fetch.fetch_pages(batch, fake_site(good),
+                                               min_interval_s=0.01, slots_per_host=2).collect()}
+    assert sorted(got) == sorted(urls)
+    assert got[JJ + "ok"].html == good[JJ + "ok"]
+    assert all(got[u].html is None for u in urls[1:])
+    assert all(r.elapsed_s >= 0 and r.fetched_at is not None for r in got.values())
+
+
+def test_harvest_batch_with_live_fetcher(spark, sf_small):
+    queue = jobs.read_table(spark, sf_small, "job_queue")
+    first = (queue.where("status = 'pending'").orderBy(F.col("added_at").asc_nulls_last(), "url")
+             .limit(3).collect())
+    pages = {r.url: _page("Data Engineer", "Acme", "1 PLN", "Gdańsk", LONG) for r in first[:2]}
+    attempts = jobs.harvest_batch(spark, sf_small, n=3, fetcher_factory=fake_site(pages))
+    got = {r.url: r.outcome for r in attempts.collect()}
+    assert got == {first[0].url: "success", first[1].url: "success", first[2].url: "fail"}
