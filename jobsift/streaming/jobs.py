@@ -16,13 +16,14 @@
   changes nothing.
 * :func:`harvest_page_stream` harvests fetched pages as they land: every
   fetch is harvested once, and offers and queue rows take the result of the
-  latest fetch, so late pages never overwrite newer ones.
-
-The two table-rewriting streams commit every micro-batch in a
-:class:`~jobsift.sinks.runlog.RunLog` after its snapshots are written.  A
-replayed micro-batch (the stream stopped after the snapshots but before its
-own checkpoint commit) is recognised by its batch id and skipped, so a
-restart from the checkpoint resumes exactly where the committed state ends.
+  latest fetch, so late pages never overwrite newer ones.  Batches commit
+  only their outcomes; the tables are merged from them once per run.
+
+Both streams commit every micro-batch in a
+:class:`~jobsift.sinks.runlog.RunLog` after its files are written.  A
+replayed micro-batch (the stream stopped after the files but before its own
+checkpoint commit) is recognised by its batch id and skipped, so a restart
+from the checkpoint resumes exactly where the committed state ends.
 """
 
 from __future__ import annotations
@@ -152,60 +153,77 @@ def latest_queue(spark: SparkSession, log: RunLog) -> DataFrame:
 
 # ------------------------------------------------------------------ harvest
 
-def harvest_pages(queue: DataFrame, offers: DataFrame, pages: DataFrame, ruleset: r.RuleSet,
-                  now: dt.datetime, run_id: str, log: RunLog,
-                  step: int) -> dict[str, str]:
-    """Harvest every fetch in ``pages`` against the current queue and offers
-    and write the step's outcomes, attempts, offers and queue.
+def harvest_fetches(pages: DataFrame, queue: DataFrame, ruleset: r.RuleSet,
+                    run_id: str) -> DataFrame:
+    """Harvest outcomes of every fetch in ``pages``, with the queue's lastmod.
 
     The attempt time is the fetch time and a fetch's attempt id hashes the
     run, URL, fetch time and HTML, so the same page always yields the same
-    attempt.  Offers and queue rows change only for fetches newer than what
-    they hold, which makes the result independent of how the pages are
-    split into batches.
+    attempt.
     """
     fetched = pages.select("url", "html", "fetched_at", "elapsed_s").join(
         queue.select("url", "lastmod", "lastmod_raw"), "url", "left")
-    outcomes = harvest.harvest_outcomes(
-        fetched, ruleset, run_id, F.col("fetched_at"),
-        id_columns=("run_id", "url", "fetched_at", "html"))
-    out_path, outcomes = log.write(outcomes, "outcomes", step)
-    att_path, attempts = log.write(harvest.attempts_of(outcomes), "attempts", step)
-    offers_next = harvest.upsert_offers(offers, harvest.latest_extractions(outcomes), now,
+    return harvest.harvest_outcomes(fetched, ruleset, run_id, F.col("fetched_at"),
+                                    id_columns=("run_id", "url", "fetched_at", "html"))
+
+
+def merge_outcomes(queue: DataFrame, offers: DataFrame,
+                   outcomes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Queue and offers after harvest outcomes: each queue row takes its
+    latest attempt and each offer its latest stored extraction, only where
+    newer than what the row holds.  The merge is order-independent, so
+    outcomes gathered over many batches give the same tables as one batch."""
+    queue_next = q.apply_outcomes(queue, harvest.attempts_of(outcomes), only_newer=True)
+    offers_next = harvest.upsert_offers(offers, harvest.latest_extractions(outcomes), None,
                                         only_newer=True)
-    off_path, _ = log.write(offers_next, "offers", step)
-    queue_next = q.apply_outcomes(queue, attempts, only_newer=True)
-    q_path, _ = log.write(queue_next, "queue", step)
-    return {"outcomes": out_path, "attempts": att_path, "offers": off_path, "queue": q_path}
+    return queue_next, offers_next
 
 
-def harvest_page_stream(pages_stream: DataFrame, base_queue: DataFrame, base_offers: DataFrame,
-                        ruleset: r.RuleSet, log: RunLog, now: dt.datetime,
-                        run_id: str = "stream") -> StreamingQuery:
+def harvest_page_stream(pages_stream: DataFrame, base_queue: DataFrame, ruleset: r.RuleSet,
+                        log: RunLog, run_id: str = "stream") -> StreamingQuery:
     """Harvest pages as they land until none are left (``availableNow``).
 
-    Step 0 of ``log`` holds the queue and offers the stream started from;
-    step ``b + 1`` the tables after micro-batch ``b``.
+    Micro-batch ``b`` writes only its outcomes and commits them as step
+    ``b + 1``, so a batch costs its own pages, not a rewrite of the tables;
+    :func:`harvest_stream_tables` merges the committed outcomes into the
+    queue and offers.  ``base_queue`` is an immutable snapshot (a restart
+    passes the same one).
     """
-    if log.last() is None:
-        q_path, _ = log.write(base_queue, "queue", 0)
-        o_path, _ = log.write(base_offers, "offers", 0)
-        log.commit(0, {"queue": q_path, "offers": o_path})
-
     def process(batch: DataFrame, batch_id: int) -> None:
         step = batch_id + 1
-        last = log.last()
-        if step <= last.step:
+        if step in log.committed_steps():
             return  # committed before a restart
-        paths = harvest_pages(log.read_table(last, "queue"), log.read_table(last, "offers"),
-                              batch, ruleset, now, run_id, log, step)
-        log.commit(step, paths)
+        out_path, _ = log.write(harvest_fetches(batch, base_queue, ruleset, run_id),
+                                "outcomes", step)
+        log.commit(step, {"outcomes": out_path})
 
     return (pages_stream.writeStream.foreachBatch(process)
             .option("checkpointLocation", f"{log.folder}/checkpoint")
             .trigger(availableNow=True).start())
 
 
+def harvest_stream_tables(log: RunLog, base_queue: DataFrame,
+                          base_offers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Queue and offers after every committed batch of the stream, written
+    once per set of committed batches (kept in ``log.folder/tables``)."""
+    tables = RunLog(log.spark, f"{log.folder}/tables")
+    version = len(log.committed_steps())
+    last = tables.last()
+    if last is not None and last.step == version:
+        return log.read_table(last, "queue"), log.read_table(last, "offers")
+    outcomes = log.union_of("outcomes", None)
+    if outcomes is None:
+        return base_queue, base_offers
+    queue_next, offers_next = merge_outcomes(base_queue, base_offers, outcomes)
+    q_path, queue_next = tables.write(queue_next, "queue", version)
+    o_path, offers_next = tables.write(offers_next, "offers", version)
+    tables.commit(version, {"queue": q_path, "offers": o_path})
+    return queue_next, offers_next
+
+
 def stream_attempts(log: RunLog) -> DataFrame:
-    """Every attempt the stream logged (the union of its batches' parts)."""
-    return log.union_of("attempts", schemas.ATTEMPTS)
+    """Every attempt the stream logged (from its committed batches)."""
+    outcomes = log.union_of("outcomes", None)
+    if outcomes is None:
+        return log.spark.createDataFrame([], schemas.ATTEMPTS)
+    return harvest.attempts_of(outcomes)
