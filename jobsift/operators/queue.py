@@ -203,3 +203,17 @@ def source_funnel(queue: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total"),
         *[F.count_if(F.col("status") == s).alias(s) for s in STATUSES])
     return counts.withColumn("done_share", F.col("done") / F.col("total"))
+
+
+def change_counts(before: DataFrame, after: DataFrame, column: str = "status",
+                  key: str = "url") -> DataFrame:
+    """``(old, new, n)``: how many rows a step moved from each value of
+    ``column`` to each other value.  A row present on one side only counts
+    with a null on the other (``old`` null: added, ``new`` null: removed).
+    One full outer equi-join on the unique key, then a partially aggregated
+    count; the before and after snapshots are both read, never collected.
+    """
+    b = before.select(key, F.col(column).alias("old"), F.lit(True).alias("_b"))
+    a = after.select(key, F.col(column).alias("new"), F.lit(True).alias("_a"))
+    return (b.join(a, key, "full").groupBy("old", "new")
+            .agg(F.count(F.lit(1)).alias("n")))

@@ -71,19 +71,21 @@ def queue_refilter(spark: SparkSession, tables_dir: str, statuses=("pending",))
     offers = read_table(spark, tables_dir, "job_offers")
     new_queue = q.refilter(queue, offers, load_rules(spark, tables_dir), statuses)
     snap = files.snapshot(new_queue, "job_queue")
-    before = queue.where(F.col("status").isin(list(statuses))).count()
-    still = snap.where(F.col("status").isin(list(statuses))).count()
-    files.write_counts(spark, "queue_refilter", {"filtered": before - still, "kept": still})
+    _report_changes(spark, "queue_refilter", queue, snap)
     return snap
 
 
+def _report_changes(spark: SparkSession, name: str, before: DataFrame, after: DataFrame) -> None:
+    """Record how many rows a step moved between statuses (``old->new``)."""
+    moved = q.change_counts(before, after).where(~F.col("old").eqNullSafe(F.col("new")))
+    files.write_counts(spark, name, {f"{r.old}->{r.new}": int(r.n) for r in moved.collect()})
+
+
 def queue_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Return stuck processing rows and error rows to pending."""
     queue = _queue(spark, tables_dir)
-    counts = queue.agg(F.count_if(F.col("status") == "processing").alias("from_processing"),
-                       F.count_if(F.col("status") == "error").alias("from_error")).collect()[0]
     snap = files.snapshot(q.reset(queue), "job_queue")
-    files.write_counts(spark, "queue_reset", counts.asDict())
+    _report_changes(spark, "queue_reset", queue, snap)
     return snap
 
 

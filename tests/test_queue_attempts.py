@@ -215,3 +215,13 @@ def test_failure_streaks_across_chunks(spark):
         got = {r.attempt_id: r.streak
                for r in attempt_ops.failure_streaks(df, chunk_micros=chunk).collect()}
         assert got == want, chunk
+
+
+def test_change_counts(spark):
+    rows = [("a", "pending"), ("b", "error"), ("c", "processing"), ("d", "done")]
+    before = spark.createDataFrame(rows, "url string, status string")
+    after = spark.createDataFrame([("a", "filtered"), ("b", "pending"), ("c", "pending"),
+                                   ("e", "pending")], "url string, status string")
+    got = {(r.old, r.new): r.n for r in queue_ops.change_counts(before, after).collect()}
+    assert got == {("pending", "filtered"): 1, ("error", "pending"): 1,
+                   ("processing", "pending"): 1, ("done", None): 1, (None, "pending"): 1}
