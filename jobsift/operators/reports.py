@@ -24,11 +24,12 @@ def market_facts(offers: DataFrame) -> DataFrame:
     staged = offers.select(
         "url", "company", "stack",
         sal["salary_avg"].alias("salary_avg"), sal["unit"].alias("unit"),
+        sal["currency"].alias("currency"),
         labels.city("location").alias("city"),
         labels.mode_text("location", "description").alias("_mode_t"),
         labels.level_text("title").alias("_level_t"))
     # Each stem test reads the staged lower-cased texts.
-    return staged.select("url", "company", "stack", "salary_avg", "unit", "city",
+    return staged.select("url", "company", "stack", "salary_avg", "unit", "currency", "city",
                          labels.mode_of("_mode_t").alias("mode"),
                          labels.level_of("_level_t").alias("level"))
 
@@ -83,6 +84,29 @@ def top_skills(offers: DataFrame, k: int = 10) -> DataFrame:
     return _ranked(counts, "skill", k).select("rank", "skill", "n")
 
 
+def salary_by_skill(offers: DataFrame) -> DataFrame:
+    """Pay per technology: for every stack item, currency and unit, the
+    offers that list the item and state a salary figure, with the mean,
+    least and greatest salary midpoint.
+
+    An offer listing an item twice counts once.  Currencies and units are
+    kept apart, so no mean mixes PLN with EUR or hourly with monthly pay.
+    The explode and the count are partially aggregated per task, so an item
+    that most offers list (a hot key) is pre-summed before the shuffle.
+    """
+    facts = market_facts(offers).where(F.col("salary_avg").isNotNull()
+                                       & F.col("unit").isNotNull()
+                                       & F.col("currency").isNotNull())
+    items = facts.select("url", "currency", "unit", "salary_avg",
+                         F.explode(F.array_distinct(F.transform("stack", text.strip)))
+                         .alias("skill"))
+    return (items.where(F.col("skill").isNotNull() & (F.col("skill") != ""))
+            .groupBy("skill", "currency", "unit")
+            .agg(F.count(F.lit(1)).alias("n"), F.avg("salary_avg").alias("avg_salary"),
+                 F.min("salary_avg").alias("min_salary"),
+                 F.max("salary_avg").alias("max_salary")))
+
+
 def _salary_by(facts: DataFrame, key: str, k: int | None) -> DataFrame:
     means = facts.groupBy(key).agg(F.avg("salary_avg").alias("avg_salary"),
                                    F.count(F.lit(1)).alias("n"))

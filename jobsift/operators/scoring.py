@@ -8,7 +8,7 @@ import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -118,6 +118,55 @@ def parse_reply(reply: str | None) -> dict | None:
             "missing_skills": skills}
 
 
+# Categories of a raw reply, from failed call to usable score.
+REPLY_CATEGORIES = ["quota_error", "timeout_error", "other_error", "empty", "no_json",
+                    "empty_object", "bad_score", "usable"]
+
+
+def reply_category(reply: str | None, model_error: str | None) -> str:
+    """Why a reply can or cannot be used: the call failed (quota, timeout or
+    another error), it is empty, holds no JSON object, an empty object or an
+    unusable score, or it is usable."""
+    if reply is None or not reply.strip():
+        if model_error:
+            low = model_error.lower()
+            if "quota" in low or "429" in low or "rate limit" in low:
+                return "quota_error"
+            if "timeout" in low or "timed out" in low:
+                return "timeout_error"
+            return "other_error"
+        return "empty"
+    obj = _json_object(reply)
+    if obj is None:
+        return "no_json"
+    if not obj:
+        return "empty_object"
+    return "usable" if parse_reply(reply) is not None else "bad_score"
+
+
+@F.pandas_udf(T.StringType())
+def _reply_categories(replies: pd.Series, errors: pd.Series) -> pd.Series:
+    return pd.Series([reply_category(r, e) for r, e in zip(replies, errors)])
+
+
+def reply_quality(replies: DataFrame) -> DataFrame:
+    """``(category, n, share, out_of_range)`` over all replies: how many
+    replies fall in each :data:`REPLY_CATEGORIES` class, their share, and
+    for usable ones how many scores lie outside 1 to 10.  The category is an
+    Arrow-batched pandas UDF over the two text columns; the counts are a
+    partially aggregated ``groupBy`` of at most eight groups."""
+    parsed = replies.select(_reply_categories("reply", "model_error").alias("category"),
+                            F.when(F.col("reply").isNotNull(),
+                                   _parse_replies("reply")).alias("p"))
+    counts = parsed.groupBy("category").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if((F.col("category") == "usable")
+                   & ~F.col("p.score").between(1, 10)).alias("out_of_range"))
+    # The grand total is a window over the (at most eight) grouped rows.
+    total = F.sum("n").over(Window.partitionBy())
+    return counts.select("category", "n", (F.col("n") / total).alias("share"), "out_of_range")
+
+
 @F.pandas_udf(REPLY_SCHEMA)
 def _parse_replies(replies: pd.Series) -> pd.DataFrame:
     parsed = [parse_reply(r) for r in replies]

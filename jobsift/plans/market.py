@@ -84,6 +84,11 @@ def salary_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.salary_histogram(_offers(spark, tables_dir), bins=20, below=1000.0)
 
 
+def salary_by_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean, least and greatest salary midpoint per stack item, currency and unit."""
+    return reports.salary_by_skill(_offers(spark, tables_dir))
+
+
 def top_skills_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_skills_by_mode(_offers(spark, tables_dir), k=5)
 
@@ -239,6 +244,17 @@ SELECT mode, rank, skill, n FROM (
   FROM (SELECT mode, skill, count(*) AS n FROM stack_items GROUP BY mode, skill))
 WHERE rank <= 5"""
 
+SALARY_BY_SKILL_SQL = f"""WITH {OFFER_FACTS_SQL},
+items AS (
+  SELECT DISTINCT f.url, regexp_replace(item, '^{_WS}+|{_WS}+$', '', 'g') AS skill,
+         f.currency, f.unit, f.salary_avg
+  FROM offer_facts f, unnest(f.stack) AS u(item)
+  WHERE f.salary_avg IS NOT NULL AND f.unit IS NOT NULL AND f.currency IS NOT NULL
+    AND item IS NOT NULL AND regexp_replace(item, '^{_WS}+|{_WS}+$', '', 'g') <> '')
+SELECT skill, currency, unit, count(*) AS n, avg(salary_avg) AS avg_salary,
+       min(salary_avg) AS min_salary, max(salary_avg) AS max_salary
+FROM items GROUP BY skill, currency, unit"""
+
 SALARY_BY_LEVEL_AND_MODE_SQL = f"""WITH {OFFER_FACTS_SQL}
 SELECT level, mode, count(*) AS n, avg(salary_avg) AS avg_salary,
        min(salary_avg) AS min_salary, max(salary_avg) AS max_salary

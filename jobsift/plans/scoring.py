@@ -28,6 +28,11 @@ def parse_model_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scoring.parse_replies(replies, MODEL_NAME, SCORED_AT).drop("replied_at")
 
 
+def model_reply_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many model replies are usable, and why the others are not."""
+    return scoring.reply_quality(read_table(spark, tables_dir, "model_replies"))
+
+
 def apply_model_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the latest usable reply per offer into its match score; the new
     offers snapshot is written and its score columns are returned."""

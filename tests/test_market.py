@@ -28,6 +28,7 @@ CASES = [
     ("salary_histogram", market.SALARY_HISTOGRAM_SQL, True),
     ("top_skills_by_mode", market.TOP_SKILLS_BY_MODE_SQL, False),
     ("salary_by_level_and_mode", market.SALARY_BY_LEVEL_AND_MODE_SQL, False),
+    ("salary_by_skill", market.SALARY_BY_SKILL_SQL, False),
     ("market_summary_report", market.MARKET_SUMMARY_REPORT_SQL, False),
 ]
 
@@ -154,3 +155,20 @@ def test_city_keeps_case(spark):
     got = sorted(r.city for r in enrich.with_city(df).select("city").collect())
     assert got == ["GDAŃSK", "Gdańsk"]
     assert F is not None
+
+
+def test_salary_by_skill_counts_an_item_once_per_offer(spark):
+    from jobsift.operators import reports
+
+    df = _offers(spark, [
+        {"url": "a", "salary": "100 - 200 PLN/hour", "stack": ["Python", " Python", "SQL", " "]},
+        {"url": "b", "salary": "300 PLN/hour", "stack": ["Python"]},
+        {"url": "c", "salary": "10 000 EUR/month", "stack": ["Python"]},
+        {"url": "d", "salary": None, "stack": ["Python"]},
+        {"url": "e", "salary": "50 PLN", "stack": ["Python"]},
+    ])
+    got = {(r.skill, r.currency, r.unit): (r.n, r.avg_salary, r.min_salary, r.max_salary)
+           for r in reports.salary_by_skill(df).collect()}
+    assert got == {("Python", "PLN", "HOUR"): (2, 225.0, 150.0, 300.0),
+                   ("SQL", "PLN", "HOUR"): (1, 150.0, 150.0, 150.0),
+                   ("Python", "EUR", "MONTH"): (1, 10000.0, 10000.0, 10000.0)}

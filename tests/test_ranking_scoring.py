@@ -194,3 +194,38 @@ def test_model_call_records_failures(spark):
     assert got["a"].reply == '{"score": 3}' and got["a"].model_error is None
     assert got["b"].reply is None and "quota" in got["b"].model_error
     assert F is not None
+
+
+# Replies made up for the test, one per category and a few odd ones.
+QUALITY_CASES = [
+    (None, "429 quota exceeded", "quota_error"),
+    (None, "ReadTimeout: timed out", "timeout_error"),
+    ("", "ConnectionError", "other_error"),
+    ("   ", None, "empty"),
+    (None, None, "empty"),
+    ("no json here", None, "no_json"),
+    ("[1, 2]", None, "no_json"),
+    ("{}", None, "empty_object"),
+    ('{"score": "8/10"}', None, "bad_score"),
+    ('{"score": null}', None, "bad_score"),
+    ('Result: {"score": "6"} Thanks.', None, "usable"),
+    ('{"score": 14}', None, "usable"),
+    ('{"justification": "x"}', None, "usable"),
+]
+
+
+def test_reply_quality_categories(spark):
+    import datetime as dt
+
+    from jobsift.operators import scoring as ops
+
+    rows = [(f"u{i}", r, e, dt.datetime(2026, 1, 1)) for i, (r, e, _) in enumerate(QUALITY_CASES)]
+    df = spark.createDataFrame(rows, "url string, reply string, model_error string, "
+                                     "replied_at timestamp")
+    got = {r.category: (r.n, r.out_of_range) for r in ops.reply_quality(df).collect()}
+    want = {}
+    for _, _, cat in QUALITY_CASES:
+        want[cat] = want.get(cat, 0) + 1
+    assert {k: v[0] for k, v in got.items()} == want
+    # score 14 and the default score 0 lie outside 1..10
+    assert got["usable"][1] == 2
