@@ -45,14 +45,6 @@ def sitemap_index_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_id", "url", "source", "lastmod", "lastmod_raw")
 
 
-def _snapshot_with_counts(new_queue: DataFrame, name: str, counts_of) -> DataFrame:
-    snap = files.snapshot(new_queue, "job_queue")
-    rows = counts_of(snap).collect()
-    files.write_counts(new_queue.sparkSession, name,
-                       {str(r[0]): int(r[1]) for r in rows})
-    return snap
-
-
 def queue_prefilter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """URL-only keyword pre-filter of pending rows; reports counts per reason."""
     queue = _queue(spark, tables_dir)
