@@ -77,23 +77,14 @@ def harvest_outcomes(fetched: DataFrame, ruleset: rules.RuleSet, run_id: str,
         "url", "html", "fetched_at", F.col("elapsed_s").cast("double").alias("elapsed_s"),
         "lastmod", "lastmod_raw", F.lit(run_id).alias("run_id"),
         attempted_at.cast("timestamp").alias("attempted_at"))
-    base = base.withColumn("attempt_id", attempt_id(*id_columns))
-    has_html = F.col("url").isNotNull() & text.present("html")
+    base = base.withColumn("attempt_id", attempt_id(*id_columns)).withColumn(
+        "_fetched", F.col("url").isNotNull() & text.present("html"))
     keep = ["attempt_id", "run_id", "attempted_at", "fetched_at", "elapsed_s",
-            "lastmod", "lastmod_raw"]
-
-    parsed = extract.resolve(extract.dom_pass(base.where(has_html), keep=keep,
-                                              spread_input=spread_input),
-                             min_fields, keep=keep)
-    parsed = parsed.withColumn("_fetched", F.lit(True))
-    unparsed = base.where(~has_html).select(
-        "url", extract.route("url").alias("source"),
-        *[F.lit(None).cast(parsed.schema[c].dataType).alias(c)
-          for c in ("title", "company", "salary", "location", "stack", "description",
-                    "posted_at", "parse_error", "n_fields", "extraction_score", "passed")],
-        *keep, F.lit(False).alias("_fetched"))
-    rows = parsed.unionByName(unparsed)
-
+            "lastmod", "lastmod_raw", "_fetched"]
+    # One pass over every fetch: rows without HTML skip the parse inside it,
+    # so the fetch plan upstream is evaluated once.
+    rows = extract.resolve(extract.dom_pass(base, keep=keep, spread_input=spread_input),
+                           min_fields, keep=keep)
     no_url = F.col("url").isNull()
     fetched_ok = F.col("_fetched")
     raised = F.col("parse_error").isNotNull()
