@@ -2,8 +2,8 @@
 per-host failure rates.
 
 The log is append-only and can hold copies of a row (same ``attempt_id``).
-Deduplication is a ``groupBy(attempt_id)`` with partial aggregation, so the
-copies collapse inside each task before any shuffle.
+Deduplication is a hash-aggregated ``distinct`` over the columns each report
+reads, so the copies collapse inside each task before any shuffle.
 """
 
 from __future__ import annotations
@@ -16,12 +16,18 @@ FETCH_FAILED = "http_fetch_failed"
 LOW_SCORE_PREFIX = "low_extraction_score"
 
 
-def dedupe(attempts: DataFrame) -> DataFrame:
-    """One row per ``attempt_id`` (copies are identical rows)."""
-    cols = [c for c in attempts.columns if c != "attempt_id"]
-    return (attempts.groupBy("attempt_id")
-            .agg(*[F.first(c, ignorenulls=False).alias(c) for c in cols])
-            .select(*attempts.columns))
+def dedupe(attempts: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per ``attempt_id``.
+
+    Copies of an attempt are identical rows, so a ``distinct`` over the
+    columns a report needs (``attempt_id`` among them) removes them exactly.
+    It plans as a hash aggregate keyed by those columns: copies collapse
+    inside each scan task before the shuffle, with no sort of the log.
+    """
+    cols = list(columns or attempts.columns)
+    if "attempt_id" not in cols:
+        cols.insert(0, "attempt_id")
+    return attempts.select(*cols).distinct()
 
 
 RUN_STATS_SCHEMA = T.StructType([
@@ -36,7 +42,8 @@ RUN_STATS_SCHEMA = T.StructType([
 def run_stats(attempts: DataFrame) -> DataFrame:
     """Attempts, outcomes, mean extraction score and time, first and last
     attempt per run (a null run id is its own group); copies count once."""
-    return run_stats_of(dedupe(attempts))
+    return run_stats_of(dedupe(attempts, ["run_id", "outcome", "extraction_score",
+                                          "elapsed_s", "attempted_at"]))
 
 
 def run_stats_of(attempts: DataFrame) -> DataFrame:
@@ -74,7 +81,8 @@ def failure_streaks(attempts: DataFrame, threshold: int = 5,
     """
     failed = F.coalesce(F.col("error") == FETCH_FAILED, F.lit(False))
     group = F.to_json(F.struct("run_id", "host"))  # a non-null key, nulls kept apart
-    rows = (dedupe(attempts).where(F.col("url").isNotNull())
+    rows = (dedupe(attempts, ["run_id", "url", "host", "attempted_at", "error"])
+            .where(F.col("url").isNotNull())
             .select("attempt_id", "run_id", "host", "attempted_at", failed.alias("_failed"),
                     group.alias("_group"),
                     # attempts without a time form the first chunk, as they sort first
@@ -104,7 +112,7 @@ def failure_streaks(attempts: DataFrame, threshold: int = 5,
 
 
 def host_failure_rates(attempts: DataFrame, threshold: int = 5) -> DataFrame:
-    rows = dedupe(attempts).where(F.col("host").isNotNull())
+    rows = dedupe(attempts, ["host", "error", "elapsed_s"]).where(F.col("host").isNotNull())
     stats = rows.groupBy("host").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if(F.col("error") == FETCH_FAILED).alias("fetch_failures"),
