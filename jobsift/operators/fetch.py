@@ -5,12 +5,13 @@ task, so HTTP sessions, headers and timeouts belong to the caller.  A fetch
 gives HTML only for status 200 with a non-empty body; anything else,
 including an exception, is a failed fetch (null HTML).  There is no retry.
 
-Rows are hash-partitioned by ``(host, slot)`` and sorted by host inside each
-task.  One task owns all URLs of a host slot and waits ``min_interval_s *
-slots_per_host`` between requests to that host, so the host as a whole is
-asked at most once per ``min_interval_s`` however many slots share it.  A
-host holding a large share of the batch is split over ``slots_per_host``
-tasks instead of queueing in one.
+Rows are hash-partitioned by ``(host, slot)``.  One task owns all URLs of a
+host slot and waits ``min_interval_s * slots_per_host`` between requests to
+that host, so the host as a whole is asked at most once per
+``min_interval_s`` however many slots share it.  Rows of different hosts stay
+interleaved inside a task, so one host's pause is filled by requests to the
+others.  A host holding a large share of the batch is split over
+``slots_per_host`` tasks instead of queueing in one.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ PAGES_SCHEMA = "url string, html string, fetched_at timestamp, elapsed_s double"
 
 
 def fetch_pages(batch: DataFrame, fetcher_factory: Callable[[], Fetcher],
-                min_interval_s: float = 0.0, slots_per_host: int = 1,
+                min_interval_s: float = 0.0, slots_per_host: int = 4,
                 partitions: int | None = None) -> DataFrame:
     """One fetch per row of ``batch`` (column ``url``): ``url, html,
     fetched_at, elapsed_s``.
@@ -42,8 +43,7 @@ def fetch_pages(batch: DataFrame, fetcher_factory: Callable[[], Fetcher],
     host = text.url_authority("url")
     slot = F.pmod(F.xxhash64("url"), F.lit(slots_per_host))
     keyed = batch.select("url", host.alias("_host"), slot.alias("_slot"))
-    keyed = (keyed.repartition(partitions or parse_width(spark), "_host", "_slot")
-             .sortWithinPartitions("_host", "_slot"))
+    keyed = keyed.repartition(partitions or parse_width(spark), "_host", "_slot")
     gap = min_interval_s * slots_per_host
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -45,7 +45,7 @@ def archive_fetch(archive: DataFrame):
     return fetch
 
 
-def live_fetch(fetcher_factory, min_interval_s: float = 0.0, slots_per_host: int = 1):
+def live_fetch(fetcher_factory, min_interval_s: float = 0.0, slots_per_host: int = 4):
     """Fetch step that requests batch URLs with an injected fetcher.  The
     fetched pages are written once (they also archive the HTML) and read
     back, so no later evaluation repeats a request."""
