@@ -38,9 +38,12 @@ def page_archive_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.latest_pages(read_table(spark, tables_dir, "job_pages"))
 
 
-def archive_fetch(archive: DataFrame):
-    """Fetch step that looks batch URLs up in the page archive."""
+def archive_fetch(pages: DataFrame, max_urls: int | None = None):
+    """Fetch step that looks batch URLs up in the fetched pages: the latest
+    usable page of each batch URL, found after filtering the page scan to
+    the batch (:func:`jobsift.operators.extract.pages_for`)."""
     def fetch(batch: DataFrame, log: RunLog, step: int) -> DataFrame:
+        archive = extract.latest_pages(extract.pages_for(pages, batch, max_urls))
         return harvest.fetch_from_archive(batch, archive)
     return fetch
 
@@ -88,7 +91,7 @@ def harvest_batch(spark: SparkSession, tables_dir: str, n: int = BATCH_SIZE,
     snapshots are named in the run's commit record."""
     log = RunLog.fresh(spark, "harvest_batch")
     fetch = (live_fetch(fetcher_factory, min_interval_s) if fetcher_factory
-             else archive_fetch(page_archive_table(spark, tables_dir)))
+             else archive_fetch(read_table(spark, tables_dir, "job_pages"), max_urls=n))
     paths = run_batch(read_table(spark, tables_dir, "job_queue"),
                       read_table(spark, tables_dir, "job_offers"), fetch,
                       load_rules(spark, tables_dir), n, NOW, RUN_ID, log, step=0)
@@ -206,6 +209,6 @@ def refresh_incomplete_offers(spark: SparkSession, tables_dir: str,
     usable page are unchanged.  Returns the next offers snapshot."""
     offers = read_table(spark, tables_dir, "job_offers")
     targets = r.incomplete_scored(offers, limit=limit)
-    next_offers, _ = harvest.refresh_offers(offers, targets,
-                                            page_archive_table(spark, tables_dir))
+    pages = extract.pages_for(read_table(spark, tables_dir, "job_pages"), targets, limit)
+    next_offers, _ = harvest.refresh_offers(offers, targets, extract.latest_pages(pages))
     return files.snapshot(next_offers, "job_offers")

@@ -43,7 +43,10 @@ def page_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fetch_batch_offline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archived HTML for the next harvest batch; no usable page gives nulls."""
     batch, _ = q.claim(read_table(spark, tables_dir, "job_queue"), BATCH_SIZE, NOW)
-    return batch.select("url").join(usable_pages(spark, tables_dir), "url", "left")
+    # The batch holds at most BATCH_SIZE URLs, so its list is broadcast to
+    # filter the page scan before the per-URL aggregation.
+    pages = extract.pages_for(_pages(spark, tables_dir), batch, BATCH_SIZE)
+    return batch.select("url").join(extract.latest_pages(pages), "url", "left")
 
 
 def _clean(c):
