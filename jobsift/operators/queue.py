@@ -7,6 +7,8 @@ table must be matched on ``url`` (imports, outcomes, re-filtering).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -120,27 +122,64 @@ def reset(queue: DataFrame) -> DataFrame:
 
 
 def claim_key() -> Column:
-    """Claim order of pending rows: ``added_at`` ascending (nulls last), then url."""
-    return F.struct(F.col("added_at").isNull().alias("k0"), F.col("added_at").alias("k1"),
-                    F.col("url").alias("k2"))
+    """Claim order of pending rows: ``added_at`` ascending (nulls last), then
+    url.  The instant is compared as epoch microseconds, so a key read back
+    to the driver is an exact literal."""
+    return F.struct(F.col("added_at").isNull().alias("k0"),
+                    F.unix_micros("added_at").alias("k1"), F.col("url").alias("k2"))
+
+
+def _key_literal(key) -> Column:
+    return F.struct(F.lit(key[0]).alias("k0"), F.lit(key[1]).cast("bigint").alias("k1"),
+                    F.lit(key[2]).cast("string").alias("k2"))
+
+
+# Keys sampled to place the claim threshold (collected to the driver).
+CLAIM_SAMPLE_KEYS = 100_000
+
+
+def claim_cutoff(queue: DataFrame, n: int, sample_keys: int = CLAIM_SAMPLE_KEYS,
+                 seed: int = 17):
+    """Claim key of the ``n``-th pending row, or None when at most ``n`` rows
+    are pending.
+
+    A plain ``orderBy(...).limit(n)`` merges ``n`` keys from every scan
+    partition in one task.  Here a sample of about ``sample_keys`` keys
+    places a threshold with about ``max(2n, pending / sample_keys)`` keys
+    under it; only those candidates go through the exact top-``n``.  If the
+    sample undershoots, the threshold moves up the sample; past its end the
+    top-``n`` runs over all pending keys.
+    """
+    keys = queue.where(F.col("status") == "pending").select(claim_key().alias("k"))
+    total = keys.count()
+    if total <= n:
+        return None
+    fraction = min(1.0, sample_keys / total)
+    sample = sorted(tuple(r.k) for r in keys.sample(fraction=fraction, seed=seed).collect())
+    pos = math.ceil(2 * n * fraction)
+    candidates = None
+    while pos < len(sample):
+        under = keys.where(F.col("k") <= _key_literal(sample[pos]))
+        if under.count() >= n:
+            candidates = under
+            break
+        pos = pos * 4 + 1
+    candidates = keys if candidates is None else candidates
+    top = candidates.orderBy(F.col("k.k0"), F.col("k.k1"), F.col("k.k2")).limit(n)
+    return tuple(top.agg(F.max("k").alias("m")).first().m)
 
 
 def claim(queue: DataFrame, n: int, now) -> tuple[DataFrame, DataFrame]:
     """Claim the oldest ``n`` pending rows (0 = all).
 
-    The n-th smallest claim key is found by a top-n (a scalar subquery over
-    ``orderBy(...).limit(n)``); every pending row at or below it is claimed in
-    a plain projection, so neither the batch nor the queue is joined or
-    shuffled.  Returns ``(batch, next_queue)``.
+    The claim key of the ``n``-th row is found first (:func:`claim_cutoff`);
+    every pending row at or below it is claimed in a plain projection, so
+    neither the batch nor the queue is joined or shuffled.  Returns
+    ``(batch, next_queue)``.
     """
     pending = F.col("status") == "pending"
-    if n:
-        top = (queue.where(pending).select(claim_key().alias("k"))
-               .orderBy(F.col("k.k0"), F.col("k.k1"), F.col("k.k2")).limit(n))
-        cutoff = top.agg(F.max("k")).scalar()
-        claimed = pending & (claim_key() <= cutoff)
-    else:
-        claimed = pending
+    cutoff = claim_cutoff(queue, n) if n else None
+    claimed = pending & (claim_key() <= _key_literal(cutoff)) if cutoff is not None else pending
     marked = queue.withColumn("_claimed", F.coalesce(claimed, F.lit(False))).withColumns({
         "status": F.when(F.col("_claimed"), F.lit("processing")).otherwise(F.col("status")),
         "processing_at": F.when(F.col("_claimed"), F.lit(now).cast("timestamp"))

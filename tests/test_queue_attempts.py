@@ -225,3 +225,25 @@ def test_change_counts(spark):
     got = {(r.old, r.new): r.n for r in queue_ops.change_counts(before, after).collect()}
     assert got == {("pending", "filtered"): 1, ("error", "pending"): 1,
                    ("processing", "pending"): 1, ("done", None): 1, (None, "pending"): 1}
+
+
+@pytest.mark.parametrize("n,sample_keys", [(30, 50), (30, 10_000), (1, 5), (400, 40)])
+def test_claim_cutoff_matches_sorting(spark, n, sample_keys):
+    """The sampled threshold gives the same cutoff as sorting every key, with
+    tied and missing added_at values among the pending rows."""
+    t = dt.datetime(2026, 3, 1)
+    base = {c: None for c in schemas.QUEUE_COLUMNS}
+    rows = []
+    for i in range(600):
+        added = None if i % 37 == 0 else t + dt.timedelta(minutes=(i * 7919) % 50)
+        rows.append({**base, "url": f"https://x.example/{(i * 104729) % 1000:04d}-{i}",
+                     "source": "s", "status": "pending" if i % 5 else "done",
+                     "added_at": added, "last_seen": t})
+    queue = spark.createDataFrame(rows, schemas.QUEUE)
+    pending = [r for r in rows if r["status"] == "pending"]
+    order = sorted(pending, key=lambda r: (r["added_at"] is None,
+                                           r["added_at"] or t, r["url"]))
+    got = queue_ops.claim_cutoff(queue, n, sample_keys=sample_keys)
+    assert got[2] == order[n - 1]["url"]
+    batch, _ = queue_ops.claim(queue, n, dt.datetime(2027, 1, 1))
+    assert sorted(r.url for r in batch.collect()) == sorted(r["url"] for r in order[:n])
