@@ -61,14 +61,39 @@ def or_dash(c: Column | str) -> Column:
     return F.when(is_empty(c), F.lit("-")).otherwise(c)
 
 
+def regex_literal(word: str) -> str:
+    """``word`` as a Java regex matching itself: every character that is not
+    a letter, digit or space is escaped."""
+    return "".join(ch if ch.isalnum() or ch == " " else "\\" + ch for ch in word)
+
+
 def contains_any(text: Column, words: Iterable[str]) -> Column:
-    """Substring test against a list of literal words (no word boundaries)."""
+    """Substring test against a list of literal words (no word boundaries).
+
+    One byte-level ``contains`` per word: fastest when ``text`` is a column
+    (stage costly texts in their own projection first).
+    """
     cond = F.lit(False)
     for w in dict.fromkeys(words):
         cond = cond | text.contains(F.lit(w))
     return cond
 
 
+def contains_any_once(text: Column, words: Iterable[str]) -> Column:
+    """:func:`contains_any` as one regex alternation that reads ``text`` once.
+
+    For filters: the optimizer pushes a filter below the projection that
+    staged ``text`` and substitutes its expression back, so a chain of
+    ``contains`` would normalise the text once per word.
+    """
+    words = list(dict.fromkeys(words))
+    if not words:
+        return F.lit(False)
+    if len(words) == 1:
+        return text.contains(F.lit(words[0]))
+    return text.rlike("|".join(regex_literal(w) for w in words))
+
+
 def first_match(text: Column, groups: list[tuple[str, Iterable[str]]],
                 default: str | None) -> Column:
     """Label of the first group whose words occur in ``text``, else ``default``."""

@@ -143,7 +143,9 @@ def with_eligible(df: DataFrame, rules: RuleSet, out: str = "eligible") -> DataF
     staged = df.withColumn("_elig_t", F.concat_ws(" ", text.norm("location"),
                                                   text.norm("description")))
     words = rules.words("remote_words") + rules.words("hybrid_words") + rules.words("allowed_cities")
-    return staged.withColumn(out, text.contains_any(F.col("_elig_t"), words)).drop("_elig_t")
+    # Callers filter on this flag, and a pushed-down filter inlines the
+    # staged text; the one-pass regex reads it once.
+    return staged.withColumn(out, text.contains_any_once(F.col("_elig_t"), words)).drop("_elig_t")
 
 
 def location_eligible(df: DataFrame, rules: RuleSet) -> DataFrame:
