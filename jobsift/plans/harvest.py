@@ -1,10 +1,10 @@
 """Harvest jobs: one claimed batch, the drain of the whole queue and the
-refresh of incomplete scored offers, all offline over the fetched pages.
+refresh of incomplete scored offers.
 
-Fetching is replaced by the page archive (the latest usable HTML per URL), so
-a URL without an archived page is a failed fetch.  Each job writes the next
-snapshots of the queue and the offers plus its part of the attempt log and
-never overwrites a table it read.
+Pages come from the fetched-pages table (the latest usable HTML per URL; a
+URL without one is a failed fetch) or, for a batch, from an injected live
+fetcher.  Each job writes the next snapshots of the queue and the offers plus
+its part of the attempt log and never overwrites a table it read.
 """
 
 from __future__ import annotations
