@@ -130,8 +130,26 @@ def snippet(description: Column, limit: int = SNIPPET_CHARS) -> Column:
     return F.when(text.is_empty(description), F.lit("-")).otherwise(short)
 
 
-def ranked_showcase(offers: DataFrame) -> DataFrame:
-    ranked = global_rank(scored(offers), score_order())
+def ranked_showcase(offers: DataFrame, limit: int | None = None,
+                    rank: int | None = None) -> DataFrame:
+    """Scored offers ranked by score (then url) with star rating, score text,
+    ``-`` for absent text and a short description snippet.
+
+    ``limit`` keeps the best ``limit`` (a top-k, no global sort); ``rank``
+    looks up the offer at that 1-based rank (none when out of range).  With
+    neither, every scored offer is ranked by :func:`global_rank`.
+    """
+    s = scored(offers)
+    if limit is not None or rank is not None:
+        k = min(x for x in (limit, rank) if x is not None)
+        top = s.orderBy(*score_order()).limit(max(k, 0))
+        # At most ``k`` rows reach this window.
+        ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*score_order()))
+                                .cast("int"))
+        if rank is not None:
+            ranked = ranked.where(F.col("rank") == rank)
+    else:
+        ranked = global_rank(s, score_order())
     return ranked.select(
         "rank", "url", "score", stars(F.col("score")).alias("stars"),
         F.concat(F.col("score").cast("string"), F.lit("/10")).alias("score_text"),

@@ -229,3 +229,14 @@ def test_reply_quality_categories(spark):
     assert {k: v[0] for k, v in got.items()} == want
     # score 14 and the default score 0 lie outside 1..10
     assert got["usable"][1] == 2
+
+
+def test_showcase_limit_and_rank_lookup(spark, sf_mid):
+    from jobsift.sources.tables import read_table
+
+    offers = read_table(spark, sf_mid, "job_offers")
+    full = [tuple(r) for r in ranking.ranked_showcase(offers).collect()]
+    assert [tuple(r) for r in ranking.ranked_showcase(offers, limit=5).collect()] == full[:5]
+    third = ranking.ranked_showcase(offers, rank=3).collect()
+    assert [tuple(r) for r in third] == [full[2]]
+    assert ranking.ranked_showcase(offers, rank=len(full) + 1).count() == 0
