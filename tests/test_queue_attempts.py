@@ -247,3 +247,24 @@ def test_claim_cutoff_matches_sorting(spark, n, sample_keys):
     assert got[2] == order[n - 1]["url"]
     batch, _ = queue_ops.claim(queue, n, dt.datetime(2027, 1, 1))
     assert sorted(r.url for r in batch.collect()) == sorted(r["url"] for r in order[:n])
+
+
+def test_sitemap_files_from_disk(spark, tmp_path):
+    """XML written here (made up for the test) reads back into entries."""
+    a = tmp_path / "feed_a"
+    a.mkdir()
+    (a / "one.xml").write_text(
+        '<?xml version="1.0"?><urlset xmlns="http://www.sitemaps.org/schemas/sitemap/0.9">'
+        '<url><loc> https://a.example/1 </loc><lastmod>2026-01-02</lastmod></url>'
+        '<url><loc>https://a.example/2?x=1&amp;y=2</loc></url></urlset>', encoding="utf-8")
+    (tmp_path / "index.xml").write_text(
+        '<sitemapindex><sitemap><loc>https://a.example/child.xml</loc></sitemap></sitemapindex>',
+        encoding="utf-8")
+    files = sitemaps.read_sitemap_files(spark, {
+        "b": str(tmp_path / "index.xml"), "a": [str(a), str(tmp_path / "missing.xml")]})
+    got = sorted((r.file_id, r.source, r.root_element) for r in files.collect())
+    assert got == [(0, "b", "sitemapindex"), (1, "a", "urlset")]
+    entries = sorted((r.url, r.source) for r in sitemaps.read_sitemap_entries(files).collect())
+    assert entries == [("https://a.example/1", "a"), ("https://a.example/2?x=1&y=2", "a")]
+    index = [r.url for r in sitemaps.read_sitemap_index(files).collect()]
+    assert index == ["https://a.example/child.xml"]
