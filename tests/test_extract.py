@@ -126,3 +126,19 @@ def test_render_extract_round_trip(spark, site):
         for f in ("title", "company", "salary", "location", "stack", "description"):
             assert getattr(r, f) == o[f], (site, f)
         assert r.n_fields == 6 and r.parse_error is None
+
+
+def test_selectors_and_headings_override(spark):
+    """A made-up third site layout and heading list passed to the pass."""
+    url = "https://jobs.acme.example/o/1"
+    page = ('<div class="role">Data Engineer</div><p class="org">Acme</p>'
+            '<div><h3>Zadania</h3><p>Budujemy potoki danych.</p></div>')
+    selectors = {**extract.SITE_SELECTORS, "acme": {
+        "title": [".role"], "company": [".org"], "salary": [".pay"], "location": [".where"],
+        "description": [".desc"], "stack": ".stack li"}}
+    t = dt.datetime(2026, 1, 1)
+    df = spark.createDataFrame([(url, page, t, 1.0)], schemas.PAGES)
+    got = extract.dom_pass(df, selectors=selectors, headings=["Zadania"],
+                           sites=["justjoin", "rocketjobs", "acme"]).first()
+    assert (got.source, got.dom_title, got.dom_company) == ("acme", "Data Engineer", "Acme")
+    assert got.sections == "Budujemy potoki danych."
