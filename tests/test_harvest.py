@@ -239,3 +239,18 @@ def test_harvest_batch_with_live_fetcher(spark, sf_small):
     attempts = jobs.harvest_batch(spark, sf_small, n=3, fetcher_factory=fake_site(pages))
     got = {r.url: r.outcome for r in attempts.collect()}
     assert got == {first[0].url: "success", first[1].url: "success", first[2].url: "fail"}
+
+
+def test_upsert_is_idempotent(spark, sf_small, ruleset):
+    queue = jobs.read_table(spark, sf_small, "job_queue")
+    offers = jobs.read_table(spark, sf_small, "job_offers")
+    pages = jobs.read_table(spark, sf_small, "job_pages")
+    fetched = pages.join(queue.select("url", "lastmod", "lastmod_raw"), "url", "left")
+    extracted = harvest.latest_extractions(
+        harvest.harvest_outcomes(fetched, ruleset, "run-i", F.lit(NOW)))
+    once = harvest.upsert_offers(offers, extracted, NOW)
+    twice = harvest.upsert_offers(once, extracted, NOW)
+    cols = [c for c in schemas.OFFER_COLUMNS if c != "stack"]
+    assert sorted(map(tuple, once.select(cols).collect()), key=repr) == sorted(
+        map(tuple, twice.select(cols).collect()), key=repr)
+    assert once.count() == once.select("url").distinct().count()
