@@ -247,8 +247,8 @@ def test_upsert_is_idempotent(spark, sf_small, ruleset):
     pages = jobs.read_table(spark, sf_small, "job_pages")
     fetched = pages.join(queue.select("url", "lastmod", "lastmod_raw"), "url", "left")
     extracted = harvest.latest_extractions(
-        harvest.harvest_outcomes(fetched, ruleset, "run-i", F.lit(NOW)))
-    once = harvest.upsert_offers(offers, extracted, NOW)
+        harvest.harvest_outcomes(fetched, ruleset, "run-i", F.lit(NOW))).cache()
+    once = harvest.upsert_offers(offers, extracted, NOW).cache()
     twice = harvest.upsert_offers(once, extracted, NOW)
     cols = [c for c in schemas.OFFER_COLUMNS if c != "stack"]
     assert sorted(map(tuple, once.select(cols).collect()), key=repr) == sorted(
