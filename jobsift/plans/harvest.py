@@ -41,9 +41,9 @@ def page_archive_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_fetch(pages: DataFrame, max_urls: int | None = None):
     """Fetch step that looks batch URLs up in the fetched pages: the latest
     usable page of each batch URL, found after filtering the page scan to
-    the batch (:func:`jobsift.operators.extract.pages_for`)."""
+    the batch (:func:`jobsift.operators.extract.rows_for_urls`)."""
     def fetch(batch: DataFrame, log: RunLog, step: int) -> DataFrame:
-        archive = extract.latest_pages(extract.pages_for(pages, batch, max_urls))
+        archive = extract.latest_pages(extract.rows_for_urls(pages, batch, max_urls))
         return harvest.fetch_from_archive(batch, archive)
     return fetch
 
@@ -209,6 +209,6 @@ def refresh_incomplete_offers(spark: SparkSession, tables_dir: str,
     usable page are unchanged.  Returns the next offers snapshot."""
     offers = read_table(spark, tables_dir, "job_offers")
     targets = r.incomplete_scored(offers, limit=limit)
-    pages = extract.pages_for(read_table(spark, tables_dir, "job_pages"), targets, limit)
+    pages = extract.rows_for_urls(read_table(spark, tables_dir, "job_pages"), targets, limit)
     next_offers, _ = harvest.refresh_offers(offers, targets, extract.latest_pages(pages))
     return files.snapshot(next_offers, "job_offers")

@@ -45,7 +45,7 @@ def fetch_batch_offline(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch, _ = q.claim(read_table(spark, tables_dir, "job_queue"), BATCH_SIZE, NOW)
     # The batch holds at most BATCH_SIZE URLs, so its list is broadcast to
     # filter the page scan before the per-URL aggregation.
-    pages = extract.pages_for(_pages(spark, tables_dir), batch, BATCH_SIZE)
+    pages = extract.rows_for_urls(_pages(spark, tables_dir), batch, BATCH_SIZE)
     return batch.select("url").join(extract.latest_pages(pages), "url", "left")
 
 

@@ -38,7 +38,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from jobsift import schemas
 from jobsift.operators import attempts as a
-from jobsift.operators import harvest
+from jobsift.operators import extract, harvest
 from jobsift.operators import queue as q
 from jobsift.operators import rules as r
 from jobsift.sinks.runlog import RunLog
@@ -161,8 +161,10 @@ def harvest_fetches(pages: DataFrame, queue: DataFrame, ruleset: r.RuleSet,
     run, URL, fetch time and HTML, so the same page always yields the same
     attempt.
     """
-    fetched = pages.select("url", "html", "fetched_at", "elapsed_s").join(
-        queue.select("url", "lastmod", "lastmod_raw"), "url", "left")
+    # The queue is filtered to the batch's URLs first (a semi-join whose
+    # build side is the URL list), so a batch never shuffles the whole queue.
+    lastmods = extract.rows_for_urls(queue.select("url", "lastmod", "lastmod_raw"), pages)
+    fetched = pages.select("url", "html", "fetched_at", "elapsed_s").join(lastmods, "url", "left")
     return harvest.harvest_outcomes(fetched, ruleset, run_id, F.col("fetched_at"),
                                     id_columns=("run_id", "url", "fetched_at", "html"))
 
