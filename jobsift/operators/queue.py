@@ -134,6 +134,11 @@ def _key_literal(key) -> Column:
                     F.lit(key[2]).cast("string").alias("k2"))
 
 
+def _spark_struct_order(key: tuple) -> tuple:
+    """Python sort key matching Spark's ascending struct order (nulls first)."""
+    return tuple(part for v in key for part in (v is not None, v if v is not None else 0))
+
+
 # Keys sampled to place the claim threshold (collected to the driver).
 CLAIM_SAMPLE_KEYS = 100_000
 
@@ -155,7 +160,8 @@ def claim_cutoff(queue: DataFrame, n: int, sample_keys: int = CLAIM_SAMPLE_KEYS,
     if total <= n:
         return None
     fraction = min(1.0, sample_keys / total)
-    sample = sorted(tuple(r.k) for r in keys.sample(fraction=fraction, seed=seed).collect())
+    sample = sorted((tuple(r.k) for r in keys.sample(fraction=fraction, seed=seed).collect()),
+                    key=_spark_struct_order)
     pos = math.ceil(2 * n * fraction)
     candidates = None
     while pos < len(sample):
