@@ -162,6 +162,8 @@ def claim_cutoff(queue: DataFrame, n: int, sample_keys: int = CLAIM_SAMPLE_KEYS,
     fraction = min(1.0, sample_keys / total)
     sample = sorted((tuple(r.k) for r in keys.sample(fraction=fraction, seed=seed).collect()),
                     key=_spark_struct_order)
+    if fraction == 1.0:  # the sample is every pending key
+        return sample[n - 1]
     pos = math.ceil(2 * n * fraction)
     candidates = None
     while pos < len(sample):
