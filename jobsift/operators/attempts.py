@@ -124,3 +124,24 @@ def host_failure_rates(attempts: DataFrame, threshold: int = 5) -> DataFrame:
                  .select("host", "attempts", "fetch_failures",
                          (F.col("fetch_failures") / F.col("attempts")).alias("failure_share"),
                          "low_score", "avg_elapsed_s", "max_streak"))
+
+
+def host_yield(attempts: DataFrame) -> DataFrame:
+    """Per host, what harvesting it yields: attempts, offers stored (outcome
+    ``success``), of those kept (``done``) and dropped by the rules
+    (``filtered``), the stored share and the mean extraction score over
+    attempts that have one.  Copies count once; attempts without a host are
+    left out.  A hash aggregate keyed by host, partially aggregated per task,
+    so a host holding most attempts is pre-counted before the shuffle.
+    """
+    rows = dedupe(attempts, ["host", "outcome", "status", "extraction_score"]).where(
+        F.col("host").isNotNull())
+    stats = rows.groupBy("host").agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.count_if(F.col("outcome") == "success").alias("stored"),
+        F.count_if(F.col("status") == "done").alias("done"),
+        F.count_if(F.col("status") == "filtered").alias("filtered"),
+        F.avg("extraction_score").alias("avg_extraction_score"))
+    return stats.select("host", "attempts", "stored", "done", "filtered",
+                        (F.col("stored") / F.col("attempts")).alias("stored_share"),
+                        "avg_extraction_score")

@@ -22,6 +22,12 @@ def host_failure_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return a.host_failure_rates(read_table(spark, tables_dir, "harvest_attempts"), threshold=5)
 
 
+def host_yield(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host: attempts, offers stored, kept and filtered, stored share and
+    mean extraction score."""
+    return a.host_yield(read_table(spark, tables_dir, "harvest_attempts"))
+
+
 # --- DuckDB statements ------------------------------------------------------
 
 _DEDUPED = "(SELECT DISTINCT * FROM harvest_attempts)"
@@ -60,3 +66,12 @@ SELECT d.host, count(*) AS attempts,
        avg(elapsed_s) AS avg_elapsed_s, any_value(m.max_streak) AS max_streak
 FROM {_DEDUPED} d LEFT JOIN m ON d.host = m.host
 WHERE d.host IS NOT NULL GROUP BY d.host"""
+
+HOST_YIELD_SQL = f"""
+SELECT host, count(*) AS attempts,
+       count(*) FILTER (WHERE outcome = 'success') AS stored,
+       count(*) FILTER (WHERE status = 'done') AS done,
+       count(*) FILTER (WHERE status = 'filtered') AS filtered,
+       count(*) FILTER (WHERE outcome = 'success') / count(*) AS stored_share,
+       avg(extraction_score) AS avg_extraction_score
+FROM {_DEDUPED} WHERE host IS NOT NULL GROUP BY host"""

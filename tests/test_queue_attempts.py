@@ -26,6 +26,7 @@ SQL_CASES = [
     (attempts, "run_stats", attempts.RUN_STATS_SQL, False),
     (attempts, "failure_streaks", attempts.FAILURE_STREAKS_SQL, False),
     (attempts, "host_failure_rates", attempts.HOST_FAILURE_RATES_SQL, False),
+    (attempts, "host_yield", attempts.HOST_YIELD_SQL, False),
 ]
 
 
