@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobsift.functions import labels, salary, text
+from jobsift.functions import dates, labels, salary, text
+from jobsift.operators import enrich
 
 MODES = ["remote", "hybrid", "onsite", "unspecified"]
 
@@ -175,6 +176,19 @@ def salary_histogram(offers: DataFrame, bins: int = 20, below: float = 1000.0) -
                 .orderBy("bin"))
 
 
+def offers_by_month(offers: DataFrame) -> DataFrame:
+    """Offers per month of posting and work mode, to see how the market
+    moves: ``month`` is the first day of the UTC month of ``posted_at``
+    parsed leniently (as in ``with_timestamps``); offers whose date does not
+    parse share the null month.  One hash aggregate over a few hundred
+    (month, mode) groups, partially aggregated per task.
+    """
+    staged = offers.select("posted_at", "location", "description")
+    dated = enrich.with_work_mode(staged).withColumn(
+        "month", F.to_date(F.date_trunc("month", dates.parse_iso("posted_at"))))
+    return dated.groupBy("month", "mode").agg(F.count(F.lit(1)).alias("n"))
+
+
 def top_skills_by_mode(offers: DataFrame, k: int = 5) -> DataFrame:
     f = market_facts(offers)
     counts = stack_items(f, "mode").groupBy("mode", "skill").agg(F.count(F.lit(1)).alias("n"))

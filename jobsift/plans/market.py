@@ -89,6 +89,11 @@ def salary_by_skill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.salary_by_skill(_offers(spark, tables_dir))
 
 
+def offers_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers per posting month and work mode."""
+    return reports.offers_by_month(_offers(spark, tables_dir))
+
+
 def top_skills_by_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_skills_by_mode(_offers(spark, tables_dir), k=5)
 
@@ -281,3 +286,17 @@ UNION ALL SELECT 'totals', 4, 'avg_salary',
                ELSE CAST(CAST(round_even(a, 2) AS DECIMAL(38, 2)) AS VARCHAR) END FROM t
 UNION ALL SELECT section, CAST(position AS INTEGER), label, CAST(n AS VARCHAR) FROM ranked
           WHERE section = 'modes' OR position <= 10"""
+
+OFFERS_BY_MONTH_SQL = r"""
+SELECT CAST(date_trunc('month',
+         CASE WHEN regexp_full_match(posted_at, '[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?)?(Z|[+-][0-9]{2}:[0-9]{2})?')
+              THEN TRY_CAST(regexp_replace(posted_at, '(\.[0-9]{6})[0-9]+', '\1') AS TIMESTAMPTZ) END) AS DATE) AS month,
+       CASE WHEN regexp_matches(lower(coalesce(location, '') || ' ' || coalesce(description, '')),
+                                'remote|zdal|wfh|work from home') THEN 'remote'
+            WHEN regexp_matches(lower(coalesce(location, '') || ' ' || coalesce(description, '')),
+                                'hybrid|hybryd') THEN 'hybrid'
+            WHEN regexp_matches(lower(coalesce(location, '') || ' ' || coalesce(description, '')),
+                                'on-site|onsite|stacjonar|office') THEN 'onsite'
+            ELSE 'unspecified' END AS mode,
+       count(*) AS n
+FROM job_offers GROUP BY 1, 2"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import math
 import os
@@ -28,6 +29,8 @@ def _norm_value(v):
         return round(v, 6)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").value // 1000 if v.tzinfo else v.value // 1000
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return pd.Timestamp(v).value // 1000
     if hasattr(v, "isoformat") and hasattr(v, "tzinfo"):
         ts = pd.Timestamp(v)
         return ts.tz_convert("UTC").value // 1000 if ts.tzinfo else ts.value // 1000

@@ -29,6 +29,7 @@ CASES = [
     ("top_skills_by_mode", market.TOP_SKILLS_BY_MODE_SQL, False),
     ("salary_by_level_and_mode", market.SALARY_BY_LEVEL_AND_MODE_SQL, False),
     ("salary_by_skill", market.SALARY_BY_SKILL_SQL, False),
+    ("offers_by_month", market.OFFERS_BY_MONTH_SQL, False),
     ("market_summary_report", market.MARKET_SUMMARY_REPORT_SQL, False),
 ]
 
