@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.functions import text
+from jobsift.functions import labels, text
 
 # Drop reasons checked against title and description only; every other drop
 # rule reads the combined text of title, company, location and description.
@@ -36,6 +36,24 @@ class RuleSet:
     def words(self, name: str) -> list[str]:
         return self.lists.get(name, [])
 
+    def groups(self, names: list[tuple[str, str]],
+               defaults: list[tuple[str, list[str]]]) -> list[tuple[str, list[str]]]:
+        """``(label, words)`` groups from the lists named per label, in the
+        given order; a label whose list is absent keeps its default words."""
+        fallback = dict(defaults)
+        return [(label, self.words(list_name) or fallback.get(label, []))
+                for label, list_name in names]
+
+    def mode_groups(self) -> list[tuple[str, list[str]]]:
+        """Work-mode stems from the ``mode_*`` lists (remote, hybrid, onsite)."""
+        return self.groups([("remote", "mode_remote"), ("hybrid", "mode_hybrid"),
+                            ("onsite", "mode_onsite")], labels.MODE_GROUPS)
+
+    def level_groups(self) -> list[tuple[str, list[str]]]:
+        """Seniority stems from the ``level_*_stems`` lists (junior, mid, senior)."""
+        return self.groups([("junior", "level_junior_stems"), ("mid", "level_mid_stems"),
+                            ("senior", "level_senior_stems")], labels.LEVEL_GROUPS)
+
     def ranked(self, name: str) -> list[tuple[int, str]]:
         """``(position, word)`` pairs of a list, positions as stored."""
         words = self.words(name)

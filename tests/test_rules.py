@@ -113,3 +113,18 @@ def test_incomplete_and_blank_descriptions(spark):
 def test_rules_stay_in_generated_code(spark, sf_small):
     plan = jobs.classify_offers(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "Join" not in plan
+
+
+def test_label_groups_follow_the_rule_table(spark, ruleset):
+    assert ruleset.mode_groups() == enrich.labels.MODE_GROUPS
+    assert ruleset.level_groups() == enrich.labels.LEVEL_GROUPS
+    # a made-up rule table that renames the remote stems and drops the mid list
+    table = spark.createDataFrame(
+        [("mode_remote", None, 0, "telework"), ("level_junior_stems", None, 0, "trainee")],
+        schemas.RULE_WORDS)
+    custom = rules.RuleSet.from_table(table)
+    df = _offers(spark, [{"url": "u", "title": "Trainee analyst", "location": "Telework"}])
+    got = enrich.with_level(enrich.with_work_mode(df, custom.mode_groups()),
+                            custom.level_groups()).first()
+    assert (got.mode, got.level) == ("remote", "junior")
+    assert dict(custom.level_groups())["mid"] == ["mid", "regular"]
