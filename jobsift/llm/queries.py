@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import byte_bpe, decontamination, simhash, substring_dedup
+from jobsift.llm import byte_bpe, decontamination, ngram_model, simhash, substring_dedup
 from jobsift.sources.tables import table_path
 
 
@@ -53,3 +53,17 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("leaks.items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("leaks.items"), ","), 256).alias("items_sha256"),
         (words > 0).alias("contaminated"))
+
+
+def _share(of: int) -> Column:
+    """Each document's part of ``of`` equal ones, by a checksum of its id as text."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(of))
+
+
+def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document under a model of six sevenths of them."""
+    docs = _table(spark, tables_dir, "documents")
+    held_out = F.coalesce(_share(7) == 2, F.lit(False))
+    found = ngram_model.score(docs, ~held_out)
+    return found.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known",
+                        "train_tokens", "base_score", "score")
