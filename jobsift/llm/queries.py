@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import byte_bpe, decontamination, ngram_model, simhash, substring_dedup
+from jobsift.llm import (byte_bpe, decontamination, exact_search, language_spans, ngram_model, simhash,
+                          substring_dedup, toxicity)
 from jobsift.sources.tables import table_path
 
 
@@ -67,3 +68,32 @@ def document_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = ngram_model.score(docs, ~held_out)
     return found.select("doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known",
                         "train_tokens", "base_score", "score")
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors, by inner product of whole numbers, of every hundredth vector."""
+    vectors = _table(spark, tables_dir, "embeddings").where(
+        F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
+    vectors = vectors.select(F.col("vec_id").alias("id"), F.transform(
+        "embedding", lambda x: F.floor(1024 * x.cast("double"))).alias("vector"))
+    found = exact_search.top_k(vectors.where("id % 100 = 0"), vectors, k=10)
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main language of every document, learned from three quarters of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang").withColumn(
+        "held_out", F.coalesce(_share(4) == 2, F.lit(False)))
+    model = language_spans.fit(docs.where(~F.col("held_out")))
+    return language_spans.label(docs.select("doc_id", "held_out", "text"), model).select(
+        "doc_id", "held_out", F.col("language.lang").alias("lang_pred"), "language.score")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score of every document, learned from three quarters of the labels."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    learn = F.coalesce(_share(4) != 2, F.lit(False))
+    index = toxicity.fit(docs, _table(spark, tables_dir, "labels").where(learn).select("doc_id", "toxic"))
+    scored = toxicity.score(docs, index)
+    return scored.select("doc_id", (~learn).alias("held_out"), F.col("toxicity.score").alias("score"),
+                         (F.col("toxicity.score") >= 0.3).cast("int").alias("predicted"))
