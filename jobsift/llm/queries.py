@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import (byte_bpe, decontamination, exact_search, language_spans, ngram_model, simhash,
-                          substring_dedup, toxicity)
+from jobsift.llm import (byte_bpe, decontamination, exact_search, language_spans, ngram_model,
+                          personal_data, simhash, substring_dedup, toxicity)
 from jobsift.sources.tables import table_path
 
 
@@ -97,3 +97,15 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score(docs, index)
     return scored.select("doc_id", (~learn).alias("held_out"), F.col("toxicity.score").alias("score"),
                          (F.col("toxicity.score") >= 0.3).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: how much of each kind, and where."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = personal_data.find(docs, personal_data.learn_contexts(docs))
+    written = lambda spans: F.array_join(F.transform(
+        spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+    count = lambda kind: F.size(F.filter("personal.formats", lambda x: x["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in personal_data.KINDS],
+                        F.sha2(written(F.col("personal.formats")), 256).alias("base_sha256"),
+                        written(F.col("personal.spans")).alias("spans"))
