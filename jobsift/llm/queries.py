@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.llm import (byte_bpe, decontamination, exact_search, language_spans, ngram_model,
-                          personal_data, simhash, substring_dedup, toxicity)
+                          personal_data, simhash, substring_dedup, token_counts, toxicity)
 from jobsift.sources.tables import table_path
 
 
@@ -109,3 +109,14 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in personal_data.KINDS],
                         F.sha2(written(F.col("personal.formats")), 256).alias("base_sha256"),
                         written(F.col("personal.spans")).alias("spans"))
+
+
+def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents and tokens by source, language and tokenizer, with all documents as one batch of inserts."""
+    docs = _table(spark, tables_dir, "documents").select("source", "lang", "text")
+    counted = byte_bpe.encode(docs, _ranks_path()).select(
+        "source", "lang", F.lit("byte_bpe_50k").alias("tokenizer"), F.size("token_ids").alias("tokens"),
+        F.lit(None).cast("int").alias("old_tokens"))
+    totals = token_counts.TokenTotals.fresh(spark)
+    totals.commit(1, counted)
+    return totals.read()

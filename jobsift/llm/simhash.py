@@ -227,6 +227,14 @@ def _value_counts(prints: DataFrame, groups: list[list[int]]) -> DataFrame:
         "g", "v").agg(F.sum("n"))
 
 
+def _components(prints: DataFrame, distance: int) -> DataFrame:
+    """(fingerprint, root) of every distinct value of column ``fingerprint``."""
+    classes = prints.select("fingerprint").distinct().checkpoint()
+    found = components(links(classes, distance))
+    return classes.join(found, classes["fingerprint"] == found["node"], "left").select(
+        "fingerprint", F.coalesce("root", "fingerprint").alias("root"))
+
+
 def near_duplicates(docs: DataFrame, distance: int = 4, shingle_words: int = 4,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """doc_id, fingerprint (long) and component_id of every row: the smallest id that it reaches
@@ -238,10 +246,25 @@ def near_duplicates(docs: DataFrame, distance: int = 4, shingle_words: int = 4,
     prints = with_fingerprint(docs.select(F.col(doc_id).cast("long").alias("doc_id"),
                                           F.col(text).alias("text")), shingle_words)
     prints = prints.select("doc_id", "fingerprint").checkpoint()
-    classes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
-    found = components(links(classes, distance))
-    classes = classes.join(found, classes["fingerprint"] == found["node"], "left").select(
-        "fingerprint", "first", F.coalesce("root", "fingerprint").alias("root"))
-    smallest = classes.groupBy("root").agg(F.min("first").alias("component_id"))
+    classes = _components(prints, distance)
+    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).join(classes, "fingerprint")
+    smallest = first.groupBy("root").agg(F.min("first").alias("component_id"))
     classes = classes.join(smallest, "root").select("fingerprint", "component_id")
     return prints.join(classes, "fingerprint").select("doc_id", "fingerprint", "component_id")
+
+
+def one_of_each(docs: DataFrame, distance: int = 4, shingle_words: int = 4, doc_id: str = "doc_id",
+                text: str = "text") -> DataFrame:
+    """The rows of a stored table without near-duplicates: of every component the row with the
+    smallest id (null last) stays, and of equal ids one."""
+    # Rows are numbered by their place in the stored files, so equal rows can be told apart.
+    row = "row_in_files"
+    while row.lower() in map(str.lower, docs.columns):
+        row += "_"
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    prints = with_fingerprint(numbered.select(F.col(row).alias("row"), F.col(doc_id).alias("id"),
+                                              F.col(text).alias("text")), shingle_words)
+    prints = prints.select("row", "id", "fingerprint").checkpoint()
+    kept = prints.join(_components(prints, distance), "fingerprint").groupBy("root").agg(
+        F.min(F.struct(F.col("id").isNull(), "id", "row"))["row"].alias(row))
+    return numbered.join(kept.select(row), row, "left_semi").select(*docs.columns)
