@@ -226,14 +226,14 @@ class Transducer:
 
 
 class Codec:
-    """Encodes and decodes whole texts; frequent chunks of text are remembered."""
+    """Encodes whole texts; frequent chunks of text are remembered."""
 
     # A space before a character that is no white space always begins a piece, so texts are cut
     # there first.  Most texts have no other white space around spaces and need no pattern.
     BORDER = re.compile(r" (?=\S)")
     OTHER_SPACE = re.compile(r" (?:\s|\Z)")
     SHORT = 40                  # characters of the longest chunk that is remembered
-    MOST_CHUNKS = 300_000
+    MOST_CHUNKS = 250_000
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
         self.transducer = Transducer(ranks)
@@ -241,13 +241,6 @@ class Codec:
         # Chunks are keyed without the space before them; the first chunk of a text, which has
         # none, is keyed with a space in front.
         self._chunks: dict[str, tuple[int, ...]] = {}
-        size = max(ranks.values()) + 1
-        self._lengths = np.zeros(size, dtype=np.int64)
-        for token, i in ranks.items():
-            self._lengths[i] = len(token)
-        self._starts = np.cumsum(self._lengths) - self._lengths
-        self._bytes = np.frombuffer(b"".join(self.transducer.tokens.get(i, b"") for i in range(size)),
-                                    dtype=np.uint8)
 
     def _encode_chunks(self, chunks: list[str]) -> list[tuple[int, ...]]:
         pieces = [self.split.findall(c[1:] if c[0] == " " else " " + c) for c in chunks]
@@ -279,6 +272,20 @@ class Codec:
                 del self._chunks[chunk]
         return ids
 
+
+class Decoder:
+    """The bytes of token ids; needs the vocabulary only, not the transducer."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        tokens = {i: t for t, i in ranks.items()}
+        size = max(ranks.values()) + 1
+        self._lengths = np.zeros(size, dtype=np.int64)
+        for token, i in ranks.items():
+            self._lengths[i] = len(token)
+        self._starts = np.cumsum(self._lengths) - self._lengths
+        self._bytes = np.frombuffer(b"".join(tokens.get(i, b"") for i in range(size)),
+                                    dtype=np.uint8)
+
     def decode(self, ids: np.ndarray) -> bytes:
         """The bytes that token ids stand for."""
         lengths = self._lengths[ids]
@@ -313,6 +320,11 @@ def _codec(lines: bytes) -> Codec:
     return Codec(parse_ranks(lines))
 
 
+@lru_cache(maxsize=2)
+def _decoder(lines: bytes) -> Decoder:
+    return Decoder(parse_ranks(lines))
+
+
 def _vocabulary(spark: SparkSession, ranks_path: str):
     """A rank file of the session's own machine, sent to the workers (about a megabyte;
     its size is the vocabulary's and does not depend on the data)."""
@@ -333,7 +345,8 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", to: str = "toke
         ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.zeros(0, dtype=np.int32)]))
 
-    return docs.withColumn(to, ids_of_text(F.col(text)))
+    # Declared nondeterministic, so that Spark never encodes again for a second use of the ids.
+    return docs.withColumn(to, ids_of_text.asNondeterministic()(F.col(text)))
 
 
 def decode(tokens: DataFrame, ranks_path: str, ids: str = "token_ids", to: str = "decoded") -> DataFrame:
@@ -343,9 +356,9 @@ def decode(tokens: DataFrame, ranks_path: str, ids: str = "token_ids", to: str =
 
     @F.arrow_udf(T.BinaryType())
     def bytes_of_ids(column: pa.Array) -> pa.Array:
-        codec = _codec(lines.value)
+        decoder = _decoder(lines.value)
         flat = column.flatten().to_numpy(zero_copy_only=False)
         ends = np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False))
-        return pa.array([codec.decode(flat[a:b]) for a, b in zip([0, *ends[:-1]], ends)], pa.binary())
+        return pa.array([decoder.decode(flat[a:b]) for a, b in zip([0, *ends[:-1]], ends)], pa.binary())
 
     return tokens.withColumn(to, bytes_of_ids(F.col(ids)))
