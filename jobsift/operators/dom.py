@@ -20,7 +20,7 @@ from html.parser import HTMLParser
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta",
         "param", "source", "track", "wbr", "keygen", "command", "basefont", "frame", "isindex"}
 # Text under these elements is not page text.
-HIDDEN_TEXT = {"script", "style", "template"}
+HIDDEN_TEXT = {"script", "style"}
 
 
 class Node:
@@ -46,14 +46,14 @@ class Node:
 
     # -- text --------------------------------------------------------------
     def strings(self):
-        """Page text nodes under this element, in order."""
-        if self.tag in HIDDEN_TEXT:
-            return
-        for c in self.children:
-            if isinstance(c, Node):
-                yield from c.strings()
-            else:
-                yield c
+        """Page text nodes under this element, in order, however deep."""
+        pending: list = [self]
+        while pending:
+            item = pending.pop()
+            if isinstance(item, str):
+                yield item
+            elif item.tag not in HIDDEN_TEXT:
+                pending.extend(reversed(item.children))
 
     def raw_text(self) -> str:
         """All character data directly inside (for script bodies)."""
@@ -63,11 +63,6 @@ class Node:
         """Stripped text nodes joined by ``sep``, empty ones left out."""
         return sep.join(s for s in (t.strip() for t in self.strings()) if s)
 
-    def signature(self):
-        """Structural identity (tag, attributes, content) of the element."""
-        return (self.tag, tuple(sorted(self.attrs.items())),
-                tuple(c.signature() if isinstance(c, Node) else c for c in self.children))
-
 
 class _Builder(HTMLParser):
     def __init__(self):

@@ -14,11 +14,25 @@ from pyspark.sql import types as T
 
 from jobsift import schemas
 
-PROMPT_TEMPLATE = (
-    "Compare the skills and experience in the CV with the requirements of the job offer. "
-    "Reply with JSON only: "
-    '{"score": <integer 1-10>, "justification": "<short reason>", "missing_skills": ["..."]}.'
-    "\n\nCV:\n%s\n\nOFFER:\nTitle: %s\nCompany: %s\nStack: %s\nDescription:\n%s\n")
+# Filled with title, company, stack, description and CV, in this order.
+PROMPT_TEMPLATE = """\
+You screen job offers for one candidate. First the offer, then the candidate's CV.
+
+# %s
+Employer: %s
+Technologies: %s
+
+%s
+
+# Candidate
+%s
+
+# Answer
+One JSON object and nothing else, with these keys:
+- score: 1 (no fit) to 10 (could start tomorrow), a whole number
+- justification: what decided the score, in one sentence
+- missing_skills: a list of what the offer asks for and the CV does not show
+"""
 
 REPLY_SCHEMA = T.StructType([
     T.StructField("score", T.IntegerType()),
@@ -39,8 +53,8 @@ def build_prompts(candidates: DataFrame, cv_text: Column,
         return F.coalesce(F.col(c), F.lit(""))
 
     stack = F.coalesce(F.array_join("stack", ", "), F.lit(""))
-    prompt = F.format_string(template, F.coalesce(cv_text, F.lit("")), blank("title"),
-                             blank("company"), stack, blank("description"))
+    prompt = F.format_string(template, blank("title"), blank("company"), stack, blank("description"),
+                             F.coalesce(cv_text, F.lit("")))
     return candidates.select("url", prompt.alias("prompt"))
 
 
