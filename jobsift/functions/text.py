@@ -106,4 +106,4 @@ def first_match(text: Column, groups: list[tuple[str, Iterable[str]]],
 
 def url_authority(url: Column | str) -> Column:
     """Text after ``://`` up to the first ``/``, ``?`` or ``#``."""
-    return F.regexp_extract(col_(url), r"^[^:]*://([^/?#]*)", 1)
+    return F.regexp_extract(col_(url), r"://([^/?#]*)", 1)

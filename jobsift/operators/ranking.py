@@ -40,7 +40,7 @@ def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataF
     # One row per partition of the sorted data: bounded by the partition count.
     ranked = ordered.join(F.broadcast(offsets),
                           F.col("_mid").bitwiseAND(F.lit(-(1 << 33))) == F.col("_pid"))
-    rank = (F.col("_off") + F.col("_mid") - F.col("_first") + 1).cast("int")
+    rank = (F.col("_off") + F.col("_mid") - F.col("_first") + 1)
     return ranked.withColumn(name, rank).drop("_mid", "_pid", "_first", "_off")
 
 
@@ -70,7 +70,7 @@ def scoring_candidates(offers: DataFrame, ruleset: rules.RuleSet, limit: int = 2
     stage = enrich.with_timestamps(rules.with_priority(
         rules.location_eligible(stage, ruleset), ruleset))
     priority = [F.col("topic_match").desc(), F.col("city_rank").asc(),
-                F.col("posted_epoch").desc(), F.col("lastmod_epoch").desc(),
+                F.col("posted_epoch").desc(), F.coalesce(epoch_micros("lastmod"), F.lit(0)).desc(),
                 epoch_micros("fetched_at").desc(), epoch_micros("created_at").desc()]
     order = priority + newest
     top = stage.orderBy(*order).limit(limit)
@@ -149,7 +149,7 @@ def ranked_showcase(offers: DataFrame, limit: int | None = None,
         if rank is not None:
             ranked = ranked.where(F.col("rank") == rank)
     else:
-        ranked = global_rank(s, score_order())
+        ranked = global_rank(s, score_order()).withColumn("rank", F.col("rank").cast("int"))
     return ranked.select(
         "rank", "url", "score", stars(F.col("score")).alias("stars"),
         F.concat(F.col("score").cast("string"), F.lit("/10")).alias("score_text"),
@@ -159,7 +159,8 @@ def ranked_showcase(offers: DataFrame, limit: int | None = None,
 
 def export_rows(offers: DataFrame) -> DataFrame:
     """Rows of the ranking export, ranked, with ``-`` for absent text."""
-    ranked = global_rank(scored(offers), score_order())
+    ranked = global_rank(scored(offers).drop("description", "stack"), score_order()).withColumn(
+        "rank", F.col("rank").cast("int"))
     return ranked.select(
         "rank", "score", *[text.or_dash(c).alias(c)
                            for c in ("title", "company", "location", "salary", "url")])

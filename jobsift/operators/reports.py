@@ -239,9 +239,10 @@ def summary_report(offers: DataFrame, k: int = 10) -> DataFrame:
         F.count("salary_avg").alias("with_salary"),
         F.count_if("is_remote").alias("remote"),
         F.sum("salary_avg").alias("salary_sum"))
-    totals = agg.where(F.col("section") == "totals").select(
-        "n", "with_salary", "remote",
-        (F.col("salary_sum") / F.col("with_salary")).alias("avg_salary"))
+    # An aggregate without keys, so that a table without offers still has its totals.
+    totals = agg.where(F.col("section") == "totals").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("n", "with_salary", "remote")],
+        F.try_divide(F.sum("salary_sum"), F.sum("with_salary")).alias("avg_salary"))
     avg_text = (F.when(F.col("avg_salary").isNull() | (F.col("avg_salary") == 0), F.lit("n/a"))
                  .otherwise(F.bround("avg_salary", 2).cast("decimal(38,2)").cast("string")))
 
@@ -256,9 +257,12 @@ def summary_report(offers: DataFrame, k: int = 10) -> DataFrame:
         row(4, "avg_salary", avg_text))).alias("r")
     ).select(F.lit("totals").alias("section"), "r.position", "r.label", "r.value")
     w = Window.partitionBy("section").orderBy(F.desc("n"), F.asc("label"))
-    ranked = (agg.where(F.col("section") != "totals")
-                 .withColumn("position", F.row_number().over(w).cast("int"))
-                 .where((F.col("section") == "modes") | (F.col("position") <= k))
+    # There are three work modes, all of them listed; other sections are cut to k while they are ranked.
+    place = F.row_number().over(w)
+    modes = agg.where(F.col("section") == "modes").withColumn("position", place)
+    longest = agg.where(~F.col("section").isin("totals", "modes")).withColumn("position", place).where(
+        F.col("position") <= k)
+    ranked = (modes.unionByName(longest).withColumn("position", F.col("position").cast("int"))
                  .select("section", "position", "label",
                          F.col("n").cast("string").alias("value")))
     return totals_long.unionByName(ranked)

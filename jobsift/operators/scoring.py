@@ -42,8 +42,9 @@ REPLY_SCHEMA = T.StructType([
 
 
 def profile_text(profile: DataFrame) -> Column:
-    """The CV text as a scalar subquery (the profile table holds one row)."""
-    return profile.orderBy("profile_id").limit(1).select("text").scalar()
+    """The CV text as a scalar subquery; a CV in several rows is joined in the order of their ids."""
+    parts = F.array_sort(F.collect_list(F.struct("profile_id", "text")))
+    return profile.agg(F.array_join(parts["text"], "\n\n")).scalar()
 
 
 def build_prompts(candidates: DataFrame, cv_text: Column,

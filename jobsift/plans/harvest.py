@@ -28,9 +28,8 @@ from jobsift.sources.tables import read_table
 
 RUN_ID = "harvest-2027-01-01"
 MIN_FIELDS = 3
-# Smallest drain round: each round is one Spark job with fixed scheduling
-# cost, so tiny rounds would cost more than the work they commit.
-MIN_DRAIN_BATCH = 5000
+# URLs in a drain round: what a crash repeats at most.
+DRAIN_BATCH = 50_000
 
 
 def page_archive_table(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,22 +114,20 @@ def plan_rounds(queue: DataFrame, archive: DataFrame, size: int) -> DataFrame:
     order = [F.col("added_at").asc_nulls_last(), F.col("url").asc()]
     ranked = ranking.global_rank(pending, order, "claim_rank")
     rounds = ranked.select("url", "lastmod", "lastmod_raw",
-                           F.ceil(F.col("claim_rank") / F.lit(size)).cast("int").alias("round"))
+                           F.ceil(F.col("claim_rank") / F.lit(size)).cast("long").alias("round"))
     return harvest.fetch_from_archive(rounds, archive)
 
 
 def drain_queue(queue: DataFrame, offers: DataFrame, archive: DataFrame, ruleset: r.RuleSet,
-                log: RunLog, now: dt.datetime = NOW, batch_size: int | None = None,
-                max_rounds: int = 8, min_batch: int = MIN_DRAIN_BATCH,
+                log: RunLog, now: dt.datetime = NOW, batch_size: int = DRAIN_BATCH,
                 stop_after: int | None = None, run_name: str = "drain") -> DataFrame:
     """Claim and harvest batches until no pending URL is left; returns the
     queue after the rounds committed so far (the final queue once all are).
 
-    Batches are ``batch_size`` URLs (default: enough for ``max_rounds``
-    rounds, at least ``min_batch``).  Step 0 of ``log`` stores the round of
+    Batches are ``batch_size`` URLs, and all of them are stamped ``now``, so
+    the batch size changes nothing that is stored in the queue.  Step 0 of ``log`` stores the round of
     every pending URL with its fetch (:func:`plan_rounds`, partitioned by
-    round).  Round ``k`` runs at ``now + k`` seconds as run
-    ``{run_name}-{k}``: it reads only its own partition, harvests it and
+    round).  Round ``k`` runs as ``{run_name}-{k}``: it reads only its own partition, harvests it and
     commits its outcomes.  The queue and offers are rewritten once, after the
     last round, from all outcomes, so the drain costs one pass over the
     tables however many rounds it has.  ``queue`` and ``offers`` are
@@ -140,15 +137,14 @@ def drain_queue(queue: DataFrame, offers: DataFrame, archive: DataFrame, ruleset
     """
     if log.last() is None:
         pending = queue.where(F.col("status") == "pending").count()
-        size = batch_size or max(min_batch, math.ceil(pending / max_rounds))
-        rounds = math.ceil(pending / size)
+        rounds = math.ceil(pending / batch_size)
         plan_path = log.path("plan", 0)
         # Hashing on (round, url) splits every round over the shuffle width,
         # so a round's parse runs on that many tasks without another shuffle.
-        plan = plan_rounds(queue, archive, size)
+        plan = plan_rounds(queue, archive, batch_size)
         (plan.repartition(spreading.parse_width(plan.sparkSession), "round", "url")
          .write.partitionBy("round").parquet(plan_path))
-        log.commit(0, {"plan": plan_path}, {"batch_size": size, "rounds": rounds})
+        log.commit(0, {"plan": plan_path}, {"batch_size": batch_size, "rounds": rounds})
     first = log.records()[0]
     rounds = int(first.params["rounds"])
     plan = log.spark.read.parquet(first.tables["plan"])
@@ -159,9 +155,8 @@ def drain_queue(queue: DataFrame, offers: DataFrame, archive: DataFrame, ruleset
             continue
         if stop_after is not None and ran >= stop_after:
             break
-        at = now + dt.timedelta(seconds=k)
         outcomes = harvest.harvest_outcomes(plan.where(F.col("round") == k).drop("round"),
-                                            ruleset, f"{run_name}-{k:05d}", F.lit(at),
+                                            ruleset, f"{run_name}-{k:05d}", F.lit(now),
                                             MIN_FIELDS, spread_input=False)
         out_path, _ = log.write(outcomes, "outcomes", k)
         log.commit(k, {"outcomes": out_path})
@@ -196,9 +191,12 @@ def drain_attempts(log: RunLog) -> DataFrame:
 def queue_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Harvest the whole queue, batch after batch, until nothing is pending;
     returns the final queue."""
-    return drain_queue(read_table(spark, tables_dir, "job_queue"),
-                       read_table(spark, tables_dir, "job_offers"),
-                       page_archive_table(spark, tables_dir), load_rules(spark, tables_dir),
+    queue = read_table(spark, tables_dir, "job_queue")
+    # Only pages of pending URLs are grouped and stored with the plan.
+    pages = extract.rows_for_urls(read_table(spark, tables_dir, "job_pages"),
+                                  queue.where(F.col("status") == "pending"))
+    return drain_queue(queue, read_table(spark, tables_dir, "job_offers"),
+                       extract.latest_pages(pages), load_rules(spark, tables_dir),
                        RunLog.fresh(spark, "queue_drain"))
 
 

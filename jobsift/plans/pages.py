@@ -21,10 +21,15 @@ def usable_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.latest_pages(_pages(spark, tables_dir))
 
 
-def candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def candidates(spark: SparkSession, tables_dir: str, known_site: bool | None = None) -> DataFrame:
     """Every candidate field of every URL's latest usable page (already
-    spread over the shuffle partitions by the per-URL aggregation)."""
-    return extract.dom_pass(usable_pages(spark, tables_dir), spread_input=False)
+    spread over the shuffle partitions by the per-URL aggregation).  With
+    ``known_site`` only pages on the known site layouts, or only others, are
+    read and parsed."""
+    pages = _pages(spark, tables_dir)
+    if known_site is not None:
+        pages = pages.where((extract.route("url") != extract.GENERIC) == F.lit(known_site))
+    return extract.dom_pass(extract.latest_pages(pages), spread_input=False)
 
 
 def route_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -66,14 +71,14 @@ def extract_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extract_generic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = candidates(spark, tables_dir).where(F.col("source") == extract.GENERIC)
+    c = candidates(spark, tables_dir, known_site=False)
     return c.select("url", F.col("gen_title").alias("title"),
                     F.col("gen_description").alias("description"))
 
 
 def extract_site_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Selector-based fields of pages on the two known site layouts."""
-    c = candidates(spark, tables_dir).where(F.col("source") != extract.GENERIC)
+    c = candidates(spark, tables_dir, known_site=True)
     return c.select("url", "source", *[F.col(f"dom_{f}").alias(f) for f in
                                        ("title", "company", "salary", "location", "description",
                                         "stack")])

@@ -142,3 +142,17 @@ def test_selectors_and_headings_override(spark):
                            sites=["justjoin", "rocketjobs", "acme"]).first()
     assert (got.source, got.dom_title, got.dom_company) == ("acme", "Data Engineer", "Acme")
     assert got.sections == "Budujemy potoki danych."
+
+
+def test_deeply_nested_page_keeps_its_fields(spark):
+    html = ('<meta property="og:title" content="Data Engineer"><h1>Data Engineer</h1>'
+            + "<p>" * 5000 + "<template>shown</template>" + "deep text")
+    df = spark.createDataFrame([("https://justjoin.example/deep", html)], "url string, html string")
+    row = extract.dom_pass(df).first()
+    assert (row.og_title, row.dom_title, row.parse_error) == ("Data Engineer", "Data Engineer", None)
+    assert row.gen_title == "Data Engineer"
+
+
+def test_authority_begins_after_the_first_scheme_separator(spark):
+    df = spark.createDataFrame([("view:https://justjoin.example/x",)], "url string")
+    assert df.select(extract.route("url")).first()[0] == "justjoin"
