@@ -178,7 +178,7 @@ def _label(texts: pa.Array, model: Model, penalty: float) -> pa.Array:
         votes = np.bincount(row * len(model.languages) + path, words.end[real] - words.start[real],
                             (j - i) * len(model.languages)).reshape(j - i, -1)
         new = np.flatnonzero(np.append(True, (np.diff(row) != 0) | (np.diff(path) != 0))[:len(row)])
-        ends = np.append(new[1:], len(row)) - 1
+        ends = np.append(new, len(row))[1:] - 1
         own = [[] for _ in range(j - i)]
         at = character[words.bounds[:-1]]
         for r, label, a, b in zip(row[new].tolist(), path[new].tolist(), character[words.start[real[new]]].tolist(),

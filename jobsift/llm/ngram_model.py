@@ -206,7 +206,7 @@ def _count_rare(sent: pa.Table, counts: pa.Table) -> pa.Table:
     found = np.where(c["keys"][at] == x["keys"], c["counts"][at], 0) if len(c["keys"]) else np.zeros(len(at))
     rows, row = np.unique(x["rows"], return_inverse=True)
     return pa.table({"row": rows, "n": np.bincount(row, found > 0, len(rows)).astype(np.int64),
-                     "logs": np.bincount(row, np.log10(found + 1.0), len(rows))})
+                     "logs": np.bincount(row, np.log10(found + 1.0), len(rows)).astype(np.float64)})
 
 
 def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text",
