@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from jobsift.operators.ranking import global_rank
+
 FETCH_FAILED = "http_fetch_failed"
 LOW_SCORE_PREFIX = "low_extraction_score"
 
@@ -59,55 +61,43 @@ def run_stats_of(attempts: DataFrame) -> DataFrame:
         F.max("attempted_at").alias("last_at"))
 
 
-# Attempts of one (run, host) are cut into chunks of this many microseconds
-# of attempt time.  Every row-level window sorts one chunk only, and chunks
-# are chained by a scan over one summary row per chunk, so a host that holds
-# a large share of a run never lands in a single task.
-STREAK_CHUNK_MICROS = 60 * 1_000_000
+# Attempts of one (run, host) are cut into chunks of at most this many rows, so
+# a host that holds a large share of a run never lands in a single task.
+STREAK_CHUNK_ROWS = 100_000
 
 
 def failure_streaks(attempts: DataFrame, threshold: int = 5,
-                    chunk_micros: int = STREAK_CHUNK_MICROS) -> DataFrame:
+                    chunk_rows: int = STREAK_CHUNK_ROWS) -> DataFrame:
     """Consecutive fetch failures per (run, host), in attempt order
     ``(attempted_at, attempt_id)``.
 
     A failure is an ``http_fetch_failed`` error; any other attempt fetched a
-    page and resets the count; attempts without a url are left out.  The
-    streak of a row is its position in the sequence minus the position of the
-    latest reset at or before it.  Positions are a distributed prefix scan:
-    rows are numbered inside time chunks, each chunk's offset is the running
-    sum of the counts of the chunks before it, and the latest reset before a
-    chunk is a running max over the chunk summaries.
+    page and resets the count; attempts without a url are left out.  All
+    attempts are numbered by a distributed rank in which each (run, host) is
+    one stretch.  A row's streak is its number minus that of the latest reset
+    of its stretch: looked up in its own chunk, else carried over from the
+    summaries of the chunks before it.
     """
     failed = F.coalesce(F.col("error") == FETCH_FAILED, F.lit(False))
-    group = F.to_json(F.struct("run_id", "host"))  # a non-null key, nulls kept apart
     rows = (dedupe(attempts, ["run_id", "url", "host", "attempted_at", "error"])
             .where(F.col("url").isNotNull())
-            .select("attempt_id", "run_id", "host", "attempted_at", failed.alias("_failed"),
-                    group.alias("_group"),
-                    # attempts without a time form the first chunk, as they sort first
-                    F.coalesce(F.floor(F.unix_micros("attempted_at") / F.lit(chunk_micros)),
-                               F.lit(-(1 << 62))).alias("_chunk")))
-    in_chunk = Window.partitionBy("_group", "_chunk").orderBy("attempted_at", "attempt_id")
-    rows = rows.withColumn("_rn", F.row_number().over(in_chunk))
-    rows = rows.withColumn("_reset", F.max(F.when(~F.col("_failed"), F.col("_rn"))).over(
-        in_chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    before = (Window.partitionBy("_group").orderBy("_chunk")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    chunks = (rows.groupBy("_group", "_chunk")
-              .agg(F.count(F.lit(1)).alias("_n"),
-                   F.max(F.when(~F.col("_failed"), F.col("_rn"))).alias("_last_reset"))
-              .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-              .withColumn("_prev_reset", F.max(F.col("_offset") + F.col("_last_reset"))
-                          .over(before))
-              .select("_group", "_chunk", "_offset", "_prev_reset"))
-    # Rows are already partitioned by the chunk key, so only the chunk
-    # summaries move for this join.
-    joined = rows.join(chunks, ["_group", "_chunk"])
-    position = F.col("_offset") + F.col("_rn")
-    reset = F.coalesce(F.col("_offset") + F.col("_reset"), F.col("_prev_reset"), F.lit(0))
-    streak = F.when(F.col("_failed"), position - reset).otherwise(F.lit(0)).cast("int")
-    return (joined.select("attempt_id", "run_id", "host", streak.alias("streak"))
+            .select("attempt_id", "run_id", "host", "attempted_at", failed.alias("_failed")))
+    rows = global_rank(rows, [F.col(c).asc() for c in
+                              ("run_id", "host", "attempted_at", "attempt_id")], "_at")
+    rows = rows.select("attempt_id", "run_id", "host", "_failed", "_at",
+                       F.to_json(F.struct("run_id", "host")).alias("_group"),  # nulls kept apart
+                       F.floor(F.col("_at") / F.lit(chunk_rows)).alias("_chunk"))
+    reset = F.max(F.when(~F.col("_failed"), F.col("_at")))
+    in_chunk = (Window.partitionBy("_group", "_chunk").orderBy("_at")
+                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    group = Window.partitionBy("_group")
+    before = group.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (rows.groupBy("_group", "_chunk").agg(reset.alias("_last"), F.min("_at").alias("_first"))
+              .select("_group", "_chunk", F.coalesce(F.max("_last").over(before),
+                                                     F.min("_first").over(group) - 1).alias("_carried")))
+    joined = rows.withColumn("_reset", reset.over(in_chunk)).join(chunks, ["_group", "_chunk"])
+    streak = F.when(F.col("_failed"), F.col("_at") - F.coalesce("_reset", "_carried")).otherwise(0)
+    return (joined.select("attempt_id", "run_id", "host", streak.cast("int").alias("streak"))
             .withColumn("tripped", F.col("streak") >= threshold))
 
 

@@ -53,6 +53,19 @@ def fetch_from_archive(batch: DataFrame, archive: DataFrame) -> DataFrame:
     return batch.join(pages, "url", "left")
 
 
+def in_claim_order(now, rank: str = "claim_rank") -> Column:
+    """The time logged for an attempt on an archived page: ``now`` for the first
+    claimed URL and a microsecond more for each after it, so that attempts
+    sort in the order in which they were claimed."""
+    return F.timestamp_micros(F.unix_micros(F.lit(now).cast("timestamp")) + F.col(rank) - 1)
+
+
+def batch_of(now, size: int) -> Column:
+    """The batch, from 1, of an attempt timed by :func:`in_claim_order`, with ``size`` URLs each."""
+    place = F.unix_micros("attempted_at") - F.unix_micros(F.lit(now).cast("timestamp"))
+    return F.floor(place / F.lit(size)) + 1
+
+
 def attempt_id(*cols: str) -> Column:
     """A stable 64-bit id of one attempt, so a re-run of the same batch logs
     copies (equal ids) instead of new attempts."""
@@ -113,6 +126,22 @@ def attempts_of(outcomes: DataFrame) -> DataFrame:
     return outcomes.select(*[f.name for f in schemas.ATTEMPTS.fields])
 
 
+def batch_summary(outcomes: DataFrame, offers: DataFrame, batch: Column) -> DataFrame:
+    """Per batch how its URLs ended, and how many offers are new or updated."""
+    known = offers.select("url", F.lit(True).alias("_known"))
+    rows = outcomes.select("url", "status", "error", "stored", batch.alias("batch")).join(
+        known, "url", "left")
+    failed, low = F.col("error") == FETCH_FAILED, F.col("error").startswith(LOW_SCORE)
+    return rows.groupBy("batch").agg(
+        F.count(F.lit(1)).alias("urls"), F.count_if(failed).alias("fetch_failed"),
+        F.count_if((F.col("status") == "error") & ~failed & ~low).alias("errors"),
+        F.count_if(low).alias("low_score"),
+        F.count_if(F.col("status") == "filtered").alias("filtered"),
+        F.count_if(F.col("status") == "done").alias("done"),
+        F.count_if(F.col("stored") & F.col("_known").isNull()).alias("new_offers"),
+        F.count_if(F.col("stored") & F.col("_known")).alias("updated_offers"))
+
+
 def latest_extractions(outcomes: DataFrame) -> DataFrame:
     """Per url the stored extraction of the latest fetch (``max_by`` on
     ``(fetched_at, attempt_id)``, partially aggregated before the shuffle)."""

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift import schemas
-from jobsift.operators import rules
+from jobsift.functions import text
+from jobsift.operators import ranking, rules
 
 QUEUE = schemas.QUEUE_COLUMNS
 STATUSES = ["pending", "processing", "done", "filtered", "error"]
@@ -62,9 +63,10 @@ def with_prefilter_reason(queue: DataFrame, ruleset: rules.RuleSet) -> DataFrame
                                                F.col("_url_reason"))).drop("_url_reason")
 
 
-def prefilter(queue: DataFrame, ruleset: rules.RuleSet) -> DataFrame:
-    """Apply the drop rules to pending rows with the URL as the only text."""
-    return _mark_filtered(with_prefilter_reason(queue, ruleset))
+def prefilter(queue: DataFrame, ruleset: rules.RuleSet, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Apply the drop rules to pending rows with the URL as the only text.
+    ``keep=("_reason",)`` leaves each row's new drop reason beside the queue columns."""
+    return _mark_filtered(with_prefilter_reason(queue, ruleset), keep)
 
 
 def prefilter_changes(queue: DataFrame, ruleset: rules.RuleSet) -> DataFrame:
@@ -79,18 +81,19 @@ def prefilter_changes(queue: DataFrame, ruleset: rules.RuleSet) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n")))
 
 
-def _mark_filtered(q: DataFrame) -> DataFrame:
+def _mark_filtered(q: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Rows with a ``_reason`` become ``filtered`` with that reason."""
     dropped = F.col("_reason").isNotNull()
     return q.withColumns({
         "status": F.when(dropped, F.lit("filtered")).otherwise(F.col("status")),
         "filter_reason": F.when(dropped, F.col("_reason")).otherwise(F.col("filter_reason")),
-    }).select(*QUEUE)
+    }).select(*QUEUE, *keep)
 
 
 def refilter(queue: DataFrame, offers: DataFrame, ruleset: rules.RuleSet,
-             statuses=("pending",)) -> DataFrame:
-    """Re-apply the drop rules to rows in ``statuses`` using stored offer details.
+             statuses=("pending",), keep: tuple[str, ...] = ()) -> DataFrame:
+    """Re-apply the drop rules to rows in ``statuses`` using stored offer details
+    (``keep`` as in :func:`prefilter`).
 
     Only those rows are joined to the offers (a left join on ``url``); every
     other row passes through without a shuffle.
@@ -104,13 +107,13 @@ def refilter(queue: DataFrame, offers: DataFrame, ruleset: rules.RuleSet,
     judged = rules.with_drop_reason(joined, ruleset, "_reason", url="url", title="o_title",
                                     company="o_company", location="o_location",
                                     description="o_description")
-    return _mark_filtered(judged).unionByName(rest)
+    return _mark_filtered(judged, keep).unionByName(rest, allowMissingColumns=True)
 
 
-def reset(queue: DataFrame) -> DataFrame:
+def reset(queue: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``processing`` -> ``pending`` (clearing ``processing_at``); ``error`` ->
     ``pending`` (clearing ``error`` and ``error_at``).  All branches read the
-    old status, so no row changes twice."""
+    old status, so no row changes twice.  Columns in ``keep`` stay beside the queue's."""
     s = F.col("status")
     was_processing, was_error = s == "processing", s == "error"
     return queue.withColumns({
@@ -118,7 +121,7 @@ def reset(queue: DataFrame) -> DataFrame:
         "processing_at": F.when(was_processing, F.lit(None)).otherwise(F.col("processing_at")),
         "error": F.when(was_error, F.lit(None)).otherwise(F.col("error")),
         "error_at": F.when(was_error, F.lit(None)).otherwise(F.col("error_at")),
-    }).select(*QUEUE)
+    }).select(*QUEUE, *keep)
 
 
 def claim_key() -> Column:
@@ -162,8 +165,6 @@ def claim_cutoff(queue: DataFrame, n: int, sample_keys: int = CLAIM_SAMPLE_KEYS,
     fraction = min(1.0, sample_keys / total)
     sample = sorted((tuple(r.k) for r in keys.sample(fraction=fraction, seed=seed).collect()),
                     key=_spark_struct_order)
-    if fraction == 1.0:  # the sample is every pending key
-        return sample[n - 1]
     pos = math.ceil(2 * n * fraction)
     candidates = None
     while pos < len(sample):
@@ -196,6 +197,27 @@ def claim(queue: DataFrame, n: int, now) -> tuple[DataFrame, DataFrame]:
     return batch, marked.select(*QUEUE)
 
 
+def host_fetch_plan(queue: DataFrame) -> DataFrame:
+    """Pending URLs in an order in which hosts take turns: ``url, host,
+    host_pending, host_turn, claim_order``.
+
+    The ``k``-th URL of every host comes before any host's next one.  Both
+    numberings are distributed ranks, so a host with most of the queue is
+    spread over tasks like any other rows.
+    """
+    by_age = [F.col("added_at").asc_nulls_last(), F.col("url").asc()]
+    pending = queue.where(F.col("status") == "pending").select(
+        "url", "added_at", F.lower(text.url_authority("url")).alias("host"))
+    placed = ranking.global_rank(pending, [F.col("host").asc(), *by_age], "_place")
+    hosts = placed.groupBy("host").agg(F.count(F.lit(1)).alias("host_pending"),
+                                       F.min("_place").alias("_first"))
+    turns = placed.join(hosts, "host").select(
+        "url", "added_at", "host", "host_pending",
+        (F.col("_place") - F.col("_first") + 1).alias("host_turn"))
+    return ranking.global_rank(turns, [F.col("host_turn").asc(), *by_age], "claim_order").select(
+        "url", "host", "host_pending", "host_turn", "claim_order")
+
+
 def latest_attempts(attempts: DataFrame) -> DataFrame:
     """Per url the latest attempt by ``(attempted_at, attempt_id)``.  Repeated
     identical rows collapse naturally; ``max_by`` pre-aggregates map-side, so
@@ -230,6 +252,24 @@ def apply_outcomes(queue: DataFrame, attempts: DataFrame, only_newer: bool = Fal
     }).select(*QUEUE)
 
 
+def sync_states(offers: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per offer ``url, state, lastmod``: ``gone`` if no sitemap entry lists it,
+    ``changed`` if its listed lastmod is later than the fetch, else ``current``."""
+    listed = entries.select("url", "lastmod", F.lit(True).alias("_listed"))
+    state = (F.when(F.col("_listed").isNull(), "gone")
+             .when(F.col("lastmod") > F.col("fetched_at"), "changed").otherwise("current"))
+    return offers.select("url", "fetched_at").join(listed, "url", "left").select(
+        "url", state.alias("state"), "lastmod")
+
+
+def requeue(queue: DataFrame, urls: DataFrame) -> DataFrame:
+    """Finished rows (``done`` or ``filtered``) of the listed URLs become ``pending``."""
+    again = urls.select("url", F.lit(True).alias("_again")).distinct()
+    finished = F.col("_again") & F.col("status").isin("done", "filtered")
+    return queue.join(again, "url", "left").withColumn(
+        "status", F.when(finished, "pending").otherwise(F.col("status"))).select(*QUEUE)
+
+
 def status_counts(queue: DataFrame, offers: DataFrame) -> DataFrame:
     """Queue size, rows per status and scored offers in one row.  The offer
     count is a scalar subquery, so the two tables are never joined."""

@@ -78,9 +78,13 @@ def scoring_candidates(offers: DataFrame, ruleset: rules.RuleSet, limit: int = 2
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def waiting_offers(offers: DataFrame, ruleset: rules.RuleSet) -> DataFrame:
+    """Unscored, unskipped offers in a place or mode that suits the candidate."""
+    return rules.location_eligible(unscored_unskipped(offers), ruleset)
+
+
 def candidate_count(offers: DataFrame, ruleset: rules.RuleSet) -> DataFrame:
-    return (rules.location_eligible(unscored_unskipped(offers), ruleset)
-            .agg(F.count(F.lit(1)).alias("n")))
+    return waiting_offers(offers, ruleset).agg(F.count(F.lit(1)).alias("n"))
 
 
 def review_cards(candidates: DataFrame) -> DataFrame:

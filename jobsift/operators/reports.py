@@ -10,7 +10,7 @@ sort), or a ranked window with a group limit.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift.functions import dates, labels, salary, text
@@ -266,3 +266,23 @@ def summary_report(offers: DataFrame, k: int = 10) -> DataFrame:
                  .select("section", "position", "label",
                          F.col("n").cast("string").alias("value")))
     return totals_long.unionByName(ranked)
+
+
+def skill_gaps(offers: DataFrame) -> DataFrame:
+    """Per skill that scored offers miss in the CV: how many miss it, their mean
+    score, and how many offers list it in their stack.  Skills are compared
+    stripped and in lower case, and count once per offer."""
+    def skills(items: str, missing: bool) -> Column:
+        named = F.transform(items, lambda s: F.lower(text.strip(s)))
+        return F.transform(F.array_distinct(F.filter(named, lambda s: s != "")),
+                           lambda s: F.struct(s.alias("skill"), F.lit(missing).alias("missing")))
+
+    score = F.col("matching_score.score")
+    gaps = F.when(score.isNotNull(), skills("matching_score.missing_skills", True))
+    none = F.array().cast("array<struct<skill:string,missing:boolean>>")
+    rows = offers.select(score.alias("score"), F.explode(F.concat(
+        F.coalesce(gaps, none), F.coalesce(skills("stack", False), none))).alias("s"))
+    return rows.groupBy("s.skill").agg(
+        F.count_if("s.missing").alias("missing_in"),
+        F.avg(F.when(F.col("s.missing"), F.col("score"))).alias("avg_score"),
+        F.count_if(~F.col("s.missing")).alias("listed_in")).where("missing_in > 0")

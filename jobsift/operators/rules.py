@@ -36,6 +36,10 @@ class RuleSet:
     def words(self, name: str) -> list[str]:
         return self.lists.get(name, [])
 
+    def reasons(self) -> list[str]:
+        """Every drop reason, in the order in which they are checked."""
+        return [*(name for name, _ in self.drop_rules), OUTSIDE_AREA_REASON]
+
     def groups(self, names: list[tuple[str, str]],
                defaults: list[tuple[str, list[str]]]) -> list[tuple[str, list[str]]]:
         """``(label, words)`` groups from the lists named per label, in the

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 import time
 from collections.abc import Callable, Iterator
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobsift import schemas
+from jobsift.operators.ranking import global_rank
+from jobsift.sinks.runlog import RunLog
 
 # Filled with title, company, stack, description and CV, in this order.
 PROMPT_TEMPLATE = """\
@@ -197,10 +200,11 @@ def parse_replies(replies: DataFrame, model: str, now) -> DataFrame:
     scored_at, replied_at)``; duplicates of a URL all stay.
 
     Parsing follows Python's JSON rules exactly (strict, no trailing text), so
-    it runs as an Arrow-batched pandas UDF over the reply column only.
+    it runs as an Arrow-batched pandas UDF over the reply column only.  It is
+    declared nondeterministic so that the filter below does not parse again.
     """
     parsed = replies.select("url", "replied_at",
-                            F.when(F.col("reply").isNotNull(), _parse_replies("reply")).alias("p"))
+                            _parse_replies.asNondeterministic()("reply").alias("p"))
     return (parsed.where(F.col("p.score").isNotNull())
                   .select("url", "p.score", "p.justification", "p.missing_skills",
                           F.lit(model).alias("model"), F.lit(now).cast("timestamp").alias("scored_at"),
@@ -261,58 +265,76 @@ ModelFn = Callable[[str], str]
 REPLIES_SCHEMA = "url string, reply string, model_error string, replied_at timestamp"
 
 
+# Seconds to wait, as a quota error names them ("retry in 12.5s", "Retry-After: 30").
+RETRY_AFTER = re.compile(r"retry\D{0,40}(\d+(?:\.\d+)?)", re.IGNORECASE)
+CALL_PAUSE_S = 3.0
+QUOTA_PAUSE_S = 60.0
+
+
+def pause_after(error: str | None, pause_s: float = CALL_PAUSE_S) -> float:
+    """Seconds to wait after a call: ``pause_s``, or what a quota error asks for."""
+    if error is None or reply_category(None, error) != "quota_error":
+        return pause_s
+    named = RETRY_AFTER.search(error)
+    return max(pause_s, float(named[1]) if named else QUOTA_PAUSE_S)
+
+
 def call_model(prompts: DataFrame, model_factory: Callable[[], ModelFn],
-               partitions: int = 1, min_interval_s: float = 0.0) -> DataFrame:
+               partitions: int = 1, pause_s: float = CALL_PAUSE_S) -> DataFrame:
     """One model call per prompt, paced, as ``(url, reply, model_error, replied_at)``.
 
     ``repartition(partitions)`` bounds the number of concurrent clients; each
-    partition builds one client and waits ``min_interval_s`` between calls, so
-    the overall rate is at most ``partitions / min_interval_s`` calls per
-    second.  A failing call leaves ``reply`` null and records the error.
-    Replies should be written once (see the scoring job) because re-running
-    the plan repeats paid calls.
+    partition builds one client and waits after every call
+    (:func:`pause_after`).  A failing call leaves ``reply`` null and records
+    the error.  The result has side effects: :func:`send_prompts` stores it
+    before anything reads it.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = model_factory()
-        last = 0.0
         for pdf in batches:
             out = []
             for url, prompt in zip(pdf["url"], pdf["prompt"]):
-                wait = last + min_interval_s - time.monotonic()
-                if wait > 0:
-                    time.sleep(wait)
-                last = time.monotonic()
+                reply = error = None
                 try:
-                    out.append((url, model(prompt), None))
+                    reply = model(prompt)
                 except Exception as exc:  # the row stays unscored; the error is kept
-                    out.append((url, None, f"{type(exc).__name__}: {exc}"))
-            yield pd.DataFrame({"url": [o[0] for o in out], "reply": [o[1] for o in out],
-                                "model_error": [o[2] for o in out],
-                                "replied_at": pd.Timestamp.now(tz="UTC").tz_localize(None)})
+                    error = f"{type(exc).__name__}: {exc}"
+                out.append((url, reply, error, pd.Timestamp.now(tz="UTC").tz_localize(None)))
+                time.sleep(pause_after(error, pause_s))
+            yield pd.DataFrame(out, columns=["url", "reply", "model_error", "replied_at"])
     return prompts.repartition(partitions).mapInPandas(run, REPLIES_SCHEMA)
 
 
-class OverlapModel:
-    """Offline baseline scorer used when no model client is configured.
+def send_prompts(prompts: DataFrame, model_factory: Callable[[], ModelFn], log: RunLog,
+                 partitions: int = 1, pause_s: float = CALL_PAUSE_S, calls: int = 100) -> DataFrame:
+    """Send every prompt and return the stored replies.
 
-    It reads the CV and offer sections of a prompt and scores the share of the
-    offer's stack items that the CV mentions (1-10), listing the others as
-    missing skills.  It gives reproducible replies for pipelines and tests; a
-    real deployment passes a client for a hosted language model instead.
+    ``calls`` prompts are sent and their replies stored at a time, so a run
+    that stops repeats at most those; called again with its ``log`` it goes
+    on with the prompts stored there.
     """
-
-    def __call__(self, prompt: str) -> str:
-        cv, _, offer = prompt.partition("\n\nOFFER:\n")
-        cv_low = cv.lower()
-        stack_line = next((ln for ln in offer.splitlines() if ln.startswith("Stack: ")), "Stack: ")
-        items = [s.strip() for s in stack_line[len("Stack: "):].split(",") if s.strip()]
-        hits = [s for s in items if s.lower() in cv_low]
-        missing = [s for s in items if s.lower() not in cv_low]
-        score = 1 + round(9 * len(hits) / len(items)) if items else 1
-        return json.dumps({"score": score,
-                           "justification": f"{len(hits)} of {len(items)} stack items appear in the CV",
-                           "missing_skills": missing}, ensure_ascii=False)
-
-
-def overlap_model_factory() -> ModelFn:
-    return OverlapModel()
+    if log.last() is None:
+        numbered = global_rank(prompts.select("url", "prompt"), [F.col("url").asc()], "_n")
+        path, stored = log.write(numbered.select("url", "prompt", F.floor(
+            (F.col("_n") - 1) / F.lit(calls)).alias("part")), "prompts", 0)
+        parts = stored.agg(F.max("part")).first()[0]
+        log.commit(0, {"prompts": path}, {"parts": 0 if parts is None else parts + 1})
+    first, done = log.records()[0], log.committed_steps()
+    stored = log.read(first.tables["prompts"])
+    for part in range(int(first.params["parts"])):
+        if part + 1 not in done:
+            replies = call_model(stored.where(F.col("part") == part), model_factory, partitions, pause_s)
+            path, _ = log.write(replies, "replies", part + 1)
+            log.commit(part + 1, {"replies": path})
+    return log.union_of("replies", REPLIES_SCHEMA)
+
+
+def resume_states(waiting: DataFrame, replies: DataFrame, winners: DataFrame) -> DataFrame:
+    """Per waiting offer what its stored replies are worth: ``url, state,
+    calls, new_score``.  ``reused`` has a usable reply (the one in
+    ``winners``), ``retry`` has none that is usable, ``new`` has none."""
+    calls = replies.groupBy("url").agg(F.count(F.lit(1)).alias("calls"))
+    state = (F.when(F.col("new_score").isNotNull(), "reused")
+             .when(F.col("calls").isNotNull(), "retry").otherwise("new"))
+    return waiting.select("url").join(calls, "url", "left").join(winners, "url", "left").select(
+        "url", state.alias("state"), F.coalesce("calls", F.lit(0)).alias("calls"), "new_score")

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift import schemas
@@ -32,6 +32,11 @@ MIN_FIELDS = 3
 DRAIN_BATCH = 50_000
 
 
+def claim_order() -> list[Column]:
+    """Pending URLs are claimed by age, then url."""
+    return [F.col("added_at").asc_nulls_last(), F.col("url").asc()]
+
+
 def page_archive_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest usable fetch of every URL (the offline fetcher's store)."""
     return extract.latest_pages(read_table(spark, tables_dir, "job_pages"))
@@ -56,7 +61,7 @@ def live_fetch(fetcher_factory, min_interval_s: float = 0.0, slots_per_host: int
                                       min_interval_s=min_interval_s,
                                       slots_per_host=slots_per_host)
         _, pages = log.write(pages, "fetched", step)
-        return batch.join(pages, "url", "left")
+        return batch.join(pages, "url", "left").withColumn("attempted_at", F.col("fetched_at"))
     return fetch
 
 
@@ -69,8 +74,11 @@ def run_batch(queue: DataFrame, offers: DataFrame, fetch, ruleset: r.RuleSet,
     tables derive from that file, not from a re-parse.
     """
     batch, claimed_queue = q.claim(queue, n, now)
-    fetched = fetch(batch.select("url", "lastmod", "lastmod_raw"), log, step)
-    outcomes = harvest.harvest_outcomes(fetched, ruleset, run_id, F.lit(now), MIN_FIELDS)
+    batch = ranking.global_rank(batch.select("url", "added_at", "lastmod", "lastmod_raw"),
+                                claim_order(), "claim_rank")
+    fetched = fetch(batch.select("url", "lastmod", "lastmod_raw",
+                                 harvest.in_claim_order(now).alias("attempted_at")), log, step)
+    outcomes = harvest.harvest_outcomes(fetched, ruleset, run_id, F.col("attempted_at"), MIN_FIELDS)
     out_path, outcomes = log.write(outcomes, "outcomes", step)
     attempts = harvest.attempts_of(outcomes)
     att_path, attempts = log.write(attempts, "attempts", step)
@@ -111,9 +119,8 @@ def plan_rounds(queue: DataFrame, archive: DataFrame, size: int) -> DataFrame:
     """
     pending = queue.where(F.col("status") == "pending").select("url", "added_at", "lastmod",
                                                                "lastmod_raw")
-    order = [F.col("added_at").asc_nulls_last(), F.col("url").asc()]
-    ranked = ranking.global_rank(pending, order, "claim_rank")
-    rounds = ranked.select("url", "lastmod", "lastmod_raw",
+    ranked = ranking.global_rank(pending, claim_order(), "claim_rank")
+    rounds = ranked.select("url", "lastmod", "lastmod_raw", "claim_rank",
                            F.ceil(F.col("claim_rank") / F.lit(size)).cast("long").alias("round"))
     return harvest.fetch_from_archive(rounds, archive)
 
@@ -124,9 +131,9 @@ def drain_queue(queue: DataFrame, offers: DataFrame, archive: DataFrame, ruleset
     """Claim and harvest batches until no pending URL is left; returns the
     queue after the rounds committed so far (the final queue once all are).
 
-    Batches are ``batch_size`` URLs, and all of them are stamped ``now``, so
-    the batch size changes nothing that is stored in the queue.  Step 0 of ``log`` stores the round of
-    every pending URL with its fetch (:func:`plan_rounds`, partitioned by
+    Batches are ``batch_size`` URLs.  Attempts are timed from ``now`` by their
+    place in the whole claim order, so the batch size changes nothing that is
+    stored in the queue.  Step 0 of ``log`` stores the round of every pending URL with its fetch (:func:`plan_rounds`, partitioned by
     round).  Round ``k`` runs as ``{run_name}-{k}``: it reads only its own partition, harvests it and
     commits its outcomes.  The queue and offers are rewritten once, after the
     last round, from all outcomes, so the drain costs one pass over the
@@ -156,8 +163,8 @@ def drain_queue(queue: DataFrame, offers: DataFrame, archive: DataFrame, ruleset
         if stop_after is not None and ran >= stop_after:
             break
         outcomes = harvest.harvest_outcomes(plan.where(F.col("round") == k).drop("round"),
-                                            ruleset, f"{run_name}-{k:05d}", F.lit(now),
-                                            MIN_FIELDS, spread_input=False)
+                                            ruleset, f"{run_name}-{k:05d}",
+                                            harvest.in_claim_order(now), MIN_FIELDS, spread_input=False)
         out_path, _ = log.write(outcomes, "outcomes", k)
         log.commit(k, {"outcomes": out_path})
         ran += 1
@@ -188,16 +195,29 @@ def drain_attempts(log: RunLog) -> DataFrame:
     return harvest.attempts_of(log.union_of("outcomes", None))
 
 
-def queue_drain(spark: SparkSession, tables_dir: str) -> DataFrame:
+def queue_drain(spark: SparkSession, tables_dir: str, log: RunLog | None = None) -> DataFrame:
     """Harvest the whole queue, batch after batch, until nothing is pending;
-    returns the final queue."""
+    returns the final queue.  With the ``log`` of a stopped drain it goes on there."""
     queue = read_table(spark, tables_dir, "job_queue")
     # Only pages of pending URLs are grouped and stored with the plan.
     pages = extract.rows_for_urls(read_table(spark, tables_dir, "job_pages"),
                                   queue.where(F.col("status") == "pending"))
     return drain_queue(queue, read_table(spark, tables_dir, "job_offers"),
                        extract.latest_pages(pages), load_rules(spark, tables_dir),
-                       RunLog.fresh(spark, "queue_drain"))
+                       log or RunLog.fresh(spark, "queue_drain"))
+
+
+def harvest_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Harvest the whole queue and report, per thousand URLs claimed, how they
+    ended and how many offers are new."""
+    log = RunLog.fresh(spark, "harvest_batch_summary")
+    queue_drain(spark, tables_dir, log)
+    outcomes = log.union_of("outcomes", None)
+    if outcomes is None:        # nothing was pending
+        outcomes = spark.createDataFrame([], "url string, status string, error string, "
+                                             "stored boolean, attempted_at timestamp")
+    return harvest.batch_summary(outcomes, read_table(spark, tables_dir, "job_offers"),
+                                 harvest.batch_of(NOW, BATCH_SIZE))
 
 
 def refresh_incomplete_offers(spark: SparkSession, tables_dir: str,

@@ -116,6 +116,11 @@ def market_summary_report(spark: SparkSession, tables_dir: str,
                                   schema="section string, position int, label string, value string")
 
 
+def skill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which skills scored offers miss most often in the CV."""
+    return reports.skill_gaps(_offers(spark, tables_dir))
+
+
 # --- DuckDB statements of the same reports ---------------------------------
 
 # Whitespace as Python sees it, for DuckDB's RE2 engine.

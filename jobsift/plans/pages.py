@@ -105,6 +105,11 @@ def resolve_offer_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.resolve(candidates(spark, tables_dir))
 
 
+def offer_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offer fields of every fetch of every URL, to see what a site change broke."""
+    return extract.offer_history(_pages(spark, tables_dir))
+
+
 # --- DuckDB statements ------------------------------------------------------
 
 _LATEST = """(SELECT url, arg_max(html, struct_pack(fetched_at, html)) AS html,
@@ -113,7 +118,7 @@ _LATEST = """(SELECT url, arg_max(html, struct_pack(fetched_at, html)) AS html,
 
 ROUTE_PAGES_SQL = """
 WITH u AS (SELECT DISTINCT url FROM job_pages),
-a AS (SELECT url, regexp_extract(url, '^[^:]*://([^/?#]*)', 1) AS host FROM u)
+a AS (SELECT url, regexp_extract(url, '://([^/?#]*)', 1) AS host FROM u)
 SELECT url, host, CASE WHEN contains(host, 'justjoin') THEN 'justjoin'
                        WHEN contains(host, 'rocketjobs') THEN 'rocketjobs'
                        ELSE 'unknown' END AS source

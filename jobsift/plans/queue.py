@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.operators import queue as q
@@ -47,38 +47,39 @@ def sitemap_index_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def queue_prefilter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """URL-only keyword pre-filter of pending rows; reports counts per reason."""
-    queue = _queue(spark, tables_dir)
     ruleset = load_rules(spark, tables_dir)
-    snap = files.snapshot(q.prefilter(queue, ruleset), "job_queue")
-    changes = q.prefilter_changes(queue, ruleset).where(F.col("old_status") == "pending")
-    files.write_counts(spark, "queue_prefilter", {
-        str(r.filter_reason if r.new_status == "filtered" else "kept"): int(r.n)
-        for r in changes.collect()})
-    return snap
+    return _store_counted("queue_prefilter",
+                          q.prefilter(_queue(spark, tables_dir), ruleset, keep=("_reason",)),
+                          {**{reason: F.col("_reason") == reason for reason in ruleset.reasons()},
+                           "kept": F.col("status") == "pending"})
 
 
 def queue_refilter(spark: SparkSession, tables_dir: str, statuses=("pending",)) -> DataFrame:
     """Re-apply the drop rules to pending rows using stored offer details."""
     queue = _queue(spark, tables_dir)
     offers = read_table(spark, tables_dir, "job_offers")
-    new_queue = q.refilter(queue, offers, load_rules(spark, tables_dir), statuses)
-    snap = files.snapshot(new_queue, "job_queue")
-    _report_changes(spark, "queue_refilter", queue, snap)
+    judged = q.refilter(queue, offers, load_rules(spark, tables_dir), statuses, keep=("_reason",))
+    dropped = F.col("_reason").isNotNull()
+    return _store_counted("queue_refilter", judged, {
+        "filtered": dropped, "kept": ~dropped & F.col("status").isin(list(statuses))})
+
+
+def _store_counted(name: str, changed: DataFrame, counts: dict[str, Column]) -> DataFrame:
+    """Write the next queue snapshot and report how many of its rows meet each
+    condition, counted while they are written."""
+    seen = Observation(name)
+    counted = changed.observe(seen, *[F.count(F.when(c, 1)).alias(k) for k, c in counts.items()])
+    snap = files.snapshot(counted.select(*q.QUEUE), "job_queue")
+    found = seen.get
+    files.write_counts(snap.sparkSession, name, {k: found.get(k) or 0 for k in counts})
     return snap
 
 
-def _report_changes(spark: SparkSession, name: str, before: DataFrame, after: DataFrame) -> None:
-    """Record how many rows a step moved between statuses (``old->new``)."""
-    moved = q.change_counts(before, after).where(~F.col("old").eqNullSafe(F.col("new")))
-    files.write_counts(spark, name, {f"{r.old}->{r.new}": int(r.n) for r in moved.collect()})
-
-
 def queue_reset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Return stuck processing rows and error rows to pending."""
-    queue = _queue(spark, tables_dir)
-    snap = files.snapshot(q.reset(queue), "job_queue")
-    _report_changes(spark, "queue_reset", queue, snap)
-    return snap
+    queue = _queue(spark, tables_dir).withColumn("_was", F.col("status"))
+    return _store_counted("queue_reset", q.reset(queue, keep=("_was",)), {
+        was: F.col("_was") == was for was in ("processing", "error")})
 
 
 def next_batch(spark: SparkSession, tables_dir: str, n: int = BATCH_SIZE) -> DataFrame:
@@ -88,6 +89,23 @@ def next_batch(spark: SparkSession, tables_dir: str, n: int = BATCH_SIZE) -> Dat
     return snap.join(batch.select("url"), "url", "left_semi")
 
 
+def host_fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pending URLs in an order that spreads a live fetcher's load over hosts."""
+    return q.host_fetch_plan(_queue(spark, tables_dir))
+
+
+def sync_offers_with_sitemaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which stored offers the sitemaps dropped or report as changed; changed
+    ones go back to the queue (next snapshot), damaged files are listed."""
+    states = files.snapshot(q.sync_states(read_table(spark, tables_dir, "job_offers"),
+                                          import_entries(spark, tables_dir)), "offer_states")
+    files.snapshot(q.requeue(_queue(spark, tables_dir), states.where(F.col("state") == "changed")),
+                   "job_queue")
+    files.snapshot(sitemaps.damaged_files(read_table(spark, tables_dir, "sitemap_files")),
+                   "reports/damaged_sitemaps")
+    return states
+
+
 def apply_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each URL's latest harvest outcome back into the queue."""
     new_queue = q.apply_outcomes(_queue(spark, tables_dir),
@@ -154,6 +172,18 @@ SELECT url, source, 'processing' AS status, added_at, last_seen, lastmod, lastmo
 FROM job_queue WHERE status = 'pending'
 ORDER BY added_at ASC NULLS LAST, url LIMIT 1000"""
 
+HOST_FETCH_PLAN_SQL = """
+WITH hosts AS (
+  SELECT url, added_at, lower(regexp_extract(url, '://([^/?#]*)', 1)) AS host
+  FROM job_queue WHERE status = 'pending'),
+turns AS (
+  SELECT *, count(*) OVER (PARTITION BY host) AS host_pending,
+         row_number() OVER (PARTITION BY host ORDER BY added_at ASC NULLS LAST, url) AS host_turn
+  FROM hosts)
+SELECT url, host, host_pending, host_turn,
+       row_number() OVER (ORDER BY host_turn, added_at ASC NULLS LAST, url) AS claim_order
+FROM turns"""
+
 APPLY_OUTCOMES_SQL = """
 WITH a AS (
   SELECT url, arg_max(struct_pack(attempted_at, status, filter_reason, error),

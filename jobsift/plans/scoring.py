@@ -7,9 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.operators import scoring
+from jobsift.operators import ranking, scoring
 from jobsift.plans.ranking import shortlist
+from jobsift.plans.rules import load_rules
 from jobsift.sinks import files
+from jobsift.sinks.runlog import RunLog
 from jobsift.sources.tables import read_table
 
 # Fixed clock and model label of the scoring jobs, so reruns give equal tables.
@@ -64,15 +66,38 @@ def invalidate_scores(spark: SparkSession, tables_dir: str,
     return snap.select("url", F.col("matching_score.score").alias("score"))
 
 
-def score_offers_with_model(spark: SparkSession, tables_dir: str, model_factory=None,
-                            partitions: int = 1, min_interval_s: float = 0.0) -> DataFrame:
-    """Send each shortlisted prompt to the model and store the raw replies.
+def score_offers_with_model(spark: SparkSession, tables_dir: str, model_factory,
+                            log: RunLog | None = None, partitions: int = 1,
+                            pause_s: float = scoring.CALL_PAUSE_S) -> DataFrame:
+    """Send each shortlisted prompt to the model and return the stored replies.
 
-    ``model_factory`` builds one client per partition (default: the offline
-    overlap scorer).  The replies are written once and returned as read back,
-    so later steps never repeat the calls.
+    ``model_factory`` builds one client (a callable from prompt to reply) per
+    partition.  With the ``log`` of a stopped run, only prompts without a
+    stored reply are sent.
     """
-    prompts = build_prompts(spark, tables_dir)
-    replies = scoring.call_model(prompts, model_factory or scoring.overlap_model_factory,
-                                 partitions=partitions, min_interval_s=min_interval_s)
-    return files.snapshot(replies, "model_replies")
+    return scoring.send_prompts(build_prompts(spark, tables_dir), model_factory,
+                                log or RunLog.fresh(spark, "model_replies"), partitions, pause_s)
+
+
+def resume_scoring(spark: SparkSession, tables_dir: str, model_factory=None, partitions: int = 1,
+                   pause_s: float = scoring.CALL_PAUSE_S) -> DataFrame:
+    """Score every waiting offer from stored replies, and ask the model only
+    about the others.
+
+    Stores the reused scores in the next offers snapshot and the prompts still
+    to be sent; with a ``model_factory`` it also sends them and stores the
+    replies.  Returns what each waiting offer had before these calls.
+    """
+    offers = read_table(spark, tables_dir, "job_offers")
+    replies = read_table(spark, tables_dir, "model_replies")
+    waiting = ranking.waiting_offers(offers, load_rules(spark, tables_dir))
+    winners = scoring.latest_scores(scoring.parse_replies(replies, MODEL_NAME, SCORED_AT))
+    states = files.snapshot(scoring.resume_states(waiting, replies, winners), "scoring_states")
+    files.snapshot(scoring.merge_scores(offers, states.select("url", "new_score")), "job_offers")
+    unscored = offers.join(states.where(F.col("state") != "reused"), "url", "left_semi")
+    cv = scoring.profile_text(read_table(spark, tables_dir, "cv_profile"))
+    prompts = files.snapshot(scoring.build_prompts(unscored, cv), "prompts")
+    if model_factory is not None:
+        scoring.send_prompts(prompts, model_factory, RunLog.fresh(spark, "model_replies"),
+                             partitions, pause_s)
+    return states.select("url", "state", "calls", F.col("new_score.score").alias("score"))

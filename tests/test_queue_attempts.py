@@ -200,7 +200,7 @@ def test_failure_streak_example(spark):
 
 
 def test_failure_streaks_across_chunks(spark):
-    """Streaks computed with tiny time chunks equal a sequential count."""
+    """Streaks computed with tiny chunks equal a sequential count."""
     t = dt.datetime(2026, 1, 1)
     seq = ("f" * 7 + "s" + "f" * 3 + "ss" + "f" * 9 + "s" + "f" * 2)
     rows = [(i, "r1" if i % 5 else None, f"u{i}", "h", t + dt.timedelta(seconds=i), "fail",
@@ -212,9 +212,9 @@ def test_failure_streaks_across_chunks(spark):
         key = "r1" if i % 5 else None
         runs[key] = runs.get(key, 0) + 1 if c == "f" else 0
         want[i] = runs[key]
-    for chunk in (1_000_000, 3_000_000, 60_000_000):
+    for chunk in (1, 3, 100):
         got = {r.attempt_id: r.streak
-               for r in attempt_ops.failure_streaks(df, chunk_micros=chunk).collect()}
+               for r in attempt_ops.failure_streaks(df, chunk_rows=chunk).collect()}
         assert got == want, chunk
 
 

@@ -186,11 +186,11 @@ def test_model_call_records_failures(spark):
     def factory():
         def model(prompt):
             if prompt == "boom":
-                raise RuntimeError("quota")
+                raise RuntimeError("quota exceeded, retry in 0.1s")
             return '{"score": 3}'
         return model
 
-    got = {r.url: r for r in scoring.call_model(prompts, factory, partitions=2).collect()}
+    got = {r.url: r for r in scoring.call_model(prompts, factory, partitions=2, pause_s=0).collect()}
     assert got["a"].reply == '{"score": 3}' and got["a"].model_error is None
     assert got["b"].reply is None and "quota" in got["b"].model_error
     assert F is not None
