@@ -144,11 +144,13 @@ def batch_summary(outcomes: DataFrame, offers: DataFrame, batch: Column) -> Data
 
 def latest_extractions(outcomes: DataFrame) -> DataFrame:
     """Per url the stored extraction of the latest fetch (``max_by`` on
-    ``(fetched_at, attempt_id)``, partially aggregated before the shuffle)."""
+    ``(fetched_at, attempt_id)``, partially aggregated before the shuffle).
+    Other fetches have no place in that order; a filter before the aggregate would
+    copy the whole extraction into its condition."""
     rec = F.struct(*OFFER_FIELDS, "lastmod", "lastmod_raw", "fetched_at", "attempted_at")
-    return (outcomes.where(F.col("stored"))
-            .groupBy("url")
-            .agg(F.max_by(rec, F.struct("fetched_at", "attempt_id")).alias("e"))
+    place = F.when(F.col("stored"), F.struct("fetched_at", "attempt_id"))
+    return (outcomes.groupBy("url").agg(F.max_by(rec, place).alias("e"))
+            .where(F.col("e").isNotNull())
             .select("url", "e.*"))
 
 
