@@ -7,17 +7,19 @@ stored.  Rare levels are rare, and a wrong answer is more likely to be small tha
 large.  The filter has one segment for each bucket of pairs, built where the pair's
 counts meet, and is broadcast; its size is bounded by ``max_filter_bytes``.
 
-Single words have exact counts.  The most frequent ones are broadcast (at most
-``common_words`` of them); occurrences of the others are joined with their counts.
+Single words have exact counts.  They are broadcast in parts of at most ``max_part_bytes``,
+each with the words of its own buckets.  A task looks up many texts' words at once, in one
+part after the other, so it holds one part at a time however many words there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,7 @@ END, START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 PROBES = 4
 CLASSES = 16                # of words by count, each four times as frequent as the one before
 DISCOUNT = 0.75             # occurrences of every pair that are left to pairs not in the filter
-TASK_TOKENS = 1_500_000     # tokens that a task counts before it sends them
+TASK_TOKENS = 1_500_000     # tokens that a task counts before it sends them, or looks up together
 
 
 def tokens_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -138,29 +140,79 @@ class Filter:
         return np.where(level > 0, 2 ** ((level + 1.4) / 2), 0)
 
 
+# ---------------------------------------------------------------- tables in parts
+
+class Counts:
+    """Exact counts of keys."""
+
+    def __init__(self, rows: list):
+        keys = np.concatenate([unpack(r["keys"], np.uint64) for r in rows])
+        order = np.argsort(keys)
+        self.keys = keys[order]
+        self.counts = np.concatenate([unpack(r["counts"], np.int64) for r in rows])[order]
+
+    def count(self, keys: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.counts[at], 0)
+
+
+class Parts(NamedTuple):
+    """Counts of keys, in broadcast parts that have some of the buckets each."""
+
+    part: np.ndarray            # the one that has each bucket, -1 for empty buckets
+    shared: list[Broadcast]
+
+    def count(self, keys: np.ndarray) -> np.ndarray:
+        keys, at = np.unique(keys, return_inverse=True)
+        part = self.part[keys % np.uint64(len(self.part))]
+        counts = np.zeros(len(keys))
+        for i, shared in enumerate(self.shared):
+            own = np.flatnonzero(part == i)
+            if len(own):
+                counts[own] = shared.value.count(keys[own])
+                if len(self.shared) > 1 and getattr(shared, "_path", None):
+                    del shared._value       # read again from its file for the next texts
+        return counts[at]
+
+
+def _in_parts(rows: DataFrame, buckets: int, build: Callable, max_part_bytes: int) -> Parts:
+    """Broadcast what ``build`` makes of the rows (bucket, keys, counts), as many at a time as have
+    ``max_part_bytes`` together.  The driver holds one part at a time too."""
+    parts = Parts(np.full(buckets, -1), [])
+    held, size = [], 0
+
+    def send():
+        parts.part[[r["bucket"] for r in held]] = len(parts.shared)
+        parts.shared.append(rows.sparkSession.sparkContext.broadcast(build(held)))
+
+    for row in rows.toLocalIterator():
+        more = len(row["keys"]) + len(row["counts"])
+        if held and size + more > max_part_bytes:
+            send()
+            held, size = [], 0
+        held.append(row)
+        size += more
+    if held:
+        send()
+    return parts
+
+
 class Model(NamedTuple):
-    filter: Filter
-    keys: np.ndarray            # of common words, sorted
-    counts: np.ndarray
+    words: Parts
+    pairs: Filter
     total: int                  # training tokens
     distinct: int
-    rare_count: float           # mean count of the other words, unseen ones included
 
-    def known(self, tokens: np.ndarray) -> np.ndarray:
-        """The exact counts of common words, -1 for others."""
-        at = np.minimum(np.searchsorted(self.keys, tokens), max(len(self.keys) - 1, 0))
-        return np.where(self.keys[at] == tokens, self.counts[at], -1) if len(self.keys) else np.full(len(tokens), -1)
-
-    def log10(self, pairs: np.ndarray, first: np.ndarray, known: np.ndarray
+    def log10(self, pair: np.ndarray, first: np.ndarray, counts: np.ndarray
               ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For every token: log10 of its probability after the one before it, where that pair is in
-        the filter, and else of its own; whether the pair is; the share of the pair's count that its
-        discount leaves to others; and the class of the token before it.  Tokens whose pair is missing also get the
-        weight that their class leaves to such pairs, which is known once all texts are read."""
-        counts = np.where(known >= 0, known, self.rare_count)
+        """For every token, from the counts of its pair and its own: log10 of its probability after the
+        one before it, where that pair is in the filter, and else of its own; whether the pair is; the
+        share of the pair's count that its discount leaves to others; and the class of the token before
+        it.  Tokens whose pair is missing also get the weight that their class leaves to such pairs,
+        which is known once all texts are read."""
         before = np.append(0, counts[:-1])
         before[first[:-1]] = counts[first[1:] - 1]      # as many texts begin as end
-        pair = np.minimum(self.filter.count(pairs), np.minimum(before, counts))
+        pair = np.minimum(pair, np.minimum(before, counts))
         there = pair > 1
         alone = (counts + 1) / (self.total + self.distinct + 1)
         chance = np.where(there, np.maximum(pair - DISCOUNT, 0.1) / np.maximum(before, 1), alone)
@@ -169,49 +221,41 @@ class Model(NamedTuple):
 
 
 def _score(batches: Iterable[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
+    held, n = [], 0
     for batch in batches:
         for i, j, words in word_slices(batch.column(1), SPACED):
-            tokens, pairs, first = tokens_of(words)
-            known = model.known(tokens)
-            rows = first[:-1]
-            rare = np.append(0, np.cumsum(known < 0))[first]
-            keys = tokens[known < 0]
-            add = lambda x: np.add.reduceat(x, rows)
-            logs, there, share, kind = model.log10(pairs, first, known)
-            cell = np.repeat(np.arange(j - i), np.diff(first)) * CLASSES + kind
-            table = lambda of: np.bincount(cell, of, (j - i) * CLASSES).astype(np.float32).reshape(-1, CLASSES)
-            kinds = np.hstack([table(~there), table(there), table(share)])
-            yield pa.record_batch([
-                batch.column(0)[i:j], pa.array(np.diff(first)), pa.array(add((known > 0).astype(np.int64))),
-                pa.array(add(np.log10(np.maximum(known, 0) + 1.0))),
-                pa.array(add(logs)), pa.array(list(kinds), pa.list_(pa.float32())),
-                pa.array([pack(keys[a:b]) for a, b in zip(rare, rare[1:])], pa.binary())],
-                names=["id", "n_tokens", "n_known", "logs", "score", "kinds", "rare"])
-
-
-def _send_rare(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = [unpack(x.as_py(), np.uint64) for x in batch.column(1)]
-        keys = np.concatenate([*parts, np.zeros(0, dtype=np.uint64)])
-        rows = np.repeat(batch.column(0).to_numpy(), [len(p) for p in parts])
-        yield packed_rows(list(by_bucket((keys % np.uint64(buckets)).astype(np.int32), keys=keys, rows=rows)),
-                          ["keys", "rows"])
-
-
-def _count_rare(sent: pa.Table, counts: pa.Table) -> pa.Table:
-    """For each row of the bucket's tokens: how many are known, and the sum of log10(count + 1)."""
-    x = unpacked(sent, keys=np.uint64, rows=np.int64)
-    c = unpacked(counts, keys=np.uint64, counts=np.int64)
-    at = np.minimum(np.searchsorted(c["keys"], x["keys"]), max(len(c["keys"]) - 1, 0))
-    found = np.where(c["keys"][at] == x["keys"], c["counts"][at], 0) if len(c["keys"]) else np.zeros(len(at))
-    rows, row = np.unique(x["rows"], return_inverse=True)
-    return pa.table({"row": rows, "n": np.bincount(row, found > 0, len(rows)).astype(np.int64),
-                     "logs": np.bincount(row, np.log10(found + 1.0), len(rows)).astype(np.float64)})
+            held.append((batch.column(0)[i:j], *tokens_of(words)))
+            n += len(held[-1][1])
+            if n >= TASK_TOKENS:
+                yield from _score_slices(held, model)
+                held, n = [], 0
+    if held:
+        yield from _score_slices(held, model)
+
+
+def _score_slices(held: list[tuple], model: Model) -> Iterator[pa.RecordBatch]:
+    """Scores of slices of texts (ids, tokens, pairs, first), whose counts are looked up together."""
+    words = model.words.count(np.concatenate([h[1] for h in held]))
+    pairs = model.pairs.count(np.concatenate([h[2] for h in held]))
+    end = 0
+    for ids, tokens, _, first in held:
+        start, end = end, end + len(tokens)
+        counts = words[start:end]
+        add = lambda x: np.add.reduceat(x, first[:-1])
+        logs, there, share, kind = model.log10(pairs[start:end], first, counts)
+        cell = np.repeat(np.arange(len(ids)), np.diff(first)) * CLASSES + kind
+        table = lambda of: np.bincount(cell, of, len(ids) * CLASSES).astype(np.float32).reshape(-1, CLASSES)
+        kinds = np.hstack([table(~there), table(there), table(share)])
+        yield pa.record_batch([
+            ids, pa.array(np.diff(first)), pa.array(add((counts > 0).astype(np.int64))),
+            pa.array(add(np.log10(counts + 1))), pa.array(add(logs)),
+            pa.array(list(kinds), pa.list_(pa.float32()))],
+            names=["id", "n_tokens", "n_known", "logs", "score", "kinds"])
 
 
 def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text",
-          common_words: int = 500_000, min_pair_count: int = 2, bits_per_entry: float = 10,
-          max_filter_bytes: int = 128 << 20) -> DataFrame:
+          min_pair_count: int = 2, bits_per_entry: float = 10, max_filter_bytes: int = 128 << 20,
+          max_part_bytes: int = 128 << 20) -> DataFrame:
     """Log probabilities of all texts under a model of the rows where ``training`` holds.
 
     Words end at ASCII white space, A-Z are lower-cased, and every text ends with one more token.
@@ -241,30 +285,18 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
         [_segment(unpack(a.as_py(), np.uint64), unpack(b.as_py(), np.int64), bits) for a, b in zip(k, c)],
         pa.binary()), "binary")
     segments = pairs.select((-1 - F.col("bucket")).alias("b"), build("keys", "counts").alias("s")).collect()
-
-    keys, known = _most_common(singles, common_words)
-    rest = distinct - len(keys)
-    model = spark.sparkContext.broadcast(Model(
-        Filter({r.b: r.s for r in segments}, buckets), keys, known, total, distinct,
-        max(total - int(known.sum()), 0) / (rest + 1)))
+    pair_filter = spark.sparkContext.broadcast(Filter({r.b: r.s for r in segments}, buckets))
+    words = _in_parts(singles.select("bucket", "keys", "counts"), buckets, Counts, max_part_bytes)
 
     scored = rows.select(F.struct("id", "trained").alias("id"), "text").mapInArrow(
-        lambda b: _score(b, model.value),
+        lambda b: _score(b, Model(words, pair_filter.value, total, distinct)),
         f"id struct<id:{docs.schema[doc_id].dataType.simpleString()},trained:boolean>, n_tokens long, "
-        "n_known long, logs double, score double, kinds array<float>, rare binary")
-    # Written once, so that a row's number stays the same in both uses below.
-    scored = scored.checkpoint().withColumn("row", F.monotonically_increasing_id())
+        "n_known long, logs double, score double, kinds array<float>").checkpoint()
     left = _left_to_others(scored.where("id.trained"))
-    rare = scored.select("row", "rare").mapInArrow(
-        lambda b: _send_rare(b, buckets), "bucket int, keys binary, rows binary").groupBy("bucket").cogroup(
-        singles.groupBy("bucket")).applyInArrow(_count_rare, "row long, n long, logs double")
-    rare = rare.groupBy("row").agg(F.sum("n").alias("more"), F.sum("logs").alias("more_logs"))
-    return scored.join(rare, "row", "left").select(
-        F.col("id.id").alias("doc_id"), F.col("id.trained").alias("trained"), "n_tokens",
-        (F.col("n_known") + F.coalesce("more", F.lit(0))).alias("n_known"),
+    return scored.select(
+        F.col("id.id").alias("doc_id"), F.col("id.trained").alias("trained"), "n_tokens", "n_known",
         F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0))
-         - F.col("n_tokens") * F.lit(float(np.log10(total + distinct + 1)))).alias("base_score"),
+        (F.col("logs") - F.col("n_tokens") * F.lit(float(np.log10(total + distinct + 1)))).alias("base_score"),
         (F.col("score") + F.aggregate(
             F.zip_with(F.slice("kinds", 1, CLASSES), F.array(*map(F.lit, left)), lambda n, x: n * x),
             F.lit(0.0), lambda a, b: a + b)).alias("score"))
@@ -278,32 +310,3 @@ def _left_to_others(scored: DataFrame) -> list[float]:
         sums[k] = n
     missing, there, discounts = sums.reshape(3, CLASSES)
     return np.log10(np.maximum(missing + discounts, 0.5) / np.maximum(missing + there, 0.5)).tolist()
-
-
-def _most_common(singles: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Words with at least so many occurrences that there are at most ``most`` of them."""
-    def doublings(batches):
-        found = np.zeros(64, dtype=np.int64)
-        for batch in batches:
-            for c in batch.column(0):
-                found += np.bincount(np.log2(unpack(c.as_py(), np.int64)).astype(np.int64), minlength=64)
-        yield pa.record_batch([pa.array(np.arange(64)), pa.array(found)], names=["p", "n"])
-
-    sizes = singles.select("counts").mapInArrow(doublings, "p long, n long").groupBy("p").agg(F.sum("n")).collect()
-    at_least = np.zeros(65, dtype=np.int64)
-    for p, n in sizes:
-        at_least[:p + 1] += n
-    least = 1 << int(np.argmax(at_least <= most))
-
-    def common(k: pa.Array, c: pa.Array) -> pa.Array:
-        out = []
-        for a, b in zip(k, c):
-            n = unpack(b.as_py(), np.int64)
-            out.append(pack(np.stack([unpack(a.as_py(), np.uint64)[n >= least].view(np.int64), n[n >= least]]).ravel()))
-        return pa.array(out, pa.binary())
-
-    found = singles.select(F.arrow_udf(common, "binary")("keys", "counts").alias("x")).collect()
-    both = [unpack(r.x, np.int64).reshape(2, -1) for r in found]
-    keys, counts = np.concatenate([*both, np.zeros((2, 0), dtype=np.int64)], axis=1)
-    order = np.argsort(keys.view(np.uint64))
-    return keys.view(np.uint64)[order], counts[order]

@@ -134,3 +134,13 @@ def test_likelihoods_count_every_token(spark, docs):
     assert rows[3].train_tokens == sum(tokens) and not rows[3].trained
     assert (rows[3].n_tokens, rows[3].n_known) == (24, 21)
     assert rows[2].n_tokens == 1 and rows[1].score > rows[1].base_score
+
+
+def test_likelihoods_do_not_depend_on_how_many_words_are_sent_at_once(spark):
+    # Invented texts: two frequent words and many rare ones.
+    texts = spark.createDataFrame([(i, f"one two rare{i % 30} other{i % 20}") for i in range(120)], "doc_id long, text string")
+    score = lambda **limits: [tuple(r) for r in ngram_model.score(texts, F.col("doc_id") >= 20, **limits).orderBy("doc_id").collect()]
+    assert score(max_part_bytes=1) == score()
+    counts = ngram_model.Counts([{"keys": ngram_model.pack(np.array([7, 3], dtype=np.uint64)),
+                                  "counts": ngram_model.pack(np.array([70, 30]))}])
+    assert counts.count(np.array([3, 5, 7, 9], dtype=np.uint64)).tolist() == [30, 0, 70, 0]
