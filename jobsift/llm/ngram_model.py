@@ -5,11 +5,12 @@ put in the filter q times, as (pair, 1) to (pair, q); a look-up asks for one lev
 after the other until one is missing, so a count costs a few bits and no pair is
 stored.  Rare levels are rare, and a wrong answer is more likely to be small than
 large.  The filter has one segment for each bucket of pairs, built where the pair's
-counts meet, and is broadcast; its size is bounded by ``max_filter_bytes``.
+counts meet, with the same number of bits for each entry however many there are.
 
-Single words have exact counts.  They are broadcast in parts of at most ``max_part_bytes``,
-each with the words of its own buckets.  A task looks up many texts' words at once, in one
-part after the other, so it holds one part at a time however many words there are.
+Single words have exact counts.  Both tables are broadcast in parts of at most
+``max_part_bytes``, each with the words or pairs of its own buckets.  A task looks up many
+texts at once, in one part after the other, so it holds one part at a time however large
+the tables are.
 """
 
 from __future__ import annotations
@@ -82,17 +83,19 @@ def _level(counts: np.ndarray) -> np.ndarray:
     return np.floor(2 * np.log2(np.maximum(counts, 1)) + 1e-9).astype(np.int64) - 1
 
 
-def _sum_bucket(table: pa.Table, min_pair_count: int) -> pa.Table:
+def _sum_bucket(table: pa.Table, min_pair_count: int, bits_per_entry: float) -> pa.Table:
+    """A bucket of words with their counts, or of pairs as a segment of the filter."""
     bucket = table["bucket"][0].as_py()
     x = unpacked(table, keys=np.uint64, counts=np.int64)
     keys, counts = _summed(x["keys"], x["counts"])
+    n, total = len(keys), int(counts.sum())
     if bucket < 0:
-        keys, counts = keys[counts >= min_pair_count], counts[counts >= min_pair_count]
-        total = int(_level(counts).sum())
+        kept = counts >= min_pair_count
+        keys, counts = _segment(keys[kept], counts[kept], bits_per_entry), b""
     else:
-        total = int(counts.sum())
-    return pa.table({"bucket": pa.array([bucket], pa.int32()), "keys": [pack(keys)], "counts": [pack(counts)],
-                     "n": [len(keys)], "total": [total]})
+        keys, counts = pack(keys), pack(counts)
+    return pa.table({"bucket": pa.array([bucket], pa.int32()), "keys": [keys], "counts": [counts],
+                     "n": [n], "total": [total]})
 
 
 # ---------------------------------------------------------------- the filter
@@ -117,12 +120,13 @@ def _segment(keys: np.ndarray, counts: np.ndarray, bits_per_entry: float) -> byt
 class Filter:
     """Quantised counts of keys, by membership probes."""
 
-    def __init__(self, segments: dict[int, bytes], buckets: int):
-        empty = bytes(8)
-        parts = [segments.get(b, empty) for b in range(buckets)]
-        self.sizes = np.array([8 * len(p) for p in parts], dtype=np.uint64)
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.data = np.frombuffer(b"".join(parts), dtype=np.uint8)
+    def __init__(self, rows: list, buckets: int):
+        self.sizes = np.ones(buckets, dtype=np.uint64)      # in bits; buckets without a segment are not asked for
+        self.starts = np.zeros(buckets, dtype=np.uint64)
+        own = [r["bucket"] for r in rows]
+        self.sizes[own] = [8 * len(r["keys"]) for r in rows]
+        self.starts[own] = np.cumsum(self.sizes[own]) - self.sizes[own]
+        self.data = np.frombuffer(b"".join(r["keys"] for r in rows), dtype=np.uint8)
 
     def count(self, keys: np.ndarray) -> np.ndarray:
         """About how often each key was counted; 0 for keys below the least count kept."""
@@ -199,7 +203,7 @@ def _in_parts(rows: DataFrame, buckets: int, build: Callable, max_part_bytes: in
 
 class Model(NamedTuple):
     words: Parts
-    pairs: Filter
+    pairs: Parts
     total: int                  # training tokens
     distinct: int
 
@@ -254,8 +258,7 @@ def _score_slices(held: list[tuple], model: Model) -> Iterator[pa.RecordBatch]:
 
 
 def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text",
-          min_pair_count: int = 2, bits_per_entry: float = 10, max_filter_bytes: int = 128 << 20,
-          max_part_bytes: int = 128 << 20) -> DataFrame:
+          min_pair_count: int = 2, bits_per_entry: float = 10, max_part_bytes: int = 128 << 20) -> DataFrame:
     """Log probabilities of all texts under a model of the rows where ``training`` holds.
 
     Words end at ASCII white space, A-Z are lower-cased, and every text ends with one more token.
@@ -263,9 +266,8 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
     seen in training), train_tokens, base_score (log10 by add-one smoothed single words) and score
     (log10 by the bigram model).  Null and empty texts are one token.
 
-    Pairs seen less than ``min_pair_count`` times are left to smoothing.  Beyond
-    ``max_filter_bytes`` the filter gives each pair fewer bits and errs more often; no pair is left
-    out.  Other columns of ``docs`` are not read.
+    Pairs seen less than ``min_pair_count`` times are left to smoothing.  Other columns of ``docs``
+    are not read.
     """
     spark = docs.sparkSession
     buckets = bucket_count(spark)
@@ -273,23 +275,19 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
                        F.coalesce(training, F.lit(False)).alias("trained"))
     counts = rows.where("trained").select("text").mapInArrow(
         lambda b: _counts(b, buckets), "bucket int, keys binary, counts binary").groupBy("bucket").applyInArrow(
-        lambda t: _sum_bucket(t, min_pair_count),
+        lambda t: _sum_bucket(t, min_pair_count, bits_per_entry),
         "bucket int, keys binary, counts binary, n long, total long").checkpoint()
-    singles, pairs = counts.where("bucket >= 0"), counts.where("bucket < 0")
+    singles = counts.where("bucket >= 0")
     totals = singles.agg(F.sum("n"), F.sum("total")).first()
     distinct, total = (x or 0 for x in totals)
-    entries = pairs.agg(F.sum("total")).first()[0] or 0
-
-    bits = min(bits_per_entry, 8 * max_filter_bytes / max(entries, 1))
-    build = F.arrow_udf(lambda k, c: pa.array(
-        [_segment(unpack(a.as_py(), np.uint64), unpack(b.as_py(), np.int64), bits) for a, b in zip(k, c)],
-        pa.binary()), "binary")
-    segments = pairs.select((-1 - F.col("bucket")).alias("b"), build("keys", "counts").alias("s")).collect()
-    pair_filter = spark.sparkContext.broadcast(Filter({r.b: r.s for r in segments}, buckets))
+
     words = _in_parts(singles.select("bucket", "keys", "counts"), buckets, Counts, max_part_bytes)
+    pairs = _in_parts(counts.where("bucket < 0").select((-1 - F.col("bucket")).alias("bucket"), "keys", "counts"),
+                      buckets, lambda held: Filter(held, buckets), max_part_bytes)
+    model = Model(words, pairs, total, distinct)
 
     scored = rows.select(F.struct("id", "trained").alias("id"), "text").mapInArrow(
-        lambda b: _score(b, Model(words, pair_filter.value, total, distinct)),
+        lambda b: _score(b, model),
         f"id struct<id:{docs.schema[doc_id].dataType.simpleString()},trained:boolean>, n_tokens long, "
         "n_known long, logs double, score double, kinds array<float>").checkpoint()
     left = _left_to_others(scored.where("id.trained"))

@@ -136,7 +136,7 @@ def test_likelihoods_count_every_token(spark, docs):
     assert rows[2].n_tokens == 1 and rows[1].score > rows[1].base_score
 
 
-def test_likelihoods_do_not_depend_on_how_many_words_are_sent_at_once(spark):
+def test_likelihoods_do_not_depend_on_how_much_is_sent_at_once(spark):
     # Invented texts: two frequent words and many rare ones.
     texts = spark.createDataFrame([(i, f"one two rare{i % 30} other{i % 20}") for i in range(120)], "doc_id long, text string")
     score = lambda **limits: [tuple(r) for r in ngram_model.score(texts, F.col("doc_id") >= 20, **limits).orderBy("doc_id").collect()]
@@ -144,3 +144,13 @@ def test_likelihoods_do_not_depend_on_how_many_words_are_sent_at_once(spark):
     counts = ngram_model.Counts([{"keys": ngram_model.pack(np.array([7, 3], dtype=np.uint64)),
                                   "counts": ngram_model.pack(np.array([70, 30]))}])
     assert counts.count(np.array([3, 5, 7, 9], dtype=np.uint64)).tolist() == [30, 0, 70, 0]
+
+
+def test_few_unseen_pairs_are_reported_however_small_the_parts(spark):
+    keys = np.random.default_rng(1).integers(0, 1 << 63, 40_000).astype(np.uint64)
+    seen, unseen = keys[:20_000], keys[20_000:]
+    rows = [(int(b), ngram_model._segment(own := seen[seen % np.uint64(7) == b], np.full(len(own), 5), 10), b"") for b in range(7)]
+    segments = spark.createDataFrame(rows, "bucket int, keys binary, counts binary")
+    parts = ngram_model._in_parts(segments, 7, lambda held: ngram_model.Filter(held, 7), max_part_bytes=30_000)
+    assert len(parts.shared) > 1
+    assert (parts.count(seen) > 0).all() and (parts.count(unseen) > 0).mean() < 0.02
