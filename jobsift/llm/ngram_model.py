@@ -79,19 +79,18 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 def _level(counts: np.ndarray) -> np.ndarray:
-    """Quantised counts: two levels for each doubling, from level 1 for a count of 2."""
-    return np.floor(2 * np.log2(np.maximum(counts, 1)) + 1e-9).astype(np.int64) - 1
+    """Quantised counts: level 1 for a count of 1, then two levels for each doubling."""
+    return np.maximum(np.floor(2 * np.log2(counts) + 1e-9).astype(np.int64), 1)
 
 
-def _sum_bucket(table: pa.Table, min_pair_count: int, bits_per_entry: float) -> pa.Table:
+def _sum_bucket(table: pa.Table, bits_per_entry: float) -> pa.Table:
     """A bucket of words with their counts, or of pairs as a segment of the filter."""
     bucket = table["bucket"][0].as_py()
     x = unpacked(table, keys=np.uint64, counts=np.int64)
     keys, counts = _summed(x["keys"], x["counts"])
     n, total = len(keys), int(counts.sum())
     if bucket < 0:
-        kept = counts >= min_pair_count
-        keys, counts = _segment(keys[kept], counts[kept], bits_per_entry), b""
+        keys, counts = _segment(keys, counts, bits_per_entry), b""
     else:
         keys, counts = pack(keys), pack(counts)
     return pa.table({"bucket": pa.array([bucket], pa.int32()), "keys": [keys], "counts": [counts],
@@ -129,7 +128,7 @@ class Filter:
         self.data = np.frombuffer(b"".join(r["keys"] for r in rows), dtype=np.uint8)
 
     def count(self, keys: np.ndarray) -> np.ndarray:
-        """About how often each key was counted; 0 for keys below the least count kept."""
+        """About how often each key was counted (exactly up to 3); 0 for keys that were not."""
         level = np.zeros(len(keys), dtype=np.int64)
         at, asked = np.arange(len(keys)), 1
         while len(at):
@@ -141,7 +140,7 @@ class Filter:
                 at, segment, place, step = at[there], segment[there], place[there], step[there]
             level[at] = asked
             asked += 1
-        return np.where(level > 0, 2 ** ((level + 1.4) / 2), 0)
+        return np.where(level > 3, 2 ** ((level + 0.4) / 2), level)
 
 
 # ---------------------------------------------------------------- tables in parts
@@ -174,10 +173,14 @@ class Parts(NamedTuple):
             own = np.flatnonzero(part == i)
             if len(own):
                 counts[own] = shared.value.count(keys[own])
-                if len(self.shared) > 1 and getattr(shared, "_path", None):
+                if getattr(shared, "_path", None):
                     del shared._value       # read again from its file for the next texts
         return counts[at]
 
+    def destroy(self) -> None:
+        for shared in self.shared:
+            shared.destroy()
+
 
 def _in_parts(rows: DataFrame, buckets: int, build: Callable, max_part_bytes: int) -> Parts:
     """Broadcast what ``build`` makes of the rows (bucket, keys, counts), as many at a time as have
@@ -217,7 +220,7 @@ class Model(NamedTuple):
         before = np.append(0, counts[:-1])
         before[first[:-1]] = counts[first[1:] - 1]      # as many texts begin as end
         pair = np.minimum(pair, np.minimum(before, counts))
-        there = pair > 1
+        there = pair > 0
         alone = (counts + 1) / (self.total + self.distinct + 1)
         chance = np.where(there, np.maximum(pair - DISCOUNT, 0.1) / np.maximum(before, 1), alone)
         kind = np.minimum(np.log2(before + 1) / 2, CLASSES - 1).astype(np.int64)
@@ -258,7 +261,7 @@ def _score_slices(held: list[tuple], model: Model) -> Iterator[pa.RecordBatch]:
 
 
 def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str = "text",
-          min_pair_count: int = 2, bits_per_entry: float = 10, max_part_bytes: int = 128 << 20) -> DataFrame:
+          bits_per_entry: float = 10, max_part_bytes: int = 128 << 20) -> DataFrame:
     """Log probabilities of all texts under a model of the rows where ``training`` holds.
 
     Words end at ASCII white space, A-Z are lower-cased, and every text ends with one more token.
@@ -266,8 +269,7 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
     seen in training), train_tokens, base_score (log10 by add-one smoothed single words) and score
     (log10 by the bigram model).  Null and empty texts are one token.
 
-    Pairs seen less than ``min_pair_count`` times are left to smoothing.  Other columns of ``docs``
-    are not read.
+    Other columns of ``docs`` are not read.
     """
     spark = docs.sparkSession
     buckets = bucket_count(spark)
@@ -275,7 +277,7 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
                        F.coalesce(training, F.lit(False)).alias("trained"))
     counts = rows.where("trained").select("text").mapInArrow(
         lambda b: _counts(b, buckets), "bucket int, keys binary, counts binary").groupBy("bucket").applyInArrow(
-        lambda t: _sum_bucket(t, min_pair_count, bits_per_entry),
+        lambda t: _sum_bucket(t, bits_per_entry),
         "bucket int, keys binary, counts binary, n long, total long").checkpoint()
     singles = counts.where("bucket >= 0")
     totals = singles.agg(F.sum("n"), F.sum("total")).first()
@@ -290,6 +292,8 @@ def score(docs: DataFrame, training: Column, doc_id: str = "doc_id", text: str =
         lambda b: _score(b, model),
         f"id struct<id:{docs.schema[doc_id].dataType.simpleString()},trained:boolean>, n_tokens long, "
         "n_known long, logs double, score double, kinds array<float>").checkpoint()
+    words.destroy()
+    pairs.destroy()
     left = _left_to_others(scored.where("id.trained"))
     return scored.select(
         F.col("id.id").alias("doc_id"), F.col("id.trained").alias("trained"), "n_tokens", "n_known",

@@ -154,3 +154,10 @@ def test_few_unseen_pairs_are_reported_however_small_the_parts(spark):
     parts = ngram_model._in_parts(segments, 7, lambda held: ngram_model.Filter(held, 7), max_part_bytes=30_000)
     assert len(parts.shared) > 1
     assert (parts.count(seen) > 0).all() and (parts.count(unseen) > 0).mean() < 0.02
+
+
+def test_a_pair_seen_once_is_likelier_than_one_never_seen(spark):
+    # Invented texts: all words are equally frequent, and each pair of the first ones occurs once.
+    texts = [(i, f"left{i} right{i}") for i in range(50)] + [(100, "left1 right1"), (101, "left1 right2")]
+    rows = {r.doc_id: r for r in ngram_model.score(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") < 100).collect()}
+    assert rows[100].base_score == rows[101].base_score and rows[100].score > rows[101].score + 0.5
