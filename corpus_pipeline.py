@@ -30,7 +30,7 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
     """Documents whose nearest labelled examples do not make them toxic."""
     labels = spark.read.parquet(table_path(tables_dir, "labels")).select("doc_id", "toxic")
     scored = toxicity.score(docs, toxicity.fit(docs, labels), to=(to := _new_column(docs, "toxicity")))
-    return scored.where(F.col(to)["score"] < TOXIC).select(*docs.columns)
+    return scored.where(~toxicity.is_toxic(F.col(to), TOXIC)).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -96,7 +96,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     index = toxicity.fit(docs, _table(spark, tables_dir, "labels").where(learn).select("doc_id", "toxic"))
     scored = toxicity.score(docs, index)
     return scored.select("doc_id", (~learn).alias("held_out"), F.col("toxicity.score").alias("score"),
-                         (F.col("toxicity.score") >= 0.3).cast("int").alias("predicted"))
+                         toxicity.is_toxic(F.col("toxicity"), 0.3).cast("int").alias("predicted"))
 
 
 def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

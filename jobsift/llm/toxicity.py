@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobsift.llm.packing import bucket_count, by_bucket, packed_rows, unpacked
@@ -206,3 +206,9 @@ def score(docs: DataFrame, index: Index, k: int = 15, text: str = "text", to: st
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
     return docs.withColumn(to, F.arrow_udf(lambda t: _score(t, shared.value, k), SCORED)(F.col(text)))
+
+
+def is_toxic(found: Column, least: float) -> Column:
+    """Whether a result of ``score`` reaches ``least`` and has a toxic neighbour.  Without one the score
+    only tells how many examples are toxic, which says nothing about the text."""
+    return (found["score"] >= least) & F.exists(found["neighbours"], lambda n: n["toxic"] > 0)

@@ -8,6 +8,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from jobsift.llm import (byte_bpe, decontamination, exact_search, language_spans, ngram_model, personal_data,
                          simhash, substring_dedup, token_counts, toxicity)
 from jobsift.llm.components import components
@@ -161,3 +162,12 @@ def test_a_pair_seen_once_is_likelier_than_one_never_seen(spark):
     texts = [(i, f"left{i} right{i}") for i in range(50)] + [(100, "left1 right1"), (101, "left1 right2")]
     rows = {r.doc_id: r for r in ngram_model.score(spark.createDataFrame(texts, "doc_id long, text string"), F.col("doc_id") < 100).collect()}
     assert rows[100].base_score == rows[101].base_score and rows[100].score > rows[101].score + 0.5
+
+
+def test_texts_without_toxic_neighbours_stay_when_half_the_labels_are_toxic(spark, tmp_path):
+    # Invented words stand for insults.
+    rows = [(i, f"weather {i} is fine" + " zlurp grobnik" * (i % 2), i % 2) for i in range(200)] + [(900, "a clean text", None), (901, None, None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    df.where("toxic is not null").select("doc_id", "toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    kept = {r.doc_id for r in corpus_pipeline.reject_toxic(spark, df.select("doc_id", "text"), str(tmp_path)).collect()}
+    assert kept == {*range(0, 200, 2), 900, 901}
