@@ -5,7 +5,8 @@ pattern and checked (octets, check digits, number of digits).  They seed a boots
 the words before them become contexts, and contexts and the values seen in them form a
 graph.  A context is trusted for a kind of data when it is followed by many different
 values and nearly all of them are known to be of that kind; values in a trusted
-context become known themselves and may win further contexts in the next round.
+context become known themselves and may win further contexts in the next round, until
+a round finds no new value.
 Trusted contexts then mark values that no format describes, such as a phone number
 without its country code.
 
@@ -99,13 +100,12 @@ def _located(docs: DataFrame, text: str, to: str) -> DataFrame:
     return docs.withColumn(to, F.col(to).withField("number", free))
 
 
-def learn_contexts(docs: DataFrame, text: str = "text", rounds: int = 3, least_values: int = 5,
-                   least_share: float = 0.8, max_contexts: int = 20_000) -> DataFrame:
+def learn_contexts(docs: DataFrame, text: str = "text", least_values: int = 5,
+                   least_share: float = 0.8) -> DataFrame:
     """Trusted contexts as (context, kind): the two words before a value, in lower case.
 
     A context needs ``least_values`` different known values of one kind, which are at least
-    ``least_share`` of all values seen in it; copies of a text add nothing.  The ``max_contexts``
-    with the most values are kept, so that they can be sent to every task.
+    ``least_share`` of all values seen in it; copies of a text add nothing.
     """
     found = _located(docs.select(F.col(text).alias("text")), "text", "found")
     seen = found.select(F.inline(F.concat(*[F.transform(
@@ -113,21 +113,19 @@ def learn_contexts(docs: DataFrame, text: str = "text", rounds: int = 3, least_v
                                                    F.lit(k).alias("kind"))) for k in (*KINDS, "number")])))
     seen = seen.where("context <> ''").distinct().checkpoint()
     known = seen.where("kind <> 'number'").select("value", "kind").distinct()
-    trusted = None
-    for _ in range(rounds):
+    while True:
         # One edge of the graph for each context and value; the value's kind if it is known.
         edges = seen.select("context", "value").join(known.withColumnRenamed("kind", "known"), "value", "left")
         of_kind = edges.groupBy("context", "known").agg(F.count_distinct("value").alias("n"))
         best = of_kind.groupBy("context").agg(
             F.sum("n").alias("all"), F.max(F.when(F.col("known").isNotNull(), F.struct("n", "known"))).alias("best"))
         trusted = best.where((F.col("best.n") >= least_values) & (F.col("best.n") >= least_share * F.col("all"))) \
-            .select("context", F.col("best.known").alias("kind"), F.col("best.n").alias("n")).checkpoint()
+            .select("context", F.col("best.known").alias("kind")).checkpoint()
         new = seen.where("kind = 'number'").select("context", "value").join(trusted, "context") \
             .select("value", "kind").distinct().join(known, "value", "left_anti").checkpoint()
         if new.isEmpty():
-            break
+            return trusted
         known = known.unionAll(new.groupBy("value").agg(F.min("kind").alias("kind")))
-    return trusted.orderBy(F.desc("n"), "context").limit(max_contexts).select("context", "kind")
 
 
 def find(docs: DataFrame, contexts: DataFrame | None = None, text: str = "text", to: str = "personal") -> DataFrame:
@@ -137,22 +135,41 @@ def find(docs: DataFrame, contexts: DataFrame | None = None, text: str = "text",
     Places count characters from 0, the end is exclusive.  Kinds are email, ip, card and phone, and
     matches of one kind do not overlap.  Null and empty texts have none.
     """
-    docs = _located(docs, text, to)
+    if contexts is None:
+        return _with_spans(_located(docs, text, to), to)
+    # Only texts with other numbers are joined with the contexts.
+    numbered = F.coalesce(F.col(text), F.lit("")).rlike(NUMBER)
+    found = _with_kinds(_located(docs.where(numbered), text, to), contexts, to)
+    return _with_spans(_located(docs.where(~numbered), text, to), to).unionByName(
+        _with_spans(found, to, F.col(f"{to}_kinds")).select(*docs.columns, to))
+
+
+def _with_kinds(found: DataFrame, contexts: DataFrame, to: str) -> DataFrame:
+    """Adds a map from the trusted ones among the contexts of a text's other numbers to their kinds.
+    Texts with the same contexts share it, so each list of contexts is joined once."""
+    own, kinds = f"{to}_contexts", f"{to}_kinds"
+    found = found.withColumn(own, F.array_sort(F.array_distinct(F.transform(F.col(to)["number"], lambda x: x["context"]))))
+    lists = found.select(own).distinct().select(own, F.explode(own).alias("context"))
+    trusted = lists.join(contexts, "context").groupBy(own).agg(
+        F.map_from_entries(F.collect_list(F.struct("context", "kind"))).alias(kinds))
+    return found.join(trusted, own, "left")
+
+
+def _with_spans(docs: DataFrame, to: str, kinds: Column | None = None) -> DataFrame:
+    """Turns the matches in ``to`` into its spans, with the other numbers whose context has a kind."""
     span = lambda x, kind, rank: F.struct(x["start"].alias("start"), rank.alias("rank"), x["end"].alias("end"),
                                           kind.alias("kind"))
     base = F.array_sort(F.concat(*[F.transform(F.col(to)[k], lambda x: span(x, F.lit(k), F.lit(i)))
                                    for i, k in enumerate(KINDS)]))
     more = F.array().cast(f"array<{SPAN}>")
-    if contexts is not None:
-        kinds = contexts.agg(F.map_from_entries(F.collect_list(F.struct("context", "kind")))).scalar()
-        docs = docs.withColumn(f"{to}_kinds", F.when(F.size(F.col(to)["number"]) > 0, kinds))
-        kind_of = lambda x: F.try_element_at(F.col(f"{to}_kinds"), x["context"])
+    if kinds is not None:
+        kind_of = lambda x: F.try_element_at(kinds, x["context"])
         more = F.coalesce(F.transform(
             F.filter(F.col(to)["number"], lambda x: kind_of(x).isNotNull()),
             lambda x: span(x, kind_of(x), F.array_position(F.lit(KINDS), kind_of(x)).cast("int") - 1)), more)
     docs = docs.withColumn(to, F.struct(base.alias("formats"), more.alias("more")))
     return docs.withColumn(to, F.struct(F.col(to)["formats"].alias("formats"), F.array_sort(
-        F.concat(F.col(to)["formats"], F.col(to)["more"])).alias("spans"))).drop(f"{to}_kinds")
+        F.concat(F.col(to)["formats"], F.col(to)["more"])).alias("spans")))
 
 
 def redact(text: Column, spans: Column) -> Column:

@@ -171,3 +171,14 @@ def test_texts_without_toxic_neighbours_stay_when_half_the_labels_are_toxic(spar
     df.where("toxic is not null").select("doc_id", "toxic").write.parquet(str(tmp_path / "labels.parquet"))
     kept = {r.doc_id for r in corpus_pipeline.reject_toxic(spark, df.select("doc_id", "text"), str(tmp_path)).collect()}
     assert kept == {*range(0, 200, 2), 900, 901}
+
+
+def test_contexts_are_learned_until_no_new_number_is_found(spark):
+    # Invented numbers: the five contexts of each level know the level's numbers and show one of the next.
+    number = lambda level, i: f"55501{level}{i}" if level else f"+1 606 555 010{i}"
+    texts = [f"call{level}{k} desk {n} ok" for level in range(5) for k in range(5)
+             for n in [*(number(level, i) for i in range(5)), number(level + 1, k)]]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, "in room 777 0199", None])], "doc_id long, text string")
+    found = personal_data.find(df, personal_data.learn_contexts(df)).collect()
+    assert len(found) == len(texts) + 2
+    assert {r.text for r in found if not r.personal.spans} == {"in room 777 0199", None}
