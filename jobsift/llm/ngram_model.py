@@ -31,7 +31,8 @@ END, START = np.uint64(0x5851F42D4C957F2D), np.uint64(0x14057B7EF767814F)
 PROBES = 4
 CLASSES = 16                # of words by count, each four times as frequent as the one before
 DISCOUNT = 0.75             # occurrences of every pair that are left to pairs not in the filter
-TASK_TOKENS = 1_500_000     # tokens that a task counts before it sends them, or looks up together
+TASK_TOKENS = 1_500_000     # tokens that a task counts before it sends them
+LOOKUP_TOKENS = 500_000     # tokens whose counts a task looks up together, beside a part of the table
 
 
 def tokens_of(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -233,7 +234,7 @@ def _score(batches: Iterable[pa.RecordBatch], model: Model) -> Iterator[pa.Recor
         for i, j, words in word_slices(batch.column(1), SPACED):
             held.append((batch.column(0)[i:j], *tokens_of(words)))
             n += len(held[-1][1])
-            if n >= TASK_TOKENS:
+            if n >= LOOKUP_TOKENS:
                 yield from _score_slices(held, model)
                 held, n = [], 0
     if held:
