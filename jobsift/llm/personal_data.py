@@ -31,6 +31,7 @@ PATTERNS = {
 KINDS = list(PATTERNS)
 # Other runs of digits that may be personal numbers, if what stands before them says so.
 NUMBER = r"(?<![0-9A-Za-z_.,+-])\(?[0-9](?:[\x20().-]{0,2}[0-9]){6,}+(?![0-9A-Za-z_])"
+SHARES = 64
 CONTEXT = r"(\S+\s+\S+)[\s\"'(]*$"
 
 SPAN = "struct<start:int,rank:int,end:int,kind:string>"
@@ -146,13 +147,15 @@ def find(docs: DataFrame, contexts: DataFrame | None = None, text: str = "text",
 
 def _with_kinds(found: DataFrame, contexts: DataFrame, to: str) -> DataFrame:
     """Adds a map from the trusted ones among the contexts of a text's other numbers to their kinds.
-    Texts with the same contexts share it, so each list of contexts is joined once."""
-    own, kinds = f"{to}_contexts", f"{to}_kinds"
+    Texts with the same contexts share it, so each list of contexts is looked up once; many texts
+    with one list are dealt over ``SHARES`` tasks."""
+    own, kinds, share = f"{to}_contexts", f"{to}_kinds", f"{to}_share"
     found = found.withColumn(own, F.array_sort(F.array_distinct(F.transform(F.col(to)["number"], lambda x: x["context"]))))
     lists = found.select(own).distinct().select(own, F.explode(own).alias("context"))
     trusted = lists.join(contexts, "context").groupBy(own).agg(
         F.map_from_entries(F.collect_list(F.struct("context", "kind"))).alias(kinds))
-    return found.join(trusted, own, "left")
+    trusted = trusted.withColumn(share, F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1))))
+    return found.withColumn(share, (F.monotonically_increasing_id() % SHARES).cast("int")).join(trusted, [own, share], "left")
 
 
 def _with_spans(docs: DataFrame, to: str, kinds: Column | None = None) -> DataFrame:
