@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobsift.llm import (byte_bpe, decontamination, exact_search, language_spans, ngram_model,
-                          personal_data, simhash, substring_dedup, token_counts, toxicity)
+from jobsift.llm import (byte_bpe, decontamination, exact_search, language_spans, minhash, ngram_model,
+                          personal_data, simhash, substring_dedup, token_counts, toxicity, whitening)
 from jobsift.sources.tables import table_path
 
 
@@ -120,3 +120,27 @@ def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     totals = token_counts.TokenTotals.fresh(spark)
     totals.commit(1, counted)
     return totals.read()
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's place along the eight leading components of all vectors, one row for each."""
+    vectors = _table(spark, tables_dir, "embeddings").where(whitening.is_usable(F.col("embedding")))
+    vectors = vectors.select("vec_id", F.transform(
+        "embedding", lambda x: F.floor(1024 * x.cast("double")) + 100_000).alias("vector"))
+    model = whitening.fit(vectors, components=8)
+    sums = F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<long>")
+    # Null where the exact sum is greater than a long can be.
+    deviation = F.aggregate(
+        F.zip_with("vector", sums, lambda x, s: model.n * x - s), F.lit(0).cast("long"),
+        lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    explained = F.array(*[F.lit(float(e)) for e in model.explained]).cast("array<double>")
+    found = whitening.whiten(vectors.withColumn("deviation", deviation), model)
+    return found.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+        "whitened", explained[F.col("place")].alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def documents_with_similar_shingles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate component of every document by its set of shingles, and which one to keep."""
+    found = minhash.near_duplicates(_table(spark, tables_dir, "documents"), percent=85, shingle_words=3)
+    return found.select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
