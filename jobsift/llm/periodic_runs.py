@@ -174,10 +174,10 @@ def find_runs(docs: DataFrame, least_words: int = 24, least_periods: int = 3, do
     found = rows.mapInArrow(lambda b: _solved(b, least_words, least_periods), schema)
     runs = _stitched(found, least_words, least_periods).groupBy("doc_id", "digest").agg(
         F.array_sort(F.collect_list(F.struct("start", "length", "period"))).alias("found_runs"))
-    # Once stored, the runs' size is known, and Spark sends them to the texts if they are few.
+    # Stored, as both the join and later readers of the result need them; texts move once, at every size.
     runs = snapshot(runs, "periodic_runs").select(
         F.col("doc_id").alias("found_id"), F.col("digest").alias("found_digest"), "found_runs")
-    joined = docs.join(runs, docs[doc_id].eqNullSafe(F.col("found_id")) & (digest == F.col("found_digest")), "left")
+    joined = docs.join(runs.hint("merge"), docs[doc_id].eqNullSafe(F.col("found_id")) & (digest == F.col("found_digest")), "left")
     return joined.withColumn(to, F.coalesce("found_runs", F.array().cast(RUNS))).select(
         *[c for c in docs.columns if c.lower() != to.lower()], to)
 
