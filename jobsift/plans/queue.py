@@ -45,6 +45,11 @@ def sitemap_index_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_id", "url", "source", "lastmod", "lastmod_raw")
 
 
+def sitemap_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Damage and unusable entries of every sitemap file, so that no file loses its URLs unnoticed."""
+    return sitemaps.file_report(read_table(spark, tables_dir, "sitemap_files"))
+
+
 def queue_prefilter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """URL-only keyword pre-filter of pending rows; reports counts per reason."""
     ruleset = load_rules(spark, tables_dir)

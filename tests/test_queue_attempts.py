@@ -55,11 +55,15 @@ def _parse(raw):
     return ts.tz_localize("UTC") if ts.tzinfo is None else ts.tz_convert("UTC")
 
 
+# An & that begins no entity, outside CDATA, as which a strict parser cannot read it.
+BARE_AMPERSAND = r"&(?!(?:[A-Za-z][A-Za-z0-9]*|#[0-9]+|#[xX][0-9A-Fa-f]+);)(?![^<]*\]\]>)"
+
+
 def _entries(tables_dir, kind):
     files = pd.read_parquet(os.path.join(tables_dir, "sitemap_files.parquet"))
     out = []
     for f in files.itertuples():
-        root = ET.fromstring(re.sub(sitemaps.BARE_AMPERSAND, "&amp;", f.xml).encode("utf-8"))
+        root = ET.fromstring(re.sub(BARE_AMPERSAND, "&amp;", f.xml).encode("utf-8"))
         els = [e for e in root if e.tag.split("}")[-1].split(":")[-1] == kind]
         for pos, el in enumerate(els):
             kids = {c.tag.split("}")[-1].split(":")[-1]: (c.text or "") for c in el}
