@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from jobsift.operators import ranking
+from jobsift.operators import ranking, similar_texts, similarity
 from jobsift.plans.rules import load_rules
 from jobsift.sinks import files
 from jobsift.sources.tables import read_table
@@ -68,6 +69,18 @@ def export_ranking_markdown(spark: SparkSession, tables_dir: str,
     return lines.orderBy("position")
 
 
+def near_duplicate_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers with nearly the same description, such as one job posted on several sites, as groups,
+    so that each job is scored and counted once."""
+    groups = similar_texts.similar_groups(_offers(spark, tables_dir), "url", "description", percent=80)
+    return groups.select(F.col("key").alias("url"), F.col("group").alias("group_url"), "group_size")
+
+
+def cv_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How close every offer's text is to the CV, so that paid model calls can go to the likeliest first."""
+    return similarity.cv_similarity(_offers(spark, tables_dir), read_table(spark, tables_dir, "cv_profile"))
+
+
 # --- DuckDB statements ------------------------------------------------------
 
 _SCORED = "SELECT *, matching_score.score AS score FROM job_offers WHERE matching_score.score IS NOT NULL"
@@ -117,3 +130,26 @@ _ELIGIBLE = r"""EXISTS (SELECT 1 FROM rule_words w
 CANDIDATE_COUNT_SQL = f"""
 SELECT count(*) AS n FROM job_offers o
 WHERE matching_score IS NULL AND NOT coalesce(skip_scoring, false) AND {_ELIGIBLE}"""
+
+CV_SIMILARITY_SQL = r"""
+WITH texts AS (
+  SELECT 'cv' AS kind, profile_id::VARCHAR AS id, text FROM cv_profile
+  UNION ALL
+  SELECT 'offer', url, concat_ws(' ', title, array_to_string(stack, ' '), description) FROM job_offers),
+counted AS (
+  SELECT kind, id, lower(term) AS term, count(*) AS n
+  FROM (SELECT kind, id, unnest(regexp_extract_all(text, '[\p{L}\p{Nd}]+')) AS term FROM texts) GROUP BY ALL),
+spread AS (SELECT term, count(*) AS d FROM counted WHERE kind = 'offer' GROUP BY term),
+weights AS (
+  SELECT kind, id, term, n * ln(((SELECT count(*) FROM job_offers) + 1) / (coalesce(d, 0) + 1)) AS w
+  FROM counted LEFT JOIN spread USING (term)),
+lengths AS (SELECT kind, id, sqrt(sum(w * w)) AS length FROM weights GROUP BY kind, id),
+products AS (
+  SELECT c.id AS profile_id, o.id AS url, sum(c.w * o.w) AS product
+  FROM weights c JOIN weights o USING (term) WHERE c.kind = 'cv' AND o.kind = 'offer' GROUP BY ALL)
+SELECT p.profile_id, j.url,
+       coalesce(CASE WHEN c.length > 0 AND o.length > 0 THEN product / (c.length * o.length) END, 0) AS similarity
+FROM cv_profile p CROSS JOIN job_offers j
+LEFT JOIN products s ON s.profile_id = p.profile_id::VARCHAR AND s.url = j.url
+LEFT JOIN lengths c ON c.kind = 'cv' AND c.id = p.profile_id::VARCHAR
+LEFT JOIN lengths o ON o.kind = 'offer' AND o.id = j.url"""
