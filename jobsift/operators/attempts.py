@@ -8,7 +8,7 @@ reads, so the copies collapse inside each task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,9 +74,7 @@ def failure_streaks(attempts: DataFrame, threshold: int = 5,
     A failure is an ``http_fetch_failed`` error; any other attempt fetched a
     page and resets the count; attempts without a url are left out.  All
     attempts are numbered by a distributed rank in which each (run, host) is
-    one stretch.  A row's streak is its number minus that of the latest reset
-    of its stretch: looked up in its own chunk, else carried over from the
-    summaries of the chunks before it.
+    one stretch, and streaks are carried over from chunk to chunk.
     """
     failed = F.coalesce(F.col("error") == FETCH_FAILED, F.lit(False))
     rows = (dedupe(attempts, ["run_id", "url", "host", "attempted_at", "error"])
@@ -84,21 +82,53 @@ def failure_streaks(attempts: DataFrame, threshold: int = 5,
             .select("attempt_id", "run_id", "host", "attempted_at", failed.alias("_failed")))
     rows = global_rank(rows, [F.col(c).asc() for c in
                               ("run_id", "host", "attempted_at", "attempt_id")], "_at")
-    rows = rows.select("attempt_id", "run_id", "host", "_failed", "_at",
-                       F.to_json(F.struct("run_id", "host")).alias("_group"),  # nulls kept apart
-                       F.floor(F.col("_at") / F.lit(chunk_rows)).alias("_chunk"))
-    reset = F.max(F.when(~F.col("_failed"), F.col("_at")))
+    rows = rows.withColumn("_group", F.to_json(F.struct("run_id", "host")))     # nulls kept apart
+    return (_with_streak(rows, chunk_rows).select("attempt_id", "run_id", "host", "streak")
+            .withColumn("tripped", F.col("streak") >= threshold))
+
+
+def _running(rows: DataFrame, value: Column, total, name: str, chunk_rows: int) -> DataFrame:
+    """Add ``total`` (``F.max`` or ``F.sum``) of ``value`` over each row's ``_group`` up to its place
+    ``_at``, in two columns: ``{name}_in`` within its chunk and ``{name}_before`` for earlier chunks."""
+    chunk = F.floor(F.col("_at") / F.lit(chunk_rows))
+    rows = rows.withColumn("_chunk", chunk).withColumn("_value", value)
     in_chunk = (Window.partitionBy("_group", "_chunk").orderBy("_at")
                 .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    group = Window.partitionBy("_group")
-    before = group.orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = (rows.groupBy("_group", "_chunk").agg(reset.alias("_last"), F.min("_at").alias("_first"))
-              .select("_group", "_chunk", F.coalesce(F.max("_last").over(before),
-                                                     F.min("_first").over(group) - 1).alias("_carried")))
-    joined = rows.withColumn("_reset", reset.over(in_chunk)).join(chunks, ["_group", "_chunk"])
-    streak = F.when(F.col("_failed"), F.col("_at") - F.coalesce("_reset", "_carried")).otherwise(0)
-    return (joined.select("attempt_id", "run_id", "host", streak.cast("int").alias("streak"))
-            .withColumn("tripped", F.col("streak") >= threshold))
+    before = Window.partitionBy("_group").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = rows.groupBy("_group", "_chunk").agg(total("_value").alias("_part")).select(
+        "_group", "_chunk", total("_part").over(before).alias(f"{name}_before"))
+    return (rows.withColumn(f"{name}_in", total("_value").over(in_chunk))
+            .join(chunks, ["_group", "_chunk"]).drop("_value", "_chunk"))
+
+
+def _with_streak(rows: DataFrame, chunk_rows: int) -> DataFrame:
+    """Add ``streak``, the failures in a row up to and with each row, 0 where none ``_failed``.
+
+    ``_at`` numbers the rows so that each ``_group`` is one stretch.  A streak is a row's number minus
+    that of the latest row that did not fail, or of the one before its group."""
+    first = rows.groupBy("_group").agg((F.min("_at") - 1).alias("_start"))
+    rows = _running(rows, F.when(~F.col("_failed"), F.col("_at")), F.max, "_reset", chunk_rows)
+    reset = F.coalesce("_reset_in", "_reset_before", "_start")
+    return rows.join(first, "_group").withColumn(
+        "streak", F.when(F.col("_failed"), F.col("_at") - reset).otherwise(0).cast("int"))
+
+
+def host_runs(fetches: DataFrame, order: list[Column], threshold: int = 5,
+              chunk_rows: int = STREAK_CHUNK_ROWS) -> DataFrame:
+    """In which run each URL is tried if runs give up on a host after ``threshold`` failed fetches in a row.
+
+    ``fetches`` has ``url, host, fetched``; every run takes a host's URLs in ``order`` (a total one)
+    and leaves those after the stop to the next, which counts from 0.  So a host's run number is one
+    more than the stops before, and runs need not be played through.  Adds ``run`` (from 1) and
+    ``failures``, those in a row in that run, this URL included."""
+    rows = global_rank(fetches, [F.col("host").asc(), *order], "_at").withColumns(
+        {"_group": F.coalesce("host", F.lit("")), "_failed": ~F.col("fetched")})
+    rows = _with_streak(rows, chunk_rows)
+    stop = F.when(F.col("_failed") & (F.col("streak") % threshold == 0), 1).otherwise(0)
+    rows = _running(rows, stop, F.sum, "_stops", chunk_rows)
+    stops = F.col("_stops_in") + F.coalesce("_stops_before", F.lit(0)) - stop
+    failures = F.when(F.col("_failed"), (F.col("streak") - 1) % threshold + 1).otherwise(0)
+    return rows.select(*fetches.columns, (stops + 1).alias("run"), failures.cast("int").alias("failures"))
 
 
 def host_failure_rates(attempts: DataFrame, threshold: int = 5) -> DataFrame:

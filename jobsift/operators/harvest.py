@@ -72,7 +72,7 @@ def attempt_id(*cols: str) -> Column:
     return F.xxhash64(*[F.col(c) for c in cols])
 
 
-def harvest_outcomes(fetched: DataFrame, ruleset: rules.RuleSet, run_id: str,
+def harvest_outcomes(fetched: DataFrame, ruleset: rules.RuleSet, run_id: str | Column,
                      attempted_at: Column, min_fields: int = 3,
                      id_columns: tuple[str, ...] = ("run_id", "url"),
                      spread_input: bool = True) -> DataFrame:

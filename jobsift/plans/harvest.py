@@ -16,10 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift import schemas
+from jobsift.functions import text
 from jobsift.operators import extract, harvest, ranking, spreading
 from jobsift.operators import fetch as fetch_ops
 from jobsift.operators import queue as q
 from jobsift.operators import rules as r
+from jobsift.operators.attempts import host_runs
 from jobsift.plans.queue import BATCH_SIZE, NOW
 from jobsift.plans.rules import load_rules
 from jobsift.sinks import files
@@ -30,6 +32,8 @@ RUN_ID = "harvest-2027-01-01"
 MIN_FIELDS = 3
 # URLs in a drain round: what a crash repeats at most.
 DRAIN_BATCH = 50_000
+# Failed fetches in a row after which a run gives up on a host.
+HOST_STOP = 5
 
 
 def claim_order() -> list[Column]:
@@ -52,16 +56,18 @@ def archive_fetch(pages: DataFrame, max_urls: int | None = None):
     return fetch
 
 
-def live_fetch(fetcher_factory, min_interval_s: float = 0.0, slots_per_host: int = 4):
+def live_fetch(fetcher_factory, min_interval_s: float = 0.0, slots_per_host: int = 4,
+               stop_after: int | None = HOST_STOP):
     """Fetch step that requests batch URLs with an injected fetcher.  The
     fetched pages are written once (they also archive the HTML) and read
-    back, so no later evaluation repeats a request."""
+    back, so no later evaluation repeats a request.  URLs of hosts given up
+    after ``stop_after`` failures in a row are not among the fetches."""
     def fetch(batch: DataFrame, log: RunLog, step: int) -> DataFrame:
-        pages = fetch_ops.fetch_pages(batch.select("url"), fetcher_factory,
-                                      min_interval_s=min_interval_s,
-                                      slots_per_host=slots_per_host)
+        pages = fetch_ops.fetch_pages(batch.select("url", "attempted_at"), fetcher_factory,
+                                      min_interval_s=min_interval_s, slots_per_host=slots_per_host,
+                                      stop_after=stop_after, order=[F.col("attempted_at"), F.col("url")])
         _, pages = log.write(pages, "fetched", step)
-        return batch.join(pages, "url", "left").withColumn("attempted_at", F.col("fetched_at"))
+        return batch.join(pages, "url").withColumn("attempted_at", F.col("fetched_at"))
     return fetch
 
 
@@ -73,7 +79,7 @@ def run_batch(queue: DataFrame, offers: DataFrame, fetch, ruleset: r.RuleSet,
     The outcomes are written first: the DOM pass runs once and the three
     tables derive from that file, not from a re-parse.
     """
-    batch, claimed_queue = q.claim(queue, n, now)
+    batch, _ = q.claim(queue, n, now)
     batch = ranking.global_rank(batch.select("url", "added_at", "lastmod", "lastmod_raw"),
                                 claim_order(), "claim_rank")
     fetched = fetch(batch.select("url", "lastmod", "lastmod_raw",
@@ -84,7 +90,8 @@ def run_batch(queue: DataFrame, offers: DataFrame, fetch, ruleset: r.RuleSet,
     att_path, attempts = log.write(attempts, "attempts", step)
     offers_next = harvest.upsert_offers(offers, harvest.latest_extractions(outcomes), now)
     off_path, _ = log.write(offers_next, "offers", step)
-    queue_next = q.apply_outcomes(claimed_queue, attempts)
+    # Claimed URLs that were not tried, as their host was given up, are still pending in the old queue.
+    queue_next = q.apply_outcomes(queue, attempts)
     q_path, _ = log.write(queue_next, "queue", step)
     return {"outcomes": out_path, "attempts": att_path, "offers": off_path, "queue": q_path}
 
@@ -220,6 +227,30 @@ def harvest_batch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  harvest.batch_of(NOW, BATCH_SIZE))
 
 
+def harvest_with_host_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Harvest all pending URLs in runs that give up on a host after five failed fetches in a row and
+    leave its other URLs to the next run.
+
+    Returns the run that tried each URL.  The attempts, the queue (failed URLs as ``error``) and the
+    offers after the last run are written as their next snapshots."""
+    queue = read_table(spark, tables_dir, "job_queue")
+    pending = queue.where(F.col("status") == "pending").select("url", "added_at", "lastmod", "lastmod_raw")
+    pages = extract.rows_for_urls(read_table(spark, tables_dir, "job_pages"), pending)
+    found = pages.where(text.present("html")).select("url", F.lit(True).alias("fetched")).distinct()
+    fetches = pending.join(found, "url", "left").withColumns({
+        "fetched": F.coalesce("fetched", F.lit(False)), "host": F.lower(text.url_authority("url"))})
+    runs = host_runs(fetches, claim_order(), threshold=HOST_STOP)
+    runs = files.snapshot(ranking.global_rank(runs, [F.col("run").asc(), *claim_order()], "claim_rank"), "host_runs")
+    outcomes = files.snapshot(harvest.harvest_outcomes(
+        harvest.fetch_from_archive(runs, extract.latest_pages(pages)), load_rules(spark, tables_dir),
+        F.format_string("host-stops-%05d", "run"), harvest.in_claim_order(NOW), MIN_FIELDS), "outcomes")
+    attempts = files.snapshot(harvest.attempts_of(outcomes), "harvest_attempts")
+    files.snapshot(q.apply_outcomes(queue, attempts), "job_queue")
+    files.snapshot(harvest.upsert_offers(read_table(spark, tables_dir, "job_offers"),
+                                         harvest.latest_extractions(outcomes), None), "job_offers")
+    return runs.select("url", "host", "run", "fetched", "failures")
+
+
 def refresh_incomplete_offers(spark: SparkSession, tables_dir: str,
                               limit: int | None = None) -> DataFrame:
     """Re-extract every scored offer with incomplete details from its
