@@ -19,7 +19,7 @@ from __future__ import annotations
 import base64
 import codecs
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from jobsift.llm.words import slices
+from jobsift.llm.words import give_back, slices
 
 # How texts are split before merging, with white space as Unicode defines it.
 _SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -233,7 +233,7 @@ class Codec:
     BORDER = re.compile(r" (?=\S)")
     OTHER_SPACE = re.compile(r" (?:\s|\Z)")
     SHORT = 40                  # characters of the longest chunk that is remembered
-    MOST_CHUNKS = 250_000
+    MOST_CHUNKS = 100_000
 
     def __init__(self, ranks: dict[bytes, int], split: str = SPLIT):
         self.transducer = Transducer(ranks)
@@ -254,6 +254,11 @@ class Codec:
         return [ids[found[0]] if len(found) == 1 else
                 tuple(chain.from_iterable(map(ids.__getitem__, found))) for found in pieces]
 
+    def forget(self) -> None:
+        """Drop the remembered chunks; a worker that goes on to other work has no use for them."""
+        self._chunks.clear()
+        give_back()
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of whole texts; chunks not seen before are encoded together."""
         if len(self._chunks) > self.MOST_CHUNKS:
@@ -337,13 +342,15 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", to: str = "toke
     lines = _vocabulary(docs.sparkSession, ranks_path)
 
     @F.arrow_udf(T.ArrayType(T.IntegerType()))
-    def ids_of_text(texts: pa.Array) -> pa.Array:
+    def ids_of_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = _codec(lines.value)
-        ids: list[np.ndarray] = []
-        for i, j, _, _ in slices(texts):
-            ids += codec.encode([t or "" for t in texts[i:j].to_pylist()])
-        ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.zeros(0, dtype=np.int32)]))
+        for texts in batches:
+            ids: list[np.ndarray] = []
+            for i, j, _, _ in slices(texts):
+                ids += codec.encode([t or "" for t in texts[i:j].to_pylist()])
+            ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+            yield pa.ListArray.from_arrays(ends, np.concatenate([*ids, np.zeros(0, dtype=np.int32)]))
+        codec.forget()
 
     # Declared nondeterministic, so that Spark never encodes again for a second use of the ids.
     return docs.withColumn(to, ids_of_text.asNondeterministic()(F.col(text)))

@@ -204,10 +204,13 @@ def label(docs: DataFrame, model: Model, text: str = "text", to: str = "language
     """Add the struct column ``to``: lang, the language of most of a text; score, its share of the
     letters; and spans (lang, start, end in characters) of each language.
 
-    Null, empty and letterless texts are ``und``; so is every text if the model knows no language.
+    Null, empty and letterless texts are ``und``, with no spans; so is every text if the model knows no
+    language.  Digits, punctuation and symbols are no letters in any script.  A column named like the
+    result is replaced.
     """
+    unknown = F.struct(F.lit("und"), F.lit(0.0), F.array()).cast(LABELS)
     if not model.languages:
-        return docs.withColumn(to, F.lit(None).cast(LABELS)).withColumn(
-            to, F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"), F.col(to)["spans"].alias("spans")))
+        return docs.withColumn(to, unknown)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.withColumn(to, F.arrow_udf(lambda t: _label(t, shared.value, penalty), LABELS)(F.col(text)))
+    found = F.arrow_udf(lambda t: _label(t, shared.value, penalty), LABELS)(F.col(text))
+    return docs.withColumn(to, F.when(F.col(text).rlike(r"\p{L}"), found).otherwise(unknown))

@@ -10,6 +10,7 @@ number of rows in an Arrow batch; a single longer text is a slice of its own.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -118,6 +119,15 @@ def find_words(data: np.ndarray, offsets: np.ndarray, belongs: np.ndarray) -> Wo
     return Words(data, bounds, start, end, np.searchsorted(start, bounds))
 
 
+def give_back() -> None:
+    """Return freed memory to the system.  Python workers serve one stage after another, and what the
+    allocators keep for them would add up in an executor."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)      # where the C library has it
+    if trim:
+        trim(0)
+
+
 def slices(column: pa.Array, limit: int = SLICE_BYTES
            ) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Consecutive rows of at most ``limit`` bytes together, or one longer row:
@@ -129,6 +139,7 @@ def slices(column: pa.Array, limit: int = SLICE_BYTES
         j = min(max(j, i + 1), n)
         yield i, j, data, offsets[i:j + 1]
         i = j
+    give_back()
 
 
 def word_slices(column: pa.Array, belongs: np.ndarray, limit: int = SLICE_BYTES
