@@ -11,6 +11,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from jobsift.functions import keywords
+
 # Whitespace as Python's str.split()/str.strip() see it: Unicode White_Space
 # plus the four ASCII information separators (0x1c-0x1f).  Java's \s alone
 # misses no-break spaces, so the (?U) flag is required.
@@ -71,10 +73,14 @@ def contains_any(text: Column, words: Iterable[str]) -> Column:
     """Substring test against a list of literal words (no word boundaries).
 
     One byte-level ``contains`` per word: fastest when ``text`` is a column
-    (stage costly texts in their own projection first).
+    (stage costly texts in their own projection first).  Long lists are found
+    in one pass (:mod:`jobsift.functions.keywords`).
     """
+    words = list(dict.fromkeys(words))
+    if len(words) > keywords.MANY_WORDS:
+        return text.isNotNull() & keywords.least_match(text, [(w, 0) for w in words]).isNotNull()
     cond = F.lit(False)
-    for w in dict.fromkeys(words):
+    for w in words:
         cond = cond | text.contains(F.lit(w))
     return cond
 
@@ -87,6 +93,8 @@ def contains_any_once(text: Column, words: Iterable[str]) -> Column:
     ``contains`` would normalise the text once per word.
     """
     words = list(dict.fromkeys(words))
+    if len(words) > keywords.MANY_WORDS:
+        return contains_any(text, words)
     if not words:
         return F.lit(False)
     if len(words) == 1:

@@ -1,11 +1,11 @@
 """Keyword rules: drop classification, keyword tags, location eligibility and
 scoring priority.
 
-Vocabularies are configuration, not data: the ``rule_words`` table holds a
-few hundred words at most and does not grow with the offers.  ``RuleSet``
-reads it once (with a hard size check) and compiles every list into literal
-``contains`` tests, so each rule is a plain Catalyst expression evaluated in
-the scan's generated code.  No join between offers and words is needed.
+Vocabularies are configuration, not data: the ``rule_words`` table does not
+grow with the offers.  ``RuleSet`` reads it once and compiles every list into
+literal ``contains`` tests, so each rule is a plain Catalyst expression
+evaluated in the scan's generated code; a list of more than a few hundred
+words becomes an automaton instead.  No join between offers and words is needed.
 """
 
 from __future__ import annotations
@@ -15,14 +15,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobsift.functions import labels, text
+from jobsift.functions import keywords, labels, text
 
 # Drop reasons checked against title and description only; every other drop
 # rule reads the combined text of title, company, location and description.
 TITLE_SCOPED_REASONS = ("level_senior",)
 OUTSIDE_AREA_REASON = "location_outside_tricity"
 NO_CITY_RANK = 6
-MAX_RULE_WORDS = 10_000
 
 
 @dataclass(frozen=True)
@@ -64,18 +63,14 @@ class RuleSet:
         return list(zip(self.positions.get(name, range(len(words))), words))
 
     @classmethod
-    def from_table(cls, rule_words: DataFrame, max_words: int = MAX_RULE_WORDS) -> "RuleSet":
+    def from_table(cls, rule_words: DataFrame) -> "RuleSet":
         """Build the rule set from a ``(list_name, rule_order, position, word)`` table.
 
-        The table is configuration of bounded size; it is read to the driver
-        once to compile expressions, and refused if it is larger than
-        ``max_words`` rows.
+        The table is configuration and is read to the driver once, to compile
+        expressions and automata.
         """
         rows = (rule_words.select("list_name", "rule_order", "position", "word")
-                .dropDuplicates(["list_name", "position"])
-                .limit(max_words + 1).collect())
-        if len(rows) > max_words:
-            raise ValueError(f"rule_words holds more than {max_words} rows")
+                .dropDuplicates(["list_name", "position"]).collect())
         lists: dict[str, list[tuple[int, str]]] = {}
         orders: dict[str, int] = {}
         for r in rows:
@@ -184,8 +179,11 @@ def with_priority(df: DataFrame, rules: RuleSet) -> DataFrame:
     rank = F.lit(NO_CITY_RANK)
     # Positions are the ranks; check from the largest so the smallest wins.
     ranked = sorted(rules.ranked("city_rank"), reverse=True)
-    for pos, word in ranked:
-        rank = F.when(loc.contains(F.lit(word)), F.lit(pos)).otherwise(rank)
+    if len(ranked) > keywords.MANY_WORDS:
+        rank = F.coalesce(keywords.least_match(loc, [(word, pos) for pos, word in ranked]), rank)
+    else:
+        for pos, word in ranked:
+            rank = F.when(loc.contains(F.lit(word)), F.lit(pos)).otherwise(rank)
     return staged.withColumns({
         "topic_match": text.contains_any(F.col("_topic_t"), rules.words("topic_words")),
         "city_rank": rank.cast("int")}).drop("_topic_t", "_loc_t")
