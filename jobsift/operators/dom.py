@@ -7,6 +7,9 @@ forms the site layouts need: tag, ``#id``, ``.class``, ``[attr='v']``,
 ``[attr*='v']``, their combinations, the descendant combinator and comma
 groups.  Text extraction skips comments, scripts and styles.
 
+The page keeps an index of its elements by tag, id, class and attribute, filled while the
+tree is built, so a selector looks only at the elements that its rarest part names.
+
 Tree rules: void elements hold no children; an end tag closes the nearest
 open element of that name (and everything opened inside it); a stray end tag
 is ignored.
@@ -24,22 +27,14 @@ HIDDEN_TEXT = {"script", "style"}
 
 
 class Node:
-    __slots__ = ("tag", "attrs", "children", "parent")
+    __slots__ = ("tag", "attrs", "children", "parent", "place")
 
     def __init__(self, tag: str, attrs: dict[str, str], parent: "Node | None"):
         self.tag = tag
         self.attrs = attrs
         self.children: list = []      # Node or str (text) items
         self.parent = parent
-
-    # -- traversal ---------------------------------------------------------
-    def elements(self):
-        """Descendant elements in document order (pre-order)."""
-        stack = [c for c in reversed(self.children) if isinstance(c, Node)]
-        while stack:
-            node = stack.pop()
-            yield node
-            stack.extend(c for c in reversed(node.children) if isinstance(c, Node))
+        self.place = 0                # in document order
 
     def child_elements(self):
         return [c for c in self.children if isinstance(c, Node)]
@@ -64,21 +59,46 @@ class Node:
         return sep.join(s for s in (t.strip() for t in self.strings()) if s)
 
 
+class Page(Node):
+    """The root of a page; ``index`` lists its elements, in order, by what selectors ask for."""
+
+    __slots__ = ("index", "size")
+
+    def __init__(self):
+        super().__init__("#document", {}, None)
+        self.index: dict[tuple[str, str | None], list[Node]] = {}
+        self.size = 0
+
+    def add(self, node: Node):
+        self.size += 1
+        node.place = self.size
+        keys = {("tag", node.tag), *(("has", name) for name in node.attrs),
+                *(("class", name) for name in node.attrs.get("class", "").split())}
+        if "id" in node.attrs:
+            keys.add(("id", node.attrs["id"]))
+        for key in keys:
+            self.index.setdefault(key, []).append(node)
+
+
 class _Builder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.root = Node("#document", {}, None)
+        self.root = Page()
         self.open: list[Node] = [self.root]
 
-    def handle_starttag(self, tag, attrs):
+    def _begin(self, tag, attrs) -> Node:
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.open[-1])
         self.open[-1].children.append(node)
+        self.root.add(node)
+        return node
+
+    def handle_starttag(self, tag, attrs):
+        node = self._begin(tag, attrs)
         if tag not in VOID:
             self.open.append(node)
 
     def handle_startendtag(self, tag, attrs):
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, self.open[-1])
-        self.open[-1].children.append(node)
+        self._begin(tag, attrs)
 
     def handle_endtag(self, tag):
         for i in range(len(self.open) - 1, 0, -1):
@@ -90,7 +110,7 @@ class _Builder(HTMLParser):
         self.open[-1].children.append(data)
 
 
-def parse(html: str) -> Node:
+def parse(html: str) -> Page:
     builder = _Builder()
     builder.feed(html)
     builder.close()
@@ -123,6 +143,15 @@ def _compile_simple(text: str):
     return tag, tests
 
 
+def _keys(simple) -> list[tuple[str, str | None]]:
+    """The lists of a page's index that hold every element a simple selector matches."""
+    tag, tests = simple
+    keys = [("tag", tag)] if tag else []
+    for op, name, value in tests:
+        keys.append((name, value) if op == "class" or (op, name) == ("eq", "id") else ("has", name))
+    return keys
+
+
 def _matches(node: Node, simple) -> bool:
     tag, tests = simple
     if tag is not None and node.tag != tag:
@@ -144,8 +173,8 @@ class Selector:
     """A comma group of descendant chains of simple selectors."""
 
     def __init__(self, text: str):
-        self.chains = [[_compile_simple(s) for s in part.split()]
-                       for part in text.split(",") if part.strip()]
+        chains = [[_compile_simple(s) for s in part.split()] for part in text.split(",") if part.strip()]
+        self.chains = [(chain, _keys(chain[-1])) for chain in chains]
 
     def _chain_matches(self, node: Node, chain) -> bool:
         if not _matches(node, chain[-1]):
@@ -158,14 +187,20 @@ class Selector:
             anc = anc.parent
         return i < 0
 
-    def matches(self, node: Node) -> bool:
-        return any(self._chain_matches(node, c) for c in self.chains)
-
-    def select(self, root: Node) -> list[Node]:
-        return [n for n in root.elements() if self.matches(n)]
+    def select(self, page: Page) -> list[Node]:
+        """The elements that match, in document order."""
+        found = {}
+        for chain, keys in self.chains:
+            named = min((page.index.get(k, ()) for k in keys), key=len)
+            found.update((n.place, n) for n in named if self._chain_matches(n, chain))
+        return [found[place] for place in sorted(found)]
 
-    def select_one(self, root: Node) -> Node | None:
-        return next((n for n in root.elements() if self.matches(n)), None)
+    def select_one(self, page: Page) -> Node | None:
+        firsts = []
+        for chain, keys in self.chains:
+            named = min((page.index.get(k, ()) for k in keys), key=len)
+            firsts.append(next((n for n in named if self._chain_matches(n, chain)), None))
+        return min(filter(None, firsts), key=lambda n: n.place, default=None)
 
 
 _CACHE: dict[str, Selector] = {}
@@ -178,7 +213,7 @@ def selector(text: str) -> Selector:
     return found
 
 
-def first_text(root: Node, selectors: list[str]) -> str | None:
+def first_text(root: Page, selectors: list[str]) -> str | None:
     """Text of the first element of the first selector that yields text;
     each selector looks only at its first match."""
     for sel in selectors:

@@ -21,15 +21,16 @@ def usable_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.latest_pages(_pages(spark, tables_dir))
 
 
-def candidates(spark: SparkSession, tables_dir: str, known_site: bool | None = None) -> DataFrame:
-    """Every candidate field of every URL's latest usable page (already
-    spread over the shuffle partitions by the per-URL aggregation).  With
+def candidates(spark: SparkSession, tables_dir: str, *parts: str, known_site: bool | None = None) -> DataFrame:
+    """The candidate fields of every URL's latest usable page (already
+    spread over the shuffle partitions by the per-URL aggregation): those of
+    ``parts`` (:data:`jobsift.operators.extract.PARTS`), or all.  With
     ``known_site`` only pages on the known site layouts, or only others, are
     read and parsed."""
     pages = _pages(spark, tables_dir)
     if known_site is not None:
         pages = pages.where((extract.route("url") != extract.GENERIC) == F.lit(known_site))
-    return extract.dom_pass(extract.latest_pages(pages), spread_input=False)
+    return extract.dom_pass(extract.latest_pages(pages), spread_input=False, parts=parts or extract.PARTS)
 
 
 def route_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,24 +62,24 @@ def _clean(c):
 
 
 def extract_open_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = candidates(spark, tables_dir)
+    c = candidates(spark, tables_dir, "og")
     return c.select("url", _clean("og_title").alias("og_title"),
                     _clean("og_description").alias("og_description"))
 
 
 def extract_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return candidates(spark, tables_dir).select("url", "sections")
+    return candidates(spark, tables_dir, "sections").select("url", "sections")
 
 
 def extract_generic(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = candidates(spark, tables_dir, known_site=False)
+    c = candidates(spark, tables_dir, "gen", known_site=False)
     return c.select("url", F.col("gen_title").alias("title"),
                     F.col("gen_description").alias("description"))
 
 
 def extract_site_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Selector-based fields of pages on the two known site layouts."""
-    c = candidates(spark, tables_dir, known_site=True)
+    c = candidates(spark, tables_dir, "dom", known_site=True)
     return c.select("url", "source", *[F.col(f"dom_{f}").alias(f) for f in
                                        ("title", "company", "salary", "location", "description",
                                         "stack")])
@@ -86,7 +87,7 @@ def extract_site_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_json_ld(spark: SparkSession, tables_dir: str) -> DataFrame:
     """JobPosting fields flattened from each page's JSON-LD."""
-    c = candidates(spark, tables_dir)
+    c = candidates(spark, tables_dir, "ld")
     return c.select("url", *[F.col(f"ld_{f}").alias(f) for f in
                              ("title", "company", "location", "salary", "description",
                               "posted_at")])
@@ -94,7 +95,7 @@ def extract_json_ld(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def extract_page_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Field aliases found in each page's embedded application state."""
-    c = candidates(spark, tables_dir)
+    c = candidates(spark, tables_dir, "state")
     return c.select("url", *[F.col(f"state_{f}").alias(f) for f in
                              ("title", "company", "salary", "location", "description",
                               "stack")])

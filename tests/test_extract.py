@@ -156,3 +156,21 @@ def test_deeply_nested_page_keeps_its_fields(spark):
 def test_authority_begins_after_the_first_scheme_separator(spark):
     df = spark.createDataFrame([("view:https://justjoin.example/x",)], "url string")
     assert df.select(extract.route("url")).first()[0] == "justjoin"
+
+
+def test_selectors_find_elements_in_document_order():
+    page = dom.parse("<div id=a class='x y'><p class=y>1</p><P>2<b class='z y' data-k='long-value'>3</b></P></div>"
+                     "<section><p id=a>4</p><br class=y></section>")
+    text = lambda selector: [n.text() or n.tag for n in dom.selector(selector).select(page)]
+    assert text("p") == ["1", "23", "4"] and text(".y") == ["123", "1", "3", "br"]
+    assert text("#a") == ["123", "4"] and text("div .y, section p, .x") == ["123", "1", "3", "4"]
+    assert text("[data-k*='value'], p#a") == ["3", "4"] and text("b.y[data-k='long-value']") == ["3"]
+    assert text("nav") == text("p.missing") == [] and dom.selector("section p, b").select_one(page).text() == "3"
+
+
+def test_only_the_parts_asked_for_are_looked_for():
+    html = "<meta property='og:title' content='A'><h1>B</h1>"
+    whole = extract.extract_page(extract.GENERIC, html)
+    assert whole["og_title"] == "A" and whole["gen_title"] == "B"
+    found = extract.extract_page(extract.GENERIC, html, parts=("og",))
+    assert found["og_title"] == "A" and "gen_title" not in found
