@@ -234,7 +234,8 @@ def harvest_with_host_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
     Returns the run that tried each URL.  The attempts, the queue (failed URLs as ``error``) and the
     offers after the last run are written as their next snapshots."""
     queue = read_table(spark, tables_dir, "job_queue")
-    pending = queue.where(F.col("status") == "pending").select("url", "added_at", "lastmod", "lastmod_raw")
+    pending = read_table(spark, tables_dir, "job_queue", ["url", "added_at", "lastmod", "lastmod_raw"],
+                         where="status = 'pending'")
     pages = extract.rows_for_urls(read_table(spark, tables_dir, "job_pages"), pending)
     found = pages.where(text.present("html")).select("url", F.lit(True).alias("fetched")).distinct()
     fetches = pending.join(found, "url", "left").withColumns({

@@ -72,7 +72,8 @@ def export_ranking_markdown(spark: SparkSession, tables_dir: str,
 def near_duplicate_offers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offers with nearly the same description, such as one job posted on several sites, as groups,
     so that each job is scored and counted once."""
-    groups = similar_texts.similar_groups(_offers(spark, tables_dir), "url", "description", percent=80)
+    offers = read_table(spark, tables_dir, "job_offers", ["url", "description"])
+    groups = similar_texts.similar_groups(offers, "url", "description", percent=80)
     return groups.select(F.col("key").alias("url"), F.col("group").alias("group_url"), "group_size")
 
 

@@ -80,13 +80,14 @@ def score_offers_with_model(spark: SparkSession, tables_dir: str, model_factory,
 
 
 def resume_scoring(spark: SparkSession, tables_dir: str, model_factory=None, partitions: int = 1,
-                   pause_s: float = scoring.CALL_PAUSE_S) -> DataFrame:
+                   pause_s: float = scoring.CALL_PAUSE_S, log: RunLog | None = None) -> DataFrame:
     """Score every waiting offer from stored replies, and ask the model only
     about the others.
 
     Stores the reused scores in the next offers snapshot and the prompts still
     to be sent; with a ``model_factory`` it also sends them and stores the
-    replies.  Returns what each waiting offer had before these calls.
+    replies in ``log``.  With the ``log`` of a stopped run it goes on there, and
+    pays for no reply twice.  Returns what each waiting offer had before these calls.
     """
     offers = read_table(spark, tables_dir, "job_offers")
     replies = read_table(spark, tables_dir, "model_replies")
@@ -98,6 +99,6 @@ def resume_scoring(spark: SparkSession, tables_dir: str, model_factory=None, par
     cv = scoring.profile_text(read_table(spark, tables_dir, "cv_profile"))
     prompts = files.snapshot(scoring.build_prompts(unscored, cv), "prompts")
     if model_factory is not None:
-        scoring.send_prompts(prompts, model_factory, RunLog.fresh(spark, "model_replies"),
+        scoring.send_prompts(prompts, model_factory, log or RunLog.fresh(spark, "model_replies"),
                              partitions, pause_s)
     return states.select("url", "state", "calls", F.col("new_score.score").alias("score"))

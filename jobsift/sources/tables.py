@@ -11,35 +11,11 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base_dir`` with its fixed schema."""
-    return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
-
-
-def scan_table(spark: SparkSession, path: str, schema, columns: list[str] | None = None,
+def read_table(spark: SparkSession, base_dir: str, name: str, columns: list[str] | None = None,
                where: Column | str | None = None) -> DataFrame:
-    """Filtered, projected scan.
-
-    The filter and the projection are plain DataFrame operations on the
-    Parquet relation, so Catalyst pushes the predicate into the scan and reads
-    only the named columns.
-    """
-    df = spark.read.schema(schema).parquet(path)
+    """Read table ``name`` from ``base_dir`` with its fixed schema: all of it, or the ``columns`` of the
+    rows that meet ``where``.  Spark pushes the condition into the scan and reads only the columns used."""
+    df = spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
     if where is not None:
         df = df.where(where)
-    if columns:
-        df = df.select(*columns)
-    return df
-
-
-class Tables:
-    """Lazy access to the tables of one folder: ``Tables(spark, d).job_offers``."""
-
-    def __init__(self, spark: SparkSession, base_dir: str):
-        self.spark = spark
-        self.base_dir = base_dir
-
-    def __getattr__(self, name: str) -> DataFrame:
-        if name not in schemas.TABLES:
-            raise AttributeError(name)
-        return read_table(self.spark, self.base_dir, name)
+    return df.select(*columns) if columns else df

@@ -145,3 +145,19 @@ def test_resume_scoring_reuses_stored_replies(spark, sf_small):
     assert states and all((r.state == "reused") == (u in usable) == (r.score is not None)
                           for u, r in states.items())
     assert all((r.state == "new") == (r.calls == 0) for r in states.values())
+
+
+def test_resumed_scoring_pays_for_no_reply_twice(spark, sf_small):
+    log = RunLog.fresh(spark, "model_replies")
+    # Invented replies tell which of the two runs asked for them.
+    for run in ("first", "second"):
+        scoring_jobs.resume_scoring(spark, sf_small, lambda run=run: lambda prompt: run, pause_s=0, log=log)
+    replies = log.union_of("replies", None).collect()
+    assert replies and {r.reply for r in replies} == {"first"}
+
+
+def test_tables_are_filtered_and_pruned_in_the_scan(spark, sf_small):
+    df = read_table(spark, sf_small, "job_queue", ["url"], where="status = 'pending'")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(status,pending)" in plan and "ReadSchema: struct<url:string,status:string>" in plan
+    assert df.columns == ["url"] and df.count() == read_table(spark, sf_small, "job_queue").where("status = 'pending'").count()
