@@ -28,6 +28,38 @@ def _automaton(ranked: tuple[tuple[str, int], ...]) -> ahocorasick.Automaton:
     return automaton
 
 
+def _stands_alone(text: str, word: str, end: int) -> bool:
+    """Whether the word that ends before ``end`` has no letter or digit at its sides; white space at its
+    own ends is not part of it."""
+    first = end - len(word.lstrip())
+    last = end - len(word) + len(word.rstrip())
+    around = text[max(first - 1, 0):first] + text[last:last + 1]
+    return not any(c.isalpha() or c.isdecimal() for c in around)
+
+
+def words_found(text: Column, words: list[str]) -> Column:
+    """The distinct ``words`` that occur in ``text``, as (word, alone): whether any occurrence of it is more
+    than a part of a longer word.  One pass over each text, however many words there are; an empty word
+    and a null text find nothing."""
+    ranked = tuple((word, i) for i, word in enumerate(dict.fromkeys(words)) if word)
+    names = list(dict.fromkeys(words))
+
+    @F.arrow_udf(T.ArrayType(T.StructType([T.StructField("word", T.StringType()),
+                                           T.StructField("alone", T.BooleanType())])))
+    def found(texts: pa.Array) -> pa.Array:
+        rows = []
+        for t in texts.to_pylist():
+            alone: dict[str, bool] = {}
+            for end, i in _automaton(ranked).iter(t) if t and ranked else ():
+                word = names[i]
+                alone[word] = alone.get(word, False) or _stands_alone(t, word, end + 1)
+            rows.append([{"word": w, "alone": a} for w, a in alone.items()])
+        return pa.array(rows, pa.list_(pa.struct([("word", pa.string()), ("alone", pa.bool_())])))
+
+    # Declared nondeterministic, so that no text is searched again for a second use of the result.
+    return found.asNondeterministic()(text)
+
+
 def least_match(text: Column, ranks: list[tuple[str, int]]) -> Column:
     """The least rank of the words that occur in ``text``, anywhere in it; null if none does.
 

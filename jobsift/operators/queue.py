@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobsift import schemas
@@ -252,6 +252,26 @@ def apply_outcomes(queue: DataFrame, attempts: DataFrame, only_newer: bool = Fal
     }).select(*QUEUE)
 
 
+def listing_lifetimes(queue: DataFrame) -> DataFrame:
+    """How long URLs stay listed on each feed: the Kaplan-Meier estimate, in whole days.
+
+    A URL seen within a day of its feed's latest sighting is still open: it counts as at risk up to its age
+    and never as closed.  URLs are counted per feed and day first, so the windows see one row for each day.
+    """
+    day = F.lit(86_400_000_000)
+    seen, added = F.unix_micros("last_seen"), F.unix_micros("added_at")
+    latest = queue.groupBy("source").agg(F.max(seen).alias("latest"))
+    ages = queue.select("source", seen.alias("seen"), F.greatest(
+        F.floor((seen - added) / day), F.lit(0)).cast("long").alias("day")).join(latest, "source")
+    days = ages.groupBy("source", "day").agg(
+        F.count(F.lit(1)).alias("urls"), F.count_if(F.col("latest") - F.col("seen") >= day).alias("closed"))
+    by_age = Window.partitionBy("source")
+    counted = days.withColumn("at_risk", F.sum("urls").over(by_age.orderBy(F.col("day").desc())))
+    stay = F.product(1 - F.col("closed") / F.col("at_risk")).over(
+        by_age.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return counted.where("closed > 0").select("source", "day", "at_risk", "closed", stay.alias("share_open"))
+
+
 def sync_states(offers: DataFrame, entries: DataFrame) -> DataFrame:
     """Per offer ``url, state, lastmod``: ``gone`` if no sitemap entry lists it,
     ``changed`` if its listed lastmod is later than the fetch, else ``current``."""

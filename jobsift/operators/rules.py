@@ -97,6 +97,14 @@ def _normalised_texts(url="url", title="title", company="company", location="loc
     return {"_rule_t": t, "_rule_d": d, "_rule_c": c}
 
 
+def outside_area(rules: RuleSet, c: Column) -> Column:
+    """Whether an offer with the combined text ``c`` needs presence in a city that isn't allowed."""
+    return (~text.contains_any(c, rules.words("remote_words"))
+            & (text.contains_any(c, rules.words("hybrid_words"))
+               | text.contains_any(c, rules.words("onsite_words")))
+            & ~text.contains_any(c, rules.words("allowed_cities")))
+
+
 def _reason_over(rules: RuleSet, t: Column, d: Column, c: Column) -> Column:
     """First firing drop reason over already normalised texts (null = kept)."""
     reason = None
@@ -104,10 +112,7 @@ def _reason_over(rules: RuleSet, t: Column, d: Column, c: Column) -> Column:
         fired = (text.contains_any(t, words) | text.contains_any(d, words)
                  if name in TITLE_SCOPED_REASONS else text.contains_any(c, words))
         reason = F.when(fired, F.lit(name)) if reason is None else reason.when(fired, F.lit(name))
-    outside = (~text.contains_any(c, rules.words("remote_words"))
-               & (text.contains_any(c, rules.words("hybrid_words"))
-                  | text.contains_any(c, rules.words("onsite_words")))
-               & ~text.contains_any(c, rules.words("allowed_cities")))
+    outside = outside_area(rules, c)
     reason = (F.when(outside, F.lit(OUTSIDE_AREA_REASON)) if reason is None
               else reason.when(outside, F.lit(OUTSIDE_AREA_REASON)))
     return reason.otherwise(F.lit(None).cast("string"))
@@ -136,6 +141,39 @@ def classify(df: DataFrame, rules: RuleSet) -> DataFrame:
     return with_drop_reason(df, rules).withColumn("drop", F.col("reason").isNotNull())
 
 
+def word_effects(offers: DataFrame, rules: RuleSet) -> DataFrame:
+    """What each word of the drop rules does: one row per list and distinct word.
+
+    ``hits``: offers in whose texts it occurs; ``inside_only``: those where it only occurs inside longer
+    words; ``rescued``: those that nothing but this word drops, with their mean score.
+    """
+    norm = _normalised_texts()
+    texts = offers.select(F.col("matching_score.score").alias("score"), norm["_rule_c"].alias("c"),
+                          # No word holds the separator, so none is found across the two texts.
+                          F.concat_ws("\0", norm["_rule_t"], norm["_rule_d"]).alias("td"))
+    found = texts.select("score", outside_area(rules, F.col("c")).alias("outside"), *[
+        keywords.words_found(F.col("td" if name in TITLE_SCOPED_REASONS else "c"), words).alias(name)
+        for name, words in rules.drop_rules])
+
+    def of_list(name: str) -> Column:
+        return F.transform(name, lambda x: F.struct(
+            F.lit(name).alias("list_name"), x["word"].alias("word"), x["alone"].alias("alone")))
+
+    hits = F.concat(F.array().cast("array<struct<list_name:string,word:string,alone:boolean>>"),
+                    *[of_list(name) for name, _ in rules.drop_rules])
+    found = found.select("score", "outside", hits.alias("hits"))
+    rescued = ~F.col("outside") & (F.size("hits") == 1)
+    counts = found.select("score", rescued.alias("rescued"), F.explode("hits").alias("h")).groupBy(
+        "h.list_name", "h.word").agg(
+        F.count(F.lit(1)).alias("hits"), F.count_if(~F.col("h.alone")).alias("inside_only"),
+        F.count_if("rescued").alias("rescued"), F.avg(F.when(F.col("rescued"), F.col("score"))).alias("avg_score"))
+    listed = [(name, word) for name, words in rules.drop_rules for word in dict.fromkeys(words)]
+    vocabulary = offers.sparkSession.createDataFrame(listed, "list_name string, word string")
+    return vocabulary.join(counts, ["list_name", "word"], "left").select(
+        "list_name", "word", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("hits", "inside_only", "rescued")],
+        "avg_score")
+
+
 def tag_text() -> Column:
     parts = [F.coalesce(F.col(c), F.lit("")) for c in ("title", "company", "location", "description")]
     return text.norm(F.concat_ws(" ", *parts))

@@ -252,6 +252,26 @@ def harvest_with_host_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.select("url", "host", "run", "fetched", "failures")
 
 
+def recover_unknown_hosts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offers of job sites without an extractor, from the structured job postings in their pages.
+
+    Returns every posting found.  Those with enough fields are stored in the next offers snapshot, where
+    known offers keep their scores, and their URLs are ``done`` or ``filtered`` in the next queue snapshot."""
+    pages = read_table(spark, tables_dir, "job_pages", where=extract.route("url") == extract.GENERIC)
+    found = files.snapshot(extract.posted_offers(extract.latest_pages(pages)), "recovered_offers")
+    complete = found.where("passed").withColumns({
+        "lastmod": F.lit(None).cast("timestamp"), "lastmod_raw": F.lit(None).cast("string")})
+    files.snapshot(harvest.upsert_offers(read_table(spark, tables_dir, "job_offers"), complete, NOW), "job_offers")
+    judged = r.with_drop_reason(complete, load_rules(spark, tables_dir), "filter_reason")
+    attempts = judged.select(
+        "url", F.xxhash64("url").alias("attempt_id"), F.lit(NOW).cast("timestamp").alias("attempted_at"),
+        F.when(F.col("filter_reason").isNull(), "done").otherwise("filtered").alias("status"), "filter_reason",
+        F.lit(None).cast("string").alias("error"))
+    files.snapshot(q.apply_outcomes(read_table(spark, tables_dir, "job_queue"), attempts), "job_queue")
+    return found.select("url", "title", "company", "location", "salary", "posted_at", "description",
+                        F.col("passed").alias("complete"))
+
+
 def refresh_incomplete_offers(spark: SparkSession, tables_dir: str,
                               limit: int | None = None) -> DataFrame:
     """Re-extract every scored offer with incomplete details from its

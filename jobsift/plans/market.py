@@ -106,14 +106,17 @@ def market_summary_report(spark: SparkSession, tables_dir: str,
                           out_path: str | None = None) -> DataFrame:
     """Long-format market summary, written as one CSV file and returned as
     read back from that file."""
-    report = reports.summary_report(_offers(spark, tables_dir), k=10)
+    return write_market_summary(_offers(spark, tables_dir), out_path or files.output_path(spark, "market_summary"))
+
+
+def write_market_summary(offers: DataFrame, out_path: str) -> DataFrame:
+    report = reports.summary_report(offers, k=10)
     report = report.orderBy(
         F.array_position(F.array(*[F.lit(s) for s in
                                     ("totals", "modes", "companies", "cities", "skills")]),
                          F.col("section")),
         "position")
-    return files.write_single_csv(report, out_path or files.output_path(spark, "market_summary"),
-                                  schema="section string, position int, label string, value string")
+    return files.write_single_csv(report, out_path, schema="section string, position int, label string, value string")
 
 
 def skill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -99,6 +99,11 @@ def host_fetch_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     return q.host_fetch_plan(_queue(spark, tables_dir))
 
 
+def listing_lifetimes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long offers stay listed on each feed, to know how soon one must apply."""
+    return q.listing_lifetimes(read_table(spark, tables_dir, "job_queue", ["source", "added_at", "last_seen"]))
+
+
 def sync_offers_with_sitemaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which stored offers the sitemaps dropped or report as changed; changed
     ones go back to the queue (next snapshot), damaged files are listed."""
@@ -136,6 +141,18 @@ def queue_source_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- DuckDB statements ------------------------------------------------------
 
+LISTING_LIFETIMES_SQL = """
+WITH ages AS (
+  SELECT source, greatest(floor((epoch_us(last_seen) - epoch_us(added_at)) / 86400000000), 0)::BIGINT AS day,
+         epoch_us(max(last_seen) OVER (PARTITION BY source)) - epoch_us(last_seen) >= 86400000000 AS closed
+  FROM job_queue),
+closings AS (SELECT source, day, count(*) AS closed FROM ages WHERE closed GROUP BY ALL),
+counted AS (
+  SELECT source, day, (SELECT count(*) FROM ages a WHERE a.source = c.source AND a.day >= c.day) AS at_risk, closed
+  FROM closings c)
+SELECT source, day, at_risk, closed, product(1 - closed / at_risk) OVER (PARTITION BY source ORDER BY day) AS share_open
+FROM counted"""
+
 STATUS_COUNTS_SQL = """
 SELECT count(*) AS total,
        count(*) FILTER (WHERE status = 'pending') AS pending,

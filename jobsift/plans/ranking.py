@@ -50,10 +50,13 @@ def ranked_showcase(spark: SparkSession, tables_dir: str) -> DataFrame:
 def export_ranking_csv(spark: SparkSession, tables_dir: str,
                        out_path: str | None = None) -> DataFrame:
     """Write the ranked scored offers as one CSV file; return its data rows."""
-    rows = ranking.export_rows(_offers(spark, tables_dir)).orderBy("rank").select(*EXPORT_COLUMNS)
-    path = out_path or files.output_path(spark, "ranking_csv")
+    return write_ranking_csv(_offers(spark, tables_dir), out_path or files.output_path(spark, "ranking_csv"))
+
+
+def write_ranking_csv(offers: DataFrame, out_path: str) -> DataFrame:
+    rows = ranking.export_rows(offers).orderBy("rank").select(*EXPORT_COLUMNS)
     return files.write_single_csv(
-        rows, path, schema="score int, title string, company string, location string, "
+        rows, out_path, schema="score int, title string, company string, location string, "
                            "salary string, url string")
 
 

@@ -29,6 +29,12 @@ def drop_reason_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
                          (F.col("n") / F.sum("n").over(Window.partitionBy())).alias("share"))
 
 
+def rule_word_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which offers each word of the drop rules alone rejects, how well those match, and how often the
+    word only hits inside other words."""
+    return rules.word_effects(read_table(spark, tables_dir, "job_offers"), load_rules(spark, tables_dir))
+
+
 def tag_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
     offers = read_table(spark, tables_dir, "job_offers")
     return rules.tag_keywords(offers, load_rules(spark, tables_dir))

@@ -161,12 +161,13 @@ def harvest_fetches(pages: DataFrame, queue: DataFrame, ruleset: r.RuleSet,
     run, URL, fetch time and HTML, so the same page always yields the same
     attempt.
     """
+    # HTML moves once, to be parsed; only the fields found are joined to the queue.
+    outcomes = harvest.harvest_outcomes(pages.select("url", "html", "fetched_at", "elapsed_s"), ruleset, run_id,
+                                        F.col("fetched_at"), id_columns=("run_id", "url", "fetched_at", "html"))
     # The queue is filtered to the batch's URLs first (a semi-join whose
     # build side is the URL list), so a batch never shuffles the whole queue.
     lastmods = extract.rows_for_urls(queue.select("url", "lastmod", "lastmod_raw"), pages)
-    fetched = pages.select("url", "html", "fetched_at", "elapsed_s").join(lastmods, "url", "left")
-    return harvest.harvest_outcomes(fetched, ruleset, run_id, F.col("fetched_at"),
-                                    id_columns=("run_id", "url", "fetched_at", "html"))
+    return outcomes.drop("lastmod", "lastmod_raw").join(lastmods, "url", "left").select(*harvest.OUTCOME_COLUMNS)
 
 
 def merge_outcomes(queue: DataFrame, offers: DataFrame,
