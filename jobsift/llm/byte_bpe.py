@@ -10,8 +10,9 @@ transitions are determinised when a text first needs them; there are at most as
 many as the trie has nodes.  A token is emitted once every unfinished one begins
 after it, so the lookahead is bounded by the longest tokens.
 
-Decoding is the inverse table followed by an incremental UTF-8 state machine, for
-token streams that split a character over several tokens.
+Decoding takes tokens in chunks: a table gives their bytes, and an incremental UTF-8
+state machine the text.  A character that two tokens share may be split between chunks;
+the machine keeps its first bytes until the others come.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from __future__ import annotations
 import base64
 import codecs
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
@@ -302,16 +303,21 @@ class Decoder:
 class Utf8Stream:
     """Text from a stream of tokens: keeps the bytes of an unfinished character for the next."""
 
-    def __init__(self, tokens: dict[int, bytes]):
-        self.tokens = tokens
+    def __init__(self, decoder: Decoder):
+        self.decoder = decoder
         self._machine = codecs.getincrementaldecoder("utf-8")(errors="replace")
 
-    def feed(self, ids: Iterable[int]) -> str:
-        return self._machine.decode(b"".join(self.tokens[i] for i in ids))
+    def feed(self, ids: Sequence[int]) -> str:
+        return self._machine.decode(self.decoder.decode(np.asarray(ids, dtype=np.int64)))
 
     def close(self) -> str:
+        """What is left of a character that never ended, as a replacement character."""
         return self._machine.decode(b"", final=True)
 
+    def read(self, ids: Sequence[int], chunk: int = 1 << 14) -> str:
+        """The whole text of a finished sequence, ``chunk`` tokens at a time."""
+        return "".join([*(self.feed(ids[i:i + chunk]) for i in range(0, len(ids), chunk)), self.close()])
+
 
 def parse_ranks(lines: bytes) -> dict[bytes, int]:
     """The content of a rank file: a base64 token and its rank on each line."""
@@ -357,15 +363,16 @@ def encode(docs: DataFrame, ranks_path: str, text: str = "text", to: str = "toke
 
 
 def decode(tokens: DataFrame, ranks_path: str, ids: str = "token_ids", to: str = "decoded") -> DataFrame:
-    """Add the bytes that column ``ids`` stands for (UTF-8 if the ids came from a whole text);
-    null gives no bytes."""
+    """Add the text that column ``ids`` stands for; null gives an empty one.  Bytes that are no UTF-8, as in
+    ids that were cut within a character, become replacement characters.  A column named ``to`` is replaced."""
     lines = _vocabulary(tokens.sparkSession, ranks_path)
 
-    @F.arrow_udf(T.BinaryType())
-    def bytes_of_ids(column: pa.Array) -> pa.Array:
+    @F.arrow_udf(T.StringType())
+    def text_of_ids(column: pa.Array) -> pa.Array:
         decoder = _decoder(lines.value)
         flat = column.flatten().to_numpy(zero_copy_only=False)
         ends = np.cumsum(pc.fill_null(pc.list_value_length(column), 0).to_numpy(zero_copy_only=False))
-        return pa.array([decoder.decode(flat[a:b]) for a, b in zip([0, *ends[:-1]], ends)], pa.binary())
+        stream = Utf8Stream(decoder)
+        return pa.array([stream.read(flat[a:b]) for a, b in zip([0, *ends[:-1]], ends)], pa.string())
 
-    return tokens.withColumn(to, bytes_of_ids(F.col(ids)))
+    return tokens.withColumn(to, text_of_ids(F.col(ids)))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobsift.llm import (byte_bpe, decontamination, exact_search, language_spans, minhash, ngram_model,
-                          personal_data, simhash, substring_dedup, token_counts, toxicity, whitening)
+                          personal_data, simhash, substring_dedup, toxicity, whitening)
 from jobsift.sources.tables import table_path
 
 
@@ -111,15 +111,10 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
                         written(F.col("personal.spans")).alias("spans"))
 
 
-def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, with all documents as one batch of inserts."""
-    docs = _table(spark, tables_dir, "documents").select("source", "lang", "text")
-    counted = byte_bpe.encode(docs, _ranks_path()).select(
-        "source", "lang", F.lit("byte_bpe_50k").alias("tokenizer"), F.size("token_ids").alias("tokens"),
-        F.lit(None).cast("int").alias("old_tokens"))
-    totals = token_counts.TokenTotals.fresh(spark)
-    totals.commit(1, counted)
-    return totals.read()
+def count_tokens(docs: DataFrame) -> DataFrame:
+    """The documents with their number of tokens and the tokenizer's version, in place of their text."""
+    return byte_bpe.encode(docs, _ranks_path()).withColumns({
+        "tokenizer": F.lit("byte_bpe_50k"), "tokens": F.size("token_ids")}).drop("text", "token_ids")
 
 
 def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

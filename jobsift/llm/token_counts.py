@@ -31,6 +31,15 @@ def differences(changes: DataFrame) -> DataFrame:
                    F.lit(0)).cast("long").alias("tokens"))
 
 
+def changes(added: DataFrame, removed: DataFrame | None = None) -> DataFrame:
+    """A batch of changes from counted documents (keys and ``tokens``): those that came and those that went.
+    The new version of a document is among the first and its old one among the second."""
+    none = F.lit(None).cast("int")
+    came = added.select(*KEYS, "tokens", none.alias("old_tokens"))
+    return came if removed is None else came.unionByName(
+        removed.select(*KEYS, none.alias("tokens"), F.col("tokens").alias("old_tokens")))
+
+
 class TokenTotals:
     """Totals in a shared folder, written anew by every committed batch."""
 

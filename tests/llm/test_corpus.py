@@ -44,12 +44,13 @@ def test_tokens_equal_tiktoken_and_decode_to_the_text(docs, ranks_path):
     assert len(rows) == len(TEXTS)
     for r in rows:
         assert r.token_ids == other.encode_ordinary(r.text or "")
-        assert bytes(r.decoded) == (r.text or "").encode()
+        assert r.decoded == (r.text or "")
 
 
 def test_stream_decoding_waits_for_whole_characters():
-    stream = byte_bpe.Utf8Stream({0: "é".encode()[:1], 1: "é".encode()[1:], 2: b"a"})
+    stream = byte_bpe.Utf8Stream(byte_bpe.Decoder({"é".encode()[:1]: 0, "é".encode()[1:]: 1, b"a": 2}))
     assert [stream.feed([0]), stream.feed([1, 2]), stream.feed([0]), stream.close()] == ["", "éa", "", "�"]
+    assert [stream.read([0, 1, 2, 0, 1], chunk=n) for n in (1, 2, 3, 9)] == ["éaé"] * 4 and stream.read([]) == ""
 
 
 def test_token_totals_add_revisions_and_ignore_a_repeated_batch(spark):
@@ -60,6 +61,10 @@ def test_token_totals_add_revisions_and_ignore_a_repeated_batch(spark):
     changes = spark.createDataFrame([("a", "en", "v1", None, 10), ("a", "en", "v1", 8, 5), (None, "de", "v1", None, 7)], schema)
     assert totals.commit(2, changes) and not totals.commit(2, changes) and not totals.commit(1, first)
     assert list(map(tuple, totals.read().collect())) == [("a", "en", "v1", 1, 8)]
+    came = spark.createDataFrame([("b", "en", "v2", 3), ("a", "en", "v1", 9)], "source string, lang string, tokenizer string, tokens int")
+    went = spark.createDataFrame([("a", "en", "v1", 8)], came.schema)
+    assert totals.commit(3, token_counts.changes(came, went))
+    assert sorted(map(tuple, totals.read().collect())) == [("a", "en", "v1", 1, 9), ("b", "en", "v2", 1, 3)]
 
 
 def test_toxic_texts_are_found_by_their_neighbours(spark):
