@@ -161,3 +161,12 @@ def test_tables_are_filtered_and_pruned_in_the_scan(spark, sf_small):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(status,pending)" in plan and "ReadSchema: struct<url:string,status:string>" in plan
     assert df.columns == ["url"] and df.count() == read_table(spark, sf_small, "job_queue").where("status = 'pending'").count()
+
+
+def test_sitemap_entries_are_not_broadcast_to_offers(spark, sf_small, capsys):
+    offers, queued = (read_table(spark, sf_small, t) for t in ("job_offers", "job_queue"))
+    states = queue_ops.sync_states(offers, queue.import_entries(spark, sf_small))
+    for joined in (states, queue_ops.requeue(queued, offers)):
+        joined.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
