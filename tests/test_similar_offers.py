@@ -8,6 +8,7 @@ from compare import assert_same
 
 from jobsift.operators import similar_texts, similarity
 from jobsift.plans import ranking
+from jobsift.sinks import files
 
 
 def plain_groups(rows, percent=80):
@@ -67,3 +68,17 @@ def test_offers_without_text_or_shared_terms_are_not_close(spark):
     profiles = spark.createDataFrame([(1, "spark, sql, engineer"), (2, None), (3, "!")], "profile_id long, text string")
     found = {(r.profile_id, r.url): round(r.similarity, 9) for r in similarity.cv_similarity(offers, profiles).collect()}
     assert found == {(p, u): 1.0 if p == 1 and u in "ad" else 0.0 for p in (1, 2, 3) for u in "abcd"}
+
+
+def test_terms_are_counted_for_few_offers_at_once(spark, sf_mid, monkeypatch):
+    tasks = {}
+
+    def snapshot(df, name):
+        tasks[name] = df.rdd.getNumPartitions()
+        return files.snapshot(df, name)
+
+    monkeypatch.setattr(similarity, "snapshot", snapshot)
+    monkeypatch.setattr(similarity, "OFFERS_PER_TASK", 10)
+    monkeypatch.setattr(similarity, "COMMON", 3)        # most terms are rare
+    assert_same(ranking.cv_similarity(spark, sf_mid), ranking.CV_SIMILARITY_SQL, sf_mid)
+    assert tasks["offer_terms"] == ranking._offers(spark, sf_mid).count() // 10
