@@ -6,6 +6,7 @@ import html as htmlmod
 import json
 import os
 
+import pyarrow as pa
 import pytest
 
 from compare import assert_same
@@ -174,3 +175,17 @@ def test_only_the_parts_asked_for_are_looked_for():
     assert whole["og_title"] == "A" and whole["gen_title"] == "B"
     found = extract.extract_page(extract.GENERIC, html, parts=("og",))
     assert found["og_title"] == "A" and "gen_title" not in found
+
+
+def _pieces(keep, **columns):
+    """How the extractor hands on 1,000 pages that arrive at once."""
+    pages = {"url": [f"https://a.example/{i}" for i in range(1000)], "source": ["unknown"] * 1000,
+             "html": [f"<h1>Job {i}</h1>" for i in range(1000)], **columns}
+    extractor = extract._batch_extractor(keep, {"parts": ("gen",)})
+    return [piece.to_pylist() for piece in extractor([pa.RecordBatch.from_pydict(pages)])]
+
+
+def test_page_fields_are_handed_on_every_few_pages():
+    pieces = _pieces([])
+    assert max(map(len, pieces)) <= 100
+    assert [r["gen_title"] for piece in pieces for r in piece] == [f"Job {i}" for i in range(1000)]
