@@ -189,3 +189,11 @@ def test_page_fields_are_handed_on_every_few_pages():
     pieces = _pieces([])
     assert max(map(len, pieces)) <= 100
     assert [r["gen_title"] for piece in pieces for r in piece] == [f"Job {i}" for i in range(1000)]
+
+
+def test_fetches_keep_their_time_when_handed_on_in_pieces():
+    pieces = _pieces(["fetched_at", "_tie"], fetched_at=[dt.datetime(2026, 1, 1) + dt.timedelta(i) for i in range(1000)],
+                     _tie=[i % 3 for i in range(1000)])
+    assert max(map(len, pieces)) <= 100
+    assert [(r["gen_title"], r["fetched_at"], r["_tie"]) for piece in pieces for r in piece] == [
+        (f"Job {i}", dt.datetime(2026, 1, 1) + dt.timedelta(i), i % 3) for i in range(1000)]
