@@ -30,8 +30,9 @@ from jobsift.sources.tables import read_table
 
 RUN_ID = "harvest-2027-01-01"
 MIN_FIELDS = 3
-# URLs in a drain round: what a crash repeats at most.
+# A crash repeats at most one drain round.  Each has a fixed cost, so a long queue gets larger rounds, not more.
 DRAIN_BATCH = 50_000
+DRAIN_ROUNDS = 8
 # Failed fetches in a row after which a run gives up on a host.
 HOST_STOP = 5
 
@@ -132,13 +133,18 @@ def plan_rounds(queue: DataFrame, archive: DataFrame, size: int) -> DataFrame:
     return harvest.fetch_from_archive(rounds, archive)
 
 
+def round_size(pending: int) -> int:
+    """URLs in each round of a drain of ``pending`` URLs."""
+    return max(DRAIN_BATCH, math.ceil(pending / DRAIN_ROUNDS))
+
+
 def drain_queue(queue: DataFrame, offers: DataFrame, archive: DataFrame, ruleset: r.RuleSet,
-                log: RunLog, now: dt.datetime = NOW, batch_size: int = DRAIN_BATCH,
+                log: RunLog, now: dt.datetime = NOW, batch_size: int | None = None,
                 stop_after: int | None = None, run_name: str = "drain") -> DataFrame:
     """Claim and harvest batches until no pending URL is left; returns the
     queue after the rounds committed so far (the final queue once all are).
 
-    Batches are ``batch_size`` URLs.  Attempts are timed from ``now`` by their
+    Batches are ``batch_size`` URLs (default: :func:`round_size`).  Attempts are timed from ``now`` by their
     place in the whole claim order, so the batch size changes nothing that is
     stored in the queue.  Step 0 of ``log`` stores the round of every pending URL with its fetch (:func:`plan_rounds`, partitioned by
     round).  Round ``k`` runs as ``{run_name}-{k}``: it reads only its own partition, harvests it and
@@ -151,6 +157,7 @@ def drain_queue(queue: DataFrame, offers: DataFrame, archive: DataFrame, ruleset
     """
     if log.last() is None:
         pending = queue.where(F.col("status") == "pending").count()
+        batch_size = batch_size or round_size(pending)
         rounds = math.ceil(pending / batch_size)
         plan_path = log.path("plan", 0)
         # Hashing on (round, url) splits every round over the shuffle width,

@@ -43,3 +43,8 @@ def test_drain_batch_size_changes_no_stored_row(spark, sf_small):
                   for n in (40, 10_000))
     assert one.count() == other.count() and one.exceptAll(other).isEmpty()
     assert one.where(F.col("status") == "pending").isEmpty()
+
+
+def test_a_long_queue_gets_larger_rounds():
+    assert harvest.round_size(1) == harvest.round_size(100_000) == 50_000
+    assert harvest.round_size(8_000_000) == 1_000_000
