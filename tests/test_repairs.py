@@ -48,3 +48,13 @@ def test_drain_batch_size_changes_no_stored_row(spark, sf_small):
 def test_a_long_queue_gets_larger_rounds():
     assert harvest.round_size(1) == harvest.round_size(100_000) == 50_000
     assert harvest.round_size(8_000_000) == 1_000_000
+
+
+def test_summary_of_a_long_queue_takes_few_rounds(spark, sf_small, monkeypatch):
+    log = RunLog.fresh(spark, "summary")
+    monkeypatch.setattr(RunLog, "fresh", lambda *_: log)
+    monkeypatch.setattr(harvest, "DRAIN_BATCH", 1)
+    monkeypatch.setattr(harvest, "DRAIN_ROUNDS", 2)
+    urls = harvest.harvest_batch_summary(spark, sf_small).agg(F.sum("urls")).first()[0]
+    assert urls == read_table(spark, sf_small, "job_queue").where("status = 'pending'").count()
+    assert log.records()[0].params["rounds"] == "2"
