@@ -124,3 +124,11 @@ def test_offers_of_unknown_sites_are_recovered(spark, sf_small):
     assert not any("justjoin" in r.url.split("/")[2] or "rocketjobs" in r.url.split("/")[2] for r in found)
     for r in found:
         assert r.complete == (sum(bool(x) for x in (r.title, r.company, r.salary, r.location, r.description)) >= 3)
+
+
+def test_daily_run_of_a_long_queue_takes_few_rounds(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(harvest, "DRAIN_BATCH", 1)
+    monkeypatch.setattr(harvest, "DRAIN_ROUNDS", 2)
+    log = RunLog.fresh(spark, "daily")
+    assert daily.daily_update(spark, sf_small, log).where("status = 'pending'").isEmpty()
+    assert RunLog(spark, f"{log.folder}/harvest").records()[0].params["rounds"] == "2"
