@@ -102,7 +102,9 @@ def harvest_outcomes(fetched: DataFrame, ruleset: rules.RuleSet, run_id: str | C
     fetched_ok = F.col("_fetched")
     raised = F.col("parse_error").isNotNull()
     low = ~F.coalesce(F.col("passed"), F.lit(False))
-    rows = rules.with_drop_reason(rows, ruleset, "_reason")
+    # Only complete offers need a reason; the texts of other fetches are not searched.
+    texts = {c: F.when(F.col("passed"), F.col(c)) for c in ("url", "title", "company", "location", "description")}
+    rows = rules.with_drop_reason(rows, ruleset, "_reason", **texts)
     outcome = (F.when(no_url, "error").when(~fetched_ok, "fail").when(raised, "error")
                .when(low, "fail").otherwise("success"))
     status = (F.when(no_url | ~fetched_ok | raised | low, "error")

@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from jobsift.functions import dates
-from jobsift.operators import extract, reports
+from jobsift.operators import extract, reports, rules
+from jobsift.operators import harvest as harvest_steps
 from jobsift.plans import harvest
 from jobsift.plans.rules import load_rules
 from jobsift.sinks.runlog import RunLog
@@ -58,3 +59,21 @@ def test_summary_of_a_long_queue_takes_few_rounds(spark, sf_small, monkeypatch):
     urls = harvest.harvest_batch_summary(spark, sf_small).agg(F.sum("urls")).first()[0]
     assert urls == read_table(spark, sf_small, "job_queue").where("status = 'pending'").count()
     assert log.records()[0].params["rounds"] == "2"
+
+
+def test_only_complete_offers_are_searched_for_rule_words(spark, monkeypatch):
+    # A page and a failed fetch made up for this test.
+    page = "<h1>Tester</h1><a data-cy='company-name'>Acme</a><div data-cy='offer-location'>Gdynia</div>"
+    fetched = spark.createDataFrame([("https://justjoin.example/a", page), ("https://justjoin.example/b", None)],
+                                    "url string, html string").selectExpr(
+        "*", "timestamp '2026-01-01' AS fetched_at", "0D AS elapsed_s")
+    searched = []
+
+    def spy(rows, ruleset, out, **texts):
+        searched.extend(tuple(r) for r in rows.select(*[c.alias(name) for name, c in texts.items()]).collect())
+        return rows.withColumn(out, F.lit(None).cast("string"))
+
+    monkeypatch.setattr(rules, "with_drop_reason", spy)
+    rows = harvest_steps.harvest_outcomes(fetched, rules.RuleSet([]), "run", F.col("fetched_at")).collect()
+    assert {r.url[-1]: r.status for r in rows} == {"a": "done", "b": "error"}
+    assert sorted(searched, key=str) == [("https://justjoin.example/a", "Tester", "Acme", "Gdynia", None), (None,) * 5]
