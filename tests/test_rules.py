@@ -7,6 +7,7 @@ import pytest
 
 from compare import assert_same
 from jobsift import schemas
+from jobsift.functions import text
 from jobsift.operators import enrich, rules
 from jobsift.plans import rules as jobs
 
@@ -128,3 +129,10 @@ def test_label_groups_follow_the_rule_table(spark, ruleset):
                             custom.level_groups()).first()
     assert (got.mode, got.level) == ("remote", "junior")
     assert dict(custom.level_groups())["mid"] == ["mid", "regular"]
+
+
+def test_white_space_is_stripped_without_searching_the_text(spark):
+    rows = spark.createDataFrame([(" \x1c a  \n b  c\td e　\n",), (None,)], "t string")
+    stripped = rows.select(text.strip("t"), text.collapse("t")).collect()
+    assert [tuple(r) for r in stripped] == [("a  \n b  c\td e", "a b c d e"), (None, None)]
+    assert "regexp" not in str(text.strip("t"))
